@@ -148,12 +148,6 @@ def score_coverage_report(spark: SparkSession, folder: str, models=(1, 2, 3, 4,
         F.coalesce("n_extra", F.lit(0)).alias("n_extra"))
 
 
-def ensemble_class_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted soft vote per complete test sample, with margin and the flat-mean class."""
-    clean = clean_scores(spark, folder).join(test_ids(spark, folder), "sample_id", "left_semi")
-    return scoring.ensemble(clean, steps=3)
-
-
 # Reference SQL (DuckDB).
 _CLEAN_SCORES_SQL = """
 SELECT sample_id, model_id, view_id, arg_max(logits, scored_at) AS logits
