@@ -9,7 +9,7 @@ AdamW step is taken.  Weights are broadcast per epoch, so lineage never grows.
 
 Rows carry ``fold``; head h trains on rows whose fold differs from ``head_folds[h]``
 and validates on rows whose fold equals it.  A plain fit is one head whose fold no
-row has.
+row has.  Rows marked ``augmented`` (extra training views) only ever train.
 """
 
 from __future__ import annotations
@@ -90,13 +90,16 @@ def partial_sums(rows: DataFrame, weights: np.ndarray, bias: np.ndarray,
             x = _features_matrix(batch.column("features"), d)
             y = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
             fold = batch.column("fold").to_numpy(zero_copy_only=False)
+            names = batch.schema.names
+            augmented = (batch.column("augmented").to_numpy(zero_copy_only=False).astype(bool)
+                         if "augmented" in names else np.zeros(len(y), bool))
             idx = np.arange(len(y))
             for h in range(k):
                 logp = _log_softmax(x @ w[h].T + b[h])
                 nll = -logp[idx, y]
                 pred = np.argmax(logp, axis=1)
-                is_val = fold == folds[h]
-                tr = ~is_val
+                is_val = (fold == folds[h]) & ~augmented
+                tr = fold != folds[h]
                 base = k * c * d + k * c + 6 * h
                 if tr.any():
                     if act[h]:
@@ -140,7 +143,10 @@ def prepare_rows(rows: DataFrame, purpose: str = "head_rows") -> DataFrame:
     """
     spark = rows.sparkSession
     path = run_dir(spark, purpose)
-    rows.select("sample_id", "target", "fold", "features").write.parquet(path)
+    cols = ["sample_id", "target", "fold", "features"]
+    if "augmented" in rows.columns:
+        cols.append("augmented")
+    rows.select(*cols).write.parquet(path)
     written = spark.read.parquet(path)
     n = written.count()
     parts = max(1, int(math.ceil(n / ROWS_PER_PARTITION)))

@@ -103,7 +103,8 @@ def with_rgb(described: DataFrame, keep: list[str]) -> DataFrame:
         [described.schema[c] for c in keep]
         + [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
            T.StructField("rgb", T.BinaryType())])
-    cols = [*keep, "status", "height", "width", "n_channels", "data"]
+    cols = [*keep] + [c for c in ("status", "height", "width", "n_channels", "data")
+                      if c not in keep]
     keep_names = list(keep)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
