@@ -154,3 +154,24 @@ SELECT root, class_name, n_channels, count(*) AS n_images, min(h) AS min_height,
        avg(h::DOUBLE * w) AS mean_pixels
 FROM f GROUP BY ALL
 """
+
+_NORMALISED_SQL = """
+SELECT sample_id,
+       coalesce(lower(regexp_replace(class_name, '^\\s+|\\s+$', '', 'g')),
+                CASE WHEN strpos(p, '/') > 0 THEN split_part(p, '/', 1) END) AS class_name,
+       p AS image_path, target
+FROM (SELECT *, regexp_replace(replace(regexp_replace(image_path, '^\\s+|\\s+$', '', 'g'),
+             '\\', '/'), '^\\./', '') AS p FROM train_manifest)
+"""
+
+MANIFEST_LABEL_CONFLICTS_SQL = f"""
+WITH r AS (SELECT * FROM ({_NORMALISED_SQL}) WHERE target BETWEEN 0 AND 499),
+c AS (SELECT class_name, target, count(*) AS n FROM r GROUP BY ALL),
+u AS (SELECT class_name, arg_min(target, (-n, target)) AS usual_target FROM c GROUP BY ALL),
+p AS (SELECT image_path, count(DISTINCT target) AS k FROM r GROUP BY ALL)
+SELECT r.sample_id, r.image_path, r.class_name, r.target, u.usual_target,
+  CASE WHEN p.k > 1 THEN 'path_conflict' ELSE 'class_mismatch' END AS conflict
+FROM r LEFT JOIN u ON r.class_name IS NOT DISTINCT FROM u.class_name
+       LEFT JOIN p ON r.image_path = p.image_path
+WHERE p.k > 1 OR r.target <> u.usual_target
+"""
