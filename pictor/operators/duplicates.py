@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.paths import file_uri, normalise_path
-from pictor.session import ensure_workers_import
+from pictor.session import ensure_workers_import, materialize
 from pictor.sources.images import content_key
 
 SCOPES = ("cross_class", "all")
 
 
-def keyed_files(files: DataFrame) -> DataFrame:
-    """``file_path``, ``class_name`` and the content ``key`` of each decodable file."""
-    return files.select("file_path", "class_name", content_key().alias("key"))
+def keyed_files(files: DataFrame, store: bool = True) -> DataFrame:
+    """``file_path``, ``class_name`` and the content ``key`` of each decodable file.
+
+    The pixels are read and hashed once; with ``store`` the narrow result is written to
+    the shared checkpoint folder, because the audit reads it from two branches.
+    """
+    keyed = files.select("file_path", "class_name", content_key().alias("key"))
+    return materialize(keyed) if store else keyed
 
 
 def content_originals(keyed: DataFrame) -> DataFrame:
@@ -41,16 +46,18 @@ def content_originals(keyed: DataFrame) -> DataFrame:
             .where(F.col("n_members") > 1))
 
 
-def find_duplicates(files: DataFrame, scope: str = "cross_class") -> DataFrame:
+def find_duplicates(files: DataFrame, scope: str = "cross_class",
+                    keyed: DataFrame | None = None) -> DataFrame:
     """Pairs each copy with the first file of identical content.
 
     ``scope="all"`` reports every member other than the original; ``"cross_class"``
     (the default) only members filed under a class other than the original's.
+    ``keyed`` may pass the output of ``keyed_files`` when it is already computed.
     Columns: dup_path, dup_class, orig_path, orig_class, same_class.
     """
     if scope not in SCOPES:
         raise ValueError(f"unknown scope {scope!r}; expected one of {SCOPES}")
-    keyed = keyed_files(files)
+    keyed = keyed if keyed is not None else keyed_files(files)
     pairs = (keyed.join(content_originals(keyed), "key")
              .where(F.col("file_path") != F.col("orig.file_path"))
              .select(F.col("file_path").alias("dup_path"),
@@ -106,10 +113,10 @@ def cross_root_matches(probe: DataFrame, reference: DataFrame) -> DataFrame:
     Used to find test images identical to a training image (label leakage).
     Columns: probe_path, ref_path, ref_class, n_matches.
     """
-    ref = (keyed_files(reference).groupBy("key")
+    ref = (keyed_files(reference, store=False).groupBy("key")
            .agg(F.min(F.struct("file_path", "class_name")).alias("first"),
                 F.count(F.lit(1)).alias("n_matches")))
-    return (keyed_files(probe).join(ref, "key")
+    return (keyed_files(probe, store=False).join(ref, "key")
             .select(F.col("file_path").alias("probe_path"),
                     F.col("first.file_path").alias("ref_path"),
                     F.col("first.class_name").alias("ref_class"),
@@ -176,6 +183,10 @@ def masked_band_keys(data: bytes, fraction: float = NEAR_FRACTION
     return keys[0], keys[1]
 
 
+def _band_size(n: int, fraction: float = NEAR_FRACTION) -> int:
+    return max(1, int(np.floor(fraction * n)))
+
+
 def _band_rows(batches):
     for batch in batches:
         cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
@@ -197,6 +208,27 @@ def _band_rows(batches):
             ("k2", pa.int64())]))
 
 
+_BYTES_SCHEMA = T.StructType([T.StructField("digest", T.StringType()),
+                              T.StructField("band", T.IntegerType()),
+                              T.StructField("bytes", T.BinaryType())])
+
+
+def _band_bytes(batches):
+    for batch in batches:
+        digests, bands, chunks = [], [], []
+        for d, wanted, data in zip(batch.column("digest").to_pylist(),
+                                   batch.column("bands").to_pylist(),
+                                   batch.column("data").to_pylist()):
+            size = _band_size(len(data))
+            for j in wanted:
+                digests.append(d)
+                bands.append(j)
+                chunks.append(data[j * size:(j + 1) * size])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(digests, pa.string()), pa.array(bands, pa.int32()),
+             pa.array(chunks, pa.binary())], names=["digest", "band", "bytes"])
+
+
 @F.pandas_udf(T.LongType())
 def _count_diff(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([
@@ -207,32 +239,36 @@ def _count_diff(a: pd.Series, b: pd.Series) -> pd.Series:
 def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFrame:
     """Pairs of files with equal sizes whose bytes differ in 1 to ``fraction`` of positions.
 
-    Exact copies are collapsed to one representative content first.  Each content
-    emits one key per band (see ``masked_band_keys``); contents sharing a key are
-    pairs by construction, so the equi-join on the key emits only true near pairs
-    (hash collisions are removed by the exact byte count).  A pair whose differences
+    Each file emits one key per band (see ``masked_band_keys``), deduplicated over exact
+    copies; contents sharing a key differ only inside that band, so the equi-join on
+    the key emits only near pairs.  Their exact difference count is then taken from
+    the one band in which they differ, fetched in a second pass over the pixels for
+    just the contents involved.  No pixels are shuffled.  A pair whose differences
     span several bands is not found by this index.  Finally each content pair is
     expanded to its member files.  Columns: path_a < path_b, n_diff.
     """
     ensure_workers_import(files.sparkSession)
-    members = files.select("file_path", "height", "width", "n_channels",
-                           F.sha2(F.col("data"), 256).alias("digest"), "data")
-    contents = members.groupBy("height", "width", "n_channels", "digest").agg(
-        F.first("data").alias("data"))
-    bands = contents.mapInArrow(_band_rows, _BAND_SCHEMA)
-    dims_band = ["height", "width", "n_channels", "band", "k1", "k2"]
-    a = bands.select(*dims_band, F.col("digest").alias("digest_a"))
-    b = bands.select(*dims_band, F.col("digest").alias("digest_b"))
-    candidates = (a.join(b, dims_band).where(F.col("digest_a") < F.col("digest_b"))
-                  .select("height", "width", "n_channels", "digest_a", "digest_b").distinct())
-    data_a = contents.select("height", "width", "n_channels", F.col("digest").alias("digest_a"),
-                             F.col("data").alias("data_a"))
-    data_b = contents.select("height", "width", "n_channels", F.col("digest").alias("digest_b"),
-                             F.col("data").alias("data_b"))
     dims = ["height", "width", "n_channels"]
-    limit = F.floor(F.lit(fraction) * F.length("data_a"))
-    verified = (candidates.join(data_a, [*dims, "digest_a"]).join(data_b, [*dims, "digest_b"])
-                .withColumn("n_diff", _count_diff("data_a", "data_b"))
+    members = files.select("file_path", *dims, F.sha2(F.col("data"), 256).alias("digest"),
+                           "data")
+    bands = (members.drop("file_path").mapInArrow(_band_rows, _BAND_SCHEMA)
+             .dropDuplicates([*dims, "digest", "band"]))
+    key = [*dims, "band", "k1", "k2"]
+    a = bands.select(*key, F.col("digest").alias("digest_a"))
+    b = bands.select(*key, F.col("digest").alias("digest_b"))
+    candidates = (a.join(b, key).where(F.col("digest_a") < F.col("digest_b"))
+                  .select(*dims, "band", "digest_a", "digest_b"))
+    candidates = materialize(candidates)
+    needed = (candidates.select(F.col("digest_a").alias("digest"), "band")
+              .unionByName(candidates.select(F.col("digest_b").alias("digest"), "band"))
+              .groupBy("digest").agg(F.collect_set("band").alias("bands")))
+    fetched = (members.select("digest", "data").join(needed, "digest")
+               .mapInArrow(_band_bytes, _BYTES_SCHEMA).dropDuplicates(["digest", "band"]))
+    bytes_a = fetched.select(F.col("digest").alias("digest_a"), "band", F.col("bytes").alias("ba"))
+    bytes_b = fetched.select(F.col("digest").alias("digest_b"), "band", F.col("bytes").alias("bb"))
+    limit = F.floor(F.lit(fraction) * F.col("height") * F.col("width") * F.col("n_channels"))
+    verified = (candidates.join(bytes_a, ["digest_a", "band"]).join(bytes_b, ["digest_b", "band"])
+                .withColumn("n_diff", _count_diff("ba", "bb"))
                 .where((F.col("n_diff") >= 1) & (F.col("n_diff") <= limit))
                 .select(*dims, "digest_a", "digest_b", "n_diff"))
     paths = members.select(*dims, "digest", "file_path")

@@ -42,7 +42,8 @@ def duplicates_per_class(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Classes and images scanned, copies found, classes holding copies."""
     files = training_files(spark, folder)
-    return dup.duplicate_summary(files, dup.find_duplicates(files))
+    keyed = dup.keyed_files(files)
+    return dup.duplicate_summary(keyed, dup.find_duplicates(files, keyed=keyed))
 
 
 def deduplicated_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,11 +65,12 @@ def duplicate_audit_job(spark: SparkSession, folder: str,
     """
     out = run_dir(spark, "duplicate_audit")
     files = training_files(spark, folder)
-    pairs = dup.find_duplicates(files).drop("same_class")
+    keyed = dup.keyed_files(files)
+    pairs = dup.find_duplicates(files, keyed=keyed).drop("same_class")
     pairs.write.parquet(f"{out}/pairs")
     written = spark.read.parquet(f"{out}/pairs")
     dup.duplicates_per_class(written).coalesce(1).write.parquet(f"{out}/per_class")
-    dup.duplicate_summary(files, written).write.parquet(f"{out}/summary")
+    dup.duplicate_summary(keyed, written).write.parquet(f"{out}/summary")
     if with_manifest:
         manifest = read_table(spark, folder, "train_manifest").select(
             "sample_id", "image_path", "target")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -75,6 +75,18 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and stores it under the shared checkpoint folder.
+
+    Used where a narrow derived table (such as content digests) would otherwise be
+    recomputed from a wide scan (such as pixel data) by several branches of a plan.
+    The stored copy also cuts lineage, so lost executors re-read it instead of
+    recomputing the scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED_SETTING = "spark.pictor.pythonPackageShipped"
 
 
