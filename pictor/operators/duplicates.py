@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.paths import file_uri, normalise_path
-from pictor.session import ensure_workers_import, materialize
+from pictor.session import ensure_workers_import, materialize, spread
 from pictor.sources.images import content_key
 
 SCOPES = ("cross_class", "all")
@@ -251,7 +251,7 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFr
     dims = ["height", "width", "n_channels"]
     members = files.select("file_path", *dims, F.sha2(F.col("data"), 256).alias("digest"),
                            "data")
-    bands = (members.drop("file_path").mapInArrow(_band_rows, _BAND_SCHEMA)
+    bands = (spread(members.drop("file_path")).mapInArrow(_band_rows, _BAND_SCHEMA)
              .dropDuplicates([*dims, "digest", "band"]))
     key = [*dims, "band", "k1", "k2"]
     a = bands.select(*key, F.col("digest").alias("digest_a"))

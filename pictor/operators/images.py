@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.draws import uniform
-from pictor.session import ensure_workers_import
+from pictor.session import ensure_workers_import, spread
 from pictor.sources.images import rgb_array
 
 IMAGENET_MEAN = (0.485, 0.456, 0.406)
@@ -164,7 +164,8 @@ def preprocess_images(images: DataFrame, key: str = "file_path", size: int = 448
             if keys:
                 yield _tensor_batch(keys, shapes, tensors, arrow_schema)
 
-    return images.select(key, "height", "width", "n_channels", "data").mapInArrow(run, schema)
+    return spread(images.select(key, "height", "width", "n_channels", "data")).mapInArrow(
+        run, schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -265,7 +266,7 @@ def augment_images(images: DataFrame, key: str = "sample_id", copies: int = 2, s
                 + [pa.array(out_h, pa.int32()), pa.array(out_w, pa.int32()),
                    pa.array(out_rgb, pa.binary())], names=[*keep, "height", "width", "rgb"])
 
-    return drawn.mapInArrow(run, schema)
+    return spread(drawn).mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------------
@@ -428,7 +429,7 @@ def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
                    pa.array(out_w, pa.int32()), pa.array(out_rgb, pa.binary())],
                 names=[*keep, "applied", "height", "width", "rgb"])
 
-    return joined.mapInArrow(run, schema)
+    return spread(joined).mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------------
@@ -545,7 +546,8 @@ def edge_maps(images: DataFrame, key: str = "file_path", sigma: float = 1.0) ->
                 [batch.column(key), pa.array(hs, pa.int32()), pa.array(ws, pa.int32()),
                  pa.array(es, pa.binary())], names=[key, "height", "width", "edges"])
 
-    return images.select(key, "height", "width", "n_channels", "data").mapInArrow(run, schema)
+    return spread(images.select(key, "height", "width", "n_channels", "data")).mapInArrow(
+        run, schema)
 
 
 # ---------------------------------------------------------------------------------
@@ -631,4 +633,4 @@ def extract_features(images: DataFrame, backbone: Callable[[list[np.ndarray]], n
                      pa.array(list(feats), pa.list_(pa.float32()))],
                     names=[key, "view_id", "features"])
 
-    return staged.mapInArrow(run, schema)
+    return spread(staged).mapInArrow(run, schema)

@@ -191,7 +191,7 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
                 acc = 100.0 * metrics[h, 5] / val_n
                 res.history.append((run_id, head_folds[h], t - 1, "val", loss, acc, int(val_n)))
                 pending.append((run_id, int(head_folds[h]), t - 1, float(loss),
-                                w[h].tolist(), b[h].tolist()))
+                                w[h].copy(), b[h].copy()))
                 if not math.isnan(loss) and (best_loss[h] is None or loss < best_loss[h]):
                     best_loss[h] = loss
                     res.best[h] = (t - 1, loss, acc)
@@ -252,9 +252,21 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+def checkpoint_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """(run_id, fold, epoch, val_loss, weights matrix, bias vector) tuples as a DataFrame,
+    converted through Arrow so that weight matrices are not built element by element."""
+    frame = pd.DataFrame({
+        "run_id": [r[0] for r in rows], "fold": [int(r[1]) for r in rows],
+        "epoch": [int(r[2]) for r in rows], "val_loss": [float(r[3]) for r in rows],
+        "weights": [list(np.asarray(r[4], dtype=np.float64)) for r in rows],
+        "bias": [np.asarray(r[5], dtype=np.float64) for r in rows],
+    })
+    return spark.createDataFrame(frame, CHECKPOINT_SCHEMA)
+
+
 def _write_checkpoints(spark: SparkSession, pending: list[tuple], path: str) -> None:
     from pictor.sources.checkpoints import write_checkpoints
-    write_checkpoints(spark.createDataFrame(pending, CHECKPOINT_SCHEMA), path)
+    write_checkpoints(checkpoint_frame(spark, pending), path)
 
 
 def history_frame(spark: SparkSession, result: HeadResult) -> DataFrame:

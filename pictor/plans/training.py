@@ -7,6 +7,8 @@ predictions) under a fresh folder of the shared working folder.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,14 +52,13 @@ def fit_linear_head(spark: SparkSession, folder: str, epochs: int = 30) -> DataF
     config = tr.HeadConfig(max_epochs=epochs, early_stop=False)
     result = tr.fit_heads(rows, [0], config, run_id="fit")
     tr.history_frame(spark, result).write.parquet(f"{out}/history")
-    final = [("fit", 0, epochs - 1, float("nan"), result.weights[0].tolist(),
-              result.bias[0].tolist())]
-    spark.createDataFrame(final, tr.CHECKPOINT_SCHEMA).write.partitionBy(
+    final = [("fit", 0, epochs - 1, float("nan"), result.weights[0], result.bias[0])]
+    tr.checkpoint_frame(spark, final).write.partitionBy(
         "run_id", "fold").parquet(f"{out}/checkpoints")
     head = spark.createDataFrame(
-        [(c, result.weights[0][c].tolist(), float(result.bias[0][c]))
-         for c in range(config.n_classes)],
-        "target int, weights array<double>, bias double")
+        pd.DataFrame({"target": np.arange(config.n_classes, dtype=np.int32),
+                      "weights": list(result.weights[0]), "bias": result.bias[0]}),
+        HEAD_SCHEMA)
     present = rows.select("target").distinct()
     rows.unpersist()
     return head.join(present, "target", "left_semi")

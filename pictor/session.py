@@ -87,6 +87,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a small input over all cores before a heavy per-row Python stage.
+
+    A scan of a large table already has many more partitions than cores and is
+    returned as is; a table stored in few row groups (one file, say) would otherwise
+    run the whole stage in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 _SHIPPED_SETTING = "spark.pictor.pythonPackageShipped"
 
 

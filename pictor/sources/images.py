@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.paths import first_folder, uri_relative, uri_root
-from pictor.session import ensure_workers_import
+from pictor.session import ensure_workers_import, spread
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
@@ -129,7 +129,7 @@ def with_rgb(described: DataFrame, keep: list[str]) -> DataFrame:
                 pa.array(out_rgb, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=[*keep_names, "height", "width", "rgb"])
 
-    return described.select(*cols).mapInArrow(convert, out_schema)
+    return spread(described.select(*cols)).mapInArrow(convert, out_schema)
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
