@@ -133,24 +133,20 @@ def with_rgb(described: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Scans a folder tree into an image-file table.
+    """Scans a folder tree into an image-file table in one pass.
 
-    The file listing (path, length, modification time) comes from the ``binaryFile``
-    source without reading content; pixels come from the ``image`` source.  The two
-    spell paths differently (the image source escapes spaces as %20), so both are
-    reduced to the decoded URI before joining.  Both sources skip empty files, so
-    empty files appear here only when the file system lists them.
+    Pixels come from Spark's ``image`` source (undecodable files are kept with -1
+    sizes); path, length and modification time come from the file metadata of the
+    same scan, so no listing has to be joined back and no pixels are shuffled.  The
+    source escapes spaces in ``origin`` as %20; ``file_path`` is the unescaped URI.
+    The source skips empty files, so they do not appear.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(root)
-               .select(F.col("path").alias("listed_path"), F.col("length").alias("size_bytes"),
-                       F.col("modificationTime").alias("modified")))
     images = (spark.read.format("image").option("recursiveFileLookup", "true")
               .option("dropInvalid", "false").load(root))
-    decoded = images.select(_unescape_uri(F.col("image.origin")).alias("file_path"), "image")
-    listed = listing.select(_unescape_uri(F.col("listed_path")).alias("file_path"),
-                            "size_bytes", "modified")
-    return listed.join(decoded, "file_path", "left")
+    return images.select(_unescape_uri(F.col("_metadata.file_path")).alias("file_path"),
+                         F.col("_metadata.file_size").alias("size_bytes"),
+                         F.col("_metadata.file_modification_time").alias("modified"),
+                         "image")
 
 
 def _unescape_uri(uri: F.Column) -> F.Column:

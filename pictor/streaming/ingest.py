@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pictor.functions.paths import first_folder, normalise_class, normalise_path
+from pictor.session import ensure_workers_import
 from pictor.sources import manifests as man
 from pictor.sources.images import decodable
-from pictor.streaming.common import log_before, read_log, start_batches, write_batch
+from pictor.streaming.common import read_log, start_batches, write_batch
 
 ROW_SCHEMA = T.StructType([
     T.StructField("sample_id", T.LongType()), T.StructField("class_name", T.StringType()),
@@ -63,51 +68,57 @@ def manifest_state(spark: SparkSession, out: str) -> DataFrame:
     return joined.select("sample_id", "class_name", "image_path", "target", reason.alias("reason"))
 
 
-SEEN_SCHEMA = T.StructType([
-    T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
-    T.StructField("n_channels", T.IntegerType()), T.StructField("digest", T.StringType()),
-    T.StructField("first_path", T.StringType()), T.StructField("first_modified", T.TimestampType()),
-])
 DUP_SCHEMA = T.StructType([
     T.StructField("dup_path", T.StringType()), T.StructField("first_path", T.StringType()),
     T.StructField("first_modified", T.TimestampType()),
 ])
+_WATCH_OUTPUT = T.StructType([
+    T.StructField("dup_path", T.StringType()), T.StructField("first_path", T.StringType()),
+    T.StructField("first_us", T.LongType()),
+])
+_WATCH_STATE = T.StructType([T.StructField("first_path", T.StringType()),
+                             T.StructField("first_us", T.LongType())])
+
+
+def _watch(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
+           ) -> Iterator[pd.DataFrame]:
+    arrived = pd.concat(list(rows), ignore_index=True).sort_values(["modified_us", "file_path"])
+    if state.exists:
+        first_path, first_us = state.get
+        repeats = arrived
+    else:
+        first_path = str(arrived["file_path"].iloc[0])
+        first_us = int(arrived["modified_us"].iloc[0])
+        state.update((first_path, first_us))
+        repeats = arrived.iloc[1:]
+    repeats = repeats[repeats["file_path"] != first_path]
+    yield pd.DataFrame({"dup_path": repeats["file_path"].astype(str),
+                        "first_path": first_path, "first_us": first_us})
 
 
 def start_duplicate_watch(stream: DataFrame, root_uri: str, out: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Reports each arriving file whose content repeats an earlier arrival.
 
-    Arrival order is the stream's batches, and within a batch (modified, file_path).
-    The seen contents (digest -> first arrival) are a table written batch by batch:
-    a batch reads what earlier batches wrote, records the contents it sees first
-    (``seen``) and the repeats (``duplicates``).  Replaying a batch overwrites its own
-    output, so a restart neither loses nor repeats rows.
+    Arrival order is the stream's order, and within a micro-batch (modified,
+    file_path).  The first arrival of every content is kept in streaming state keyed
+    by the content (sizes, channels, SHA-256 of the pixels), so each batch costs work
+    in proportion to its own size; the state is checkpointed with the query.
+    Repeats are written per batch (``duplicates``).
     """
+    ensure_workers_import(stream.sparkSession)
+    files = decodable(stream, root_uri).select(
+        "file_path", F.unix_micros("modified").alias("modified_us"), "height", "width",
+        "n_channels", F.sha2(F.col("data"), 256).alias("digest"))
+    repeats = files.groupBy("height", "width", "n_channels", "digest").applyInPandasWithState(
+        _watch, _WATCH_OUTPUT, _WATCH_STATE, "append", GroupStateTimeout.NoTimeout)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = decodable(batch, root_uri).select(
-            "file_path", "modified", "height", "width", "n_channels",
-            F.sha2(F.col("data"), 256).alias("digest"))
-        key = ["height", "width", "n_channels", "digest"]
-        batch_first = files.groupBy(*key).agg(
-            F.min(F.struct("modified", "file_path")).alias("_f"))
-        seen = log_before(spark, f"{out}/seen", SEEN_SCHEMA, batch_id).drop("batch_id")
-        known = batch_first.join(seen, key, "left")
-        first = known.select(
-            *key,
-            F.coalesce("first_path", F.col("_f.file_path")).alias("first_path"),
-            F.coalesce("first_modified", F.col("_f.modified")).alias("first_modified"),
-            F.col("first_path").isNull().alias("_new"))
-        first = first.persist()
-        write_batch(first.where("_new").drop("_new"), f"{out}/seen", batch_id)
-        dups = (files.join(first.drop("_new"), key)
-                .where(F.col("file_path") != F.col("first_path"))
-                .select(F.col("file_path").alias("dup_path"), "first_path", "first_modified"))
-        write_batch(dups, f"{out}/duplicates", batch_id)
-        first.unpersist()
+        write_batch(batch.select("dup_path", "first_path",
+                                 F.timestamp_micros("first_us").alias("first_modified")),
+                    f"{out}/duplicates", batch_id)
 
-    return start_batches(stream, handle, checkpoint, available_now)
+    return start_batches(repeats, handle, checkpoint, available_now)
 
 
 def duplicate_watch_result(spark: SparkSession, out: str) -> DataFrame:
