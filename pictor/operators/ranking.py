@@ -4,8 +4,8 @@ A window ordered over a whole table runs in one task, and a window partitioned b
 class puts a dominant class in one task.  Instead rows are split into buckets that are
 monotone in the sort order (a prefix of a uniform hash, or an id range from approximate
 quantiles).  Each bucket is ranked by its own window task, and a small table of bucket
-sizes, whose running totals give each bucket's offset, is broadcast back.  The size of
-that table is bounded by the number of buckets, never by the data.
+sizes, whose running totals give each bucket's offset, is broadcast back after its
+size is checked.  That table grows with the number of buckets, not with the data.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 # Rows per bucket to aim for when buckets come from quantiles of an id column.
 ROWS_PER_BUCKET = 1_000_000
 MAX_QUANTILE_BUCKETS = 4096
+# Largest bucket-offset table that is collected and broadcast; beyond it the offsets
+# are joined with a shuffle instead.
+MAX_BROADCAST_BUCKETS = 200_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
                   name: str = "position", within: Sequence[str] = ()) -> DataFrame:
     """Adds ``name``, the 0-based position of each row by ``order``, restarting per ``within``.
 
-    ``bucket`` must never decrease along ``order`` inside a ``within`` group, and the
-    number of distinct (``within``, ``bucket``) values must be small enough to broadcast;
-    ``order`` must make rows unique (end it with a key).
+    ``bucket`` must never decrease along ``order`` inside a ``within`` group, and
+    ``order`` must make rows unique (end it with a key).  The table of bucket offsets
+    is broadcast when it has at most ``MAX_BROADCAST_BUCKETS`` rows and joined with a
+    shuffle otherwise.
     """
     within = list(within)
     keyed = df.withColumn("_bucket", bucket)
@@ -37,12 +41,22 @@ def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     offsets = sizes.select(*within, "_bucket",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     in_bucket = Window.partitionBy(*within, "_bucket").orderBy(*order)
-    ranked = keyed.join(F.broadcast(offsets), on=[*within, "_bucket"], how="inner")
+    ranked = keyed.join(_sized_broadcast(offsets), on=[*within, "_bucket"], how="inner")
     return ranked.withColumn(
         name, (F.row_number().over(in_bucket) - 1 + F.col("_offset")).cast("long")
     ).drop("_bucket", "_offset")
 
 
+def _sized_broadcast(offsets: DataFrame) -> DataFrame:
+    """The offsets as a broadcast table when at most ``MAX_BROADCAST_BUCKETS`` rows,
+    checked by collecting at most one row more; otherwise the lazy table (shuffle join)."""
+    head = offsets.limit(MAX_BROADCAST_BUCKETS + 1).collect()
+    if len(head) > MAX_BROADCAST_BUCKETS:
+        return offsets
+    spark = offsets.sparkSession
+    return F.broadcast(spark.createDataFrame(head, offsets.schema))
+
+
 def hash_prefix_bucket(hex_key: Column, digits: int = 3) -> Column:
     """Bucket from the leading hex digits of a uniform hex hash (16^digits buckets)."""
     return F.substring(hex_key, 1, digits)
