@@ -401,6 +401,9 @@ def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
     drawn = exploded.withColumn("sub_policy", chosen.cast("int")).withColumn(
         "draws", F.array(*[uniform(seed, k, v, f"apply{i}") for i in range(2)]
                          + [uniform(seed, k, v, f"sign{i}") for i in range(2)]))
+    # The policy is a short list of sub-policies (counted above): broadcast it.
+    if n_sub > 100_000:
+        raise ValueError(f"policy table has {n_sub} sub-policies; expected a short list")
     joined = drawn.join(F.broadcast(steps), "sub_policy")
     keep = [key, "view_id", "sub_policy"]
     schema = T.StructType([joined.schema[c] for c in keep]

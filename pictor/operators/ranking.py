@@ -41,20 +41,19 @@ def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     offsets = sizes.select(*within, "_bucket",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     in_bucket = Window.partitionBy(*within, "_bucket").orderBy(*order)
-    ranked = keyed.join(_sized_broadcast(offsets), on=[*within, "_bucket"], how="inner")
+    ranked = keyed.join(bounded_broadcast(offsets), on=[*within, "_bucket"], how="inner")
     return ranked.withColumn(
         name, (F.row_number().over(in_bucket) - 1 + F.col("_offset")).cast("long")
     ).drop("_bucket", "_offset")
 
 
-def _sized_broadcast(offsets: DataFrame) -> DataFrame:
-    """The offsets as a broadcast table when at most ``MAX_BROADCAST_BUCKETS`` rows,
-    checked by collecting at most one row more; otherwise the lazy table (shuffle join)."""
-    head = offsets.limit(MAX_BROADCAST_BUCKETS + 1).collect()
-    if len(head) > MAX_BROADCAST_BUCKETS:
-        return offsets
-    spark = offsets.sparkSession
-    return F.broadcast(spark.createDataFrame(head, offsets.schema))
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_BUCKETS) -> DataFrame:
+    """``small`` as a broadcast table when it has at most ``max_rows`` rows, checked by
+    collecting at most one row more; otherwise the lazy table, joined with a shuffle."""
+    head = small.limit(max_rows + 1).collect()
+    if len(head) > max_rows:
+        return small
+    return F.broadcast(small.sparkSession.createDataFrame(head, small.schema))
 
 
 def hash_prefix_bucket(hex_key: Column, digits: int = 3) -> Column:

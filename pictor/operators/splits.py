@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictor.functions.draws import md5_key
-from pictor.operators.ranking import hash_prefix_bucket, with_position
+from pictor.operators.ranking import (bounded_broadcast, hash_prefix_bucket, with_id_position,
+                                     with_position)
 
 
 def _class_ranked(df: DataFrame, label: str, seed: int, name: str, within_class: bool
@@ -65,8 +66,8 @@ def stratified_split(df: DataFrame, label: str = "target", fraction: float | Fra
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     quotas = holdout_quotas(counts, label, frac)
     ranked = _class_ranked(df, label, seed, "_rank", within_class=True)
-    # One quota per class: a class-sized table, broadcast to the rows.
-    joined = ranked.join(F.broadcast(quotas), label)
+    # One quota per class: a class-sized table, broadcast to the rows when small.
+    joined = ranked.join(bounded_broadcast(quotas), label)
     split = F.when(F.col("_rank") < F.col("quota"), F.lit("val")).otherwise(F.lit("train"))
     return joined.withColumn("split", split).drop("_rank", "quota")
 
@@ -90,7 +91,6 @@ def assign_batches(df: DataFrame, size: int = 256, seed: int = 42, epoch: int =
         ranked = with_position(keyed, [F.col("_key"), F.col("sample_id")],
                                hash_prefix_bucket(F.col("_key"), 3), "position").drop("_key")
     else:
-        from pictor.operators.ranking import with_id_position
         ranked = with_id_position(df, "sample_id", "position")
     return ranked.withColumn("batch_id", F.floor(F.col("position") / size).cast("long"))
 
