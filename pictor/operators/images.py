@@ -637,3 +637,47 @@ def extract_features(images: DataFrame, backbone: Callable[[list[np.ndarray]], n
                     names=[key, "view_id", "features"])
 
     return spread(staged).mapInArrow(run, schema)
+
+
+def score_images(images: DataFrame, models: dict[int, Callable[[list[np.ndarray]], np.ndarray]],
+                 key: str = "file_path", view_col: str | None = None, pixels: str = "stored",
+                 batch_rows: int = 64) -> DataFrame:
+    """Logits of each image (and view) under each user-supplied model.
+
+    ``models`` maps a model id to a callable from a list of RGB images to an
+    N x classes array (an ``OnnxBackbone`` whose output is the class scores, for
+    instance).  Each Arrow batch is scored by every model, so the pixels are decoded
+    once for all of them.  Columns: key, view_id, model_id, logits array<float>.
+    """
+    ensure_workers_import(images.sparkSession)
+    view = F.col(view_col) if view_col else F.lit(0)
+    cols = ["height", "width", "n_channels", "data"] if pixels == "stored" else \
+        ["height", "width", "rgb"]
+    staged = images.select(key, view.cast("int").alias("view_id"), *cols)
+    schema = T.StructType([staged.schema[key], T.StructField("view_id", T.IntegerType()),
+                           T.StructField("model_id", T.IntegerType()),
+                           T.StructField("logits", T.ArrayType(T.FloatType()))])
+    ids = sorted(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key).to_pylist()
+            views = batch.column("view_id").to_pylist()
+            if pixels == "stored":
+                imgs = [rgb_array(d, h, w, c) for h, w, c, d in _rows_iter(
+                    batch, ["height", "width", "n_channels", "data"])]
+            else:
+                imgs = [np.frombuffer(d, np.uint8).reshape(h, w, 3) for h, w, d in _rows_iter(
+                    batch, ["height", "width", "rgb"])]
+            for start in range(0, len(imgs), batch_rows):
+                chunk = imgs[start:start + batch_rows]
+                for mid in ids:
+                    logits = np.asarray(models[mid](chunk), dtype=np.float32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[start:start + batch_rows]),
+                         pa.array(views[start:start + batch_rows], pa.int32()),
+                         pa.array([mid] * len(chunk), pa.int32()),
+                         pa.array(list(logits), pa.list_(pa.float32()))],
+                        names=[key, "view_id", "model_id", "logits"])
+
+    return spread(staged).mapInArrow(run, schema)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pictor.operators import images as im
 from pictor.sources.images import decodable, describe_files, rgb_bytes, scan_folder, with_rgb
@@ -171,5 +169,22 @@ def test_projection_backbone_features(spark):
     rows = im.extract_features(df, im.ProjectionBackbone(dim=8, size=4)).collect()
     assert len(rows) == 2 and all(len(r["features"]) == 8 for r in rows)
     assert rows[0]["features"] != rows[1]["features"]
-    assert os.environ["TEST_DATA_DIR"]
-    assert F is not None
+
+
+def test_score_images_with_user_models(spark):
+    pixels = np.arange(4 * 4 * 3, dtype=np.uint8).tobytes()
+    df = spark.createDataFrame([("a", 4, 4, 3, pixels)],
+                               "file_path string, height int, width int, n_channels int, "
+                               "data binary")
+
+    def brightness(images):
+        return np.array([[im.mean(), -im.mean()] for im in images])
+
+    def constant(images):
+        return np.ones((len(images), 2))
+
+    rows = {r["model_id"]: r for r in im.score_images(df, {1: brightness, 2: constant}).collect()}
+    assert sorted(rows) == [1, 2]
+    rgb = np.frombuffer(pixels, np.uint8).reshape(4, 4, 3)[:, :, ::-1]
+    assert rows[1]["logits"][0] == pytest.approx(rgb.mean(), rel=1e-6)
+    assert rows[2]["logits"] == [1.0, 1.0]

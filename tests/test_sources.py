@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pictor.plans import ingest
 from pictor.plans.scoring import read_predictions, write_predictions
@@ -98,4 +97,3 @@ def test_prediction_ids_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b and [r[0] for r in a] == list(range(len(a)))
-    assert F is not None

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pictor.functions.logits import as_doubles
 from pictor.operators import duplicates as dup
 from pictor.operators import history as hs
 from pictor.operators import metrics as mt
@@ -231,3 +230,18 @@ def test_folds_balanced_and_independent_of_partitioning(spark):
     assert max(sizes) - min(sizes) <= 1
     spread = sp.fold_balance(a, "target", 5).agg(F.max("spread")).first()[0]
     assert spread <= 1
+
+
+def test_attach_predictions_overwrites_and_checks(spark):
+    from pictor.operators.scoring import attach_predictions
+    manifest = spark.createDataFrame([(1, "a.JPEG", None), (2, "b.JPEG", None)],
+                                     "sample_id long, image_path string, target int")
+    preds = spark.createDataFrame([(1, 7), (2, 9)], "sample_id long, predicted int")
+    out = attach_predictions(manifest, preds).orderBy("sample_id").collect()
+    assert [(r["sample_id"], r["target"]) for r in out] == [(1, 7), (2, 9)]
+    assert attach_predictions(manifest, preds).columns == ["sample_id", "image_path", "target"]
+    partial = preds.where("sample_id = 1")
+    assert attach_predictions(manifest, partial, strict=False).where(
+        "target IS NULL").count() == 1
+    with pytest.raises(Exception):
+        attach_predictions(manifest, partial).collect()
