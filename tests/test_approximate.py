@@ -104,3 +104,21 @@ def test_loss_quantiles_within_rank_bound(spark, data_root, scale):
             assert ranks, "the quantile must be one of the class's losses"
             exact_rank = math.ceil(q * n)
             assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_duplicate_audit_with_one_group_holding_a_third_of_files(spark):
+    rng = np.random.default_rng(11)
+    hot = rng.integers(0, 256, 48).astype(np.uint8).tobytes()
+    rows = []
+    for i in range(900):
+        # made-up files: every third file repeats one picture, the rest are unique
+        data = hot if i % 3 == 0 else rng.integers(0, 256, 48).astype(np.uint8).tobytes()
+        rows.append((f"file:/r/train/c{i % 7}/f{i:04d}.png", f"c{i % 7}", 4, 4, 3, data))
+    files = spark.createDataFrame(rows, "file_path string, class_name string, height int, "
+                                        "width int, n_channels int, data binary").repartition(8)
+    pairs = {r["dup_path"]: r for r in dup.find_duplicates(files, "all").collect()}
+    hot_paths = sorted(p for p, c, *_rest, d in rows if d == hot)
+    assert len(pairs) == len(hot_paths) - 1
+    assert all(r["orig_path"] == hot_paths[0] for r in pairs.values())
+    cross = dup.find_duplicates(files).count()
+    assert cross == sum(1 for p in hot_paths[1:] if p.split("/")[3] != hot_paths[0].split("/")[3])
