@@ -187,25 +187,29 @@ def _band_size(n: int, fraction: float = NEAR_FRACTION) -> int:
     return max(1, int(np.floor(fraction * n)))
 
 
+_BAND_ARROW = pa.schema([
+    ("height", pa.int32()), ("width", pa.int32()), ("n_channels", pa.int32()),
+    ("digest", pa.string()), ("band", pa.int32()), ("k1", pa.int64()), ("k2", pa.int64())])
+
+
 def _band_rows(batches):
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        out = {k: [] for k in ("height", "width", "n_channels", "digest", "band", "k1", "k2")}
-        for h, w, c, d, data in zip(cols["height"], cols["width"], cols["n_channels"],
-                                    cols["digest"], cols["data"]):
+        names = ("height", "width", "n_channels", "digest")
+        cols = {name: batch.column(name) for name in names}
+        datas = batch.column("data").to_pylist()
+        k1s, k2s, counts = [], [], []
+        for data in datas:
             k1, k2 = masked_band_keys(data)
-            m = len(k1)
-            out["height"].extend([h] * m)
-            out["width"].extend([w] * m)
-            out["n_channels"].extend([c] * m)
-            out["digest"].extend([d] * m)
-            out["band"].extend(range(m))
-            out["k1"].extend(k1.tolist())
-            out["k2"].extend(k2.tolist())
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("height", pa.int32()), ("width", pa.int32()), ("n_channels", pa.int32()),
-            ("digest", pa.string()), ("band", pa.int32()), ("k1", pa.int64()),
-            ("k2", pa.int64())]))
+            k1s.append(k1)
+            k2s.append(k2)
+            counts.append(len(k1))
+        if not counts:
+            continue
+        take = pa.array(np.repeat(np.arange(len(counts)), counts))
+        bands = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
+        arrays = [cols[n].take(take) for n in names] + [
+            pa.array(bands), pa.array(np.concatenate(k1s)), pa.array(np.concatenate(k2s))]
+        yield pa.RecordBatch.from_arrays(arrays, schema=_BAND_ARROW)
 
 
 _BYTES_SCHEMA = T.StructType([T.StructField("digest", T.StringType()),

@@ -75,16 +75,18 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and stores it under the shared checkpoint folder.
+def materialize(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Computes ``df`` once, writes it under the shared folder and reads it back.
 
     Used where a narrow derived table (such as content digests) would otherwise be
     recomputed from a wide scan (such as pixel data) by several branches of a plan.
-    The stored copy also cuts lineage, so lost executors re-read it instead of
-    recomputing the scan.
+    The written copy also cuts lineage, so lost executors re-read it instead of
+    recomputing the scan.  (A single write job; an uncached ``checkpoint()`` would
+    compute its input twice.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
