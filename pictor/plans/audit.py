@@ -175,3 +175,25 @@ FROM r LEFT JOIN u ON r.class_name IS NOT DISTINCT FROM u.class_name
        LEFT JOIN p ON r.image_path = p.image_path
 WHERE p.k > 1 OR r.target <> u.usual_target
 """
+
+
+def _class_health_sql() -> str:
+    from pictor.plans.duplicates import CROSS_CLASS_COPIES_SQL
+    from pictor.plans.ingest import INGEST_TRAIN_MANIFEST_SQL, MISSING_OR_BROKEN_IMAGES_SQL
+    return f"""
+WITH b AS ({INGEST_TRAIN_MANIFEST_SQL}),
+p AS (SELECT sample_id FROM ({MISSING_OR_BROKEN_IMAGES_SQL}) WHERE root = 'train'),
+c AS (SELECT lower(dup_class) AS class_name, count(*) AS n
+      FROM ({CROSS_CLASS_COPIES_SQL}) GROUP BY 1)
+SELECT b.class_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE b.target IS NULL OR b.target < 0 OR b.target > 499)
+         AS n_bad_target,
+       count(*) FILTER (WHERE b.sample_id IN (SELECT sample_id FROM p)) AS n_file_problem,
+       count(*) FILTER (WHERE b.reason = 'repeated_path') AS n_repeated_path,
+       coalesce(max(c.n), 0) AS n_copies
+FROM b LEFT JOIN c ON b.class_name IS NOT DISTINCT FROM c.class_name
+GROUP BY b.class_name
+"""
+
+
+CLASS_HEALTH_REPORT_SQL = _class_health_sql()
