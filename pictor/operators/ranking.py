@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Rows per bucket to aim for when buckets come from quantiles of an id column.
 ROWS_PER_BUCKET = 1_000_000
-MAX_QUANTILE_BUCKETS = 4096
+MAX_QUANTILE_BUCKETS = 1024
 # Largest bucket-offset table that is collected and broadcast; beyond it the offsets
 # are joined with a shuffle instead.
 MAX_BROADCAST_BUCKETS = 200_000
@@ -67,16 +67,20 @@ def with_id_position(df: DataFrame, id_col: str, name: str = "position",
     """Adds the 0-based position of each row by the unique numeric ``id_col``.
 
     Buckets are id ranges cut at approximate quantiles, so they stay even however the
-    ids are spread.  Sizing them costs one counting job (and one quantile job when
-    there is more than one bucket); the split points are a bounded list and the
-    lookup is the JVM's binary search in ``Bucketizer``.
+    ids are spread.  One aggregation job counts the rows and sketches the quantiles
+    together; the cut points are a bounded list (at most ``MAX_QUANTILE_BUCKETS``)
+    and the lookup is the JVM's binary search in ``Bucketizer``.
     """
-    n = df.select(id_col).count()
+    probs = [i / MAX_QUANTILE_BUCKETS for i in range(1, MAX_QUANTILE_BUCKETS)]
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(id_col, probs, 10 * MAX_QUANTILE_BUCKETS).alias("q")
+                   ).first()
+    n = stats["n"] if stats else 0
     buckets = int(min(MAX_QUANTILE_BUCKETS, max(1, -(-n // rows_per_bucket))))
     if buckets <= 1:
         return with_position(df, [id_col], F.lit(0), name, within)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(id_col, probs, 10 * buckets).alias("q")).first()["q"]
+    step = MAX_QUANTILE_BUCKETS // buckets
+    cuts = [stats["q"][i * step - 1] for i in range(1, buckets)]
     splits = sorted({float(c) for c in cuts if c is not None})
     bucketizer = Bucketizer(splits=[-float("inf"), *splits, float("inf")],
                             inputCol="_id_double", outputCol="_id_bucket")

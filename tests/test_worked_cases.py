@@ -245,3 +245,15 @@ def test_attach_predictions_overwrites_and_checks(spark):
         "target IS NULL").count() == 1
     with pytest.raises(Exception):
         attach_predictions(manifest, partial).collect()
+
+
+def test_id_positions_exact_across_many_buckets(spark):
+    from pictor.operators.ranking import with_id_position
+    df = spark.range(0, 20000).select((F.col("id") * 7 % 100003).alias("sample_id"),
+                                      (F.col("id") % 3).alias("g"))
+    out = with_id_position(df, "sample_id", "pos", within=["g"], rows_per_bucket=500)
+    by_group = {}
+    for r in out.collect():
+        by_group.setdefault(r["g"], []).append((r["sample_id"], r["pos"]))
+    for rows in by_group.values():
+        assert [p for _, p in sorted(rows)] == list(range(len(rows)))
