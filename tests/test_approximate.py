@@ -122,3 +122,27 @@ def test_duplicate_audit_with_one_group_holding_a_third_of_files(spark):
     assert all(r["orig_path"] == hot_paths[0] for r in pairs.values())
     cross = dup.find_duplicates(files).count()
     assert cross == sum(1 for p in hot_paths[1:] if p.split("/")[3] != hot_paths[0].split("/")[3])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_image_files_against_numpy(spark, data_root, scale):
+    from pictor.plans import ingest
+    folder = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    raw = con.execute(f"""
+        SELECT file_path, image IS NULL, image.height, image.width, image.nChannels, image.data
+        FROM '{folder}/image_files.parquet'""").fetchall()
+    got = {(r["root"], r["rel_path"]): r for r in ingest.scan_image_files(spark, folder).collect()}
+    assert len(got) == len(raw)
+    for path, empty, h, w, c, data in raw:
+        root, rel = path[len("file:/data/"):].split("/", 1)
+        row = got[(root, rel)]
+        if empty:
+            assert row["status"] == "empty" and row["rgb"] is None
+        elif w <= 0:
+            assert row["status"] == "undecodable" and row["rgb"] is None
+        else:
+            pixels = np.frombuffer(data, np.uint8).reshape(h, w, c)
+            rgb = np.repeat(pixels, 3, axis=2) if c == 1 else pixels[:, :, [2, 1, 0]]
+            assert row["status"] == "ok" and (row["height"], row["width"]) == (h, w)
+            assert bytes(row["rgb"]) == rgb.tobytes()
