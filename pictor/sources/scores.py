@@ -41,10 +41,11 @@ def clean_scores(raw: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """One row per (sample_id, model_id, view_id) with a usable row: the latest one.
 
     Columns: sample_id, model_id, view_id, logits, scored_at, n_versions (distinct
-    ``scored_at`` values among the key's usable rows).  A partial aggregation keeps
-    only the latest version per key before the shuffle.
+    ``scored_at`` values among the key's usable rows).  Rows are hash-partitioned by
+    sample_id alone, which also serves the joins and per-sample groupings that follow
+    (labels, ensembles), so the logit arrays are shuffled once.
     """
-    return (usable_scores(raw, n_classes).groupBy(*SCORE_KEY)
+    return (usable_scores(raw, n_classes).repartition("sample_id").groupBy(*SCORE_KEY)
             .agg(F.max_by("logits", "scored_at").alias("logits"),
                  F.max("scored_at").alias("scored_at"),
                  F.count_distinct("scored_at").cast("int").alias("n_versions")))
