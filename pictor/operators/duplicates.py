@@ -123,17 +123,30 @@ def cross_root_matches(probe: DataFrame, reference: DataFrame) -> DataFrame:
                     "n_matches"))
 
 
-def approx_distinct_contents(files: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per class: files and an estimate of distinct contents (HyperLogLog++).
-
-    Sketches merge map-side, so no pixel data or digest list is shuffled; the estimate
-    is capped at the file count.
+def approx_distinct_contents(files: DataFrame, method: str = "digest",
+                             rsd: float = 0.005) -> DataFrame:
+    """Per class: files and the number of distinct contents (capped at the file count).
+
+    ``method="digest"`` (the default) deduplicates (class, content digest) pairs in a
+    two-level aggregation: only a 32-byte digest per file is shuffled, which is small
+    next to reading the pixels, and the count is exact.  ``method="sketch"`` merges
+    HyperLogLog++ sketches with relative error ``rsd`` instead, in constant memory
+    per class and partition.
     """
-    return (files.groupBy("class_name")
-            .agg(F.count(F.lit(1)).alias("n_files"),
-                 F.approx_count_distinct(content_key(), rsd).alias("_est"))
-            .select("class_name", "n_files",
-                    F.least(F.col("_est"), F.col("n_files")).cast("long").alias("distinct_est")))
+    if method == "sketch":
+        counted = files.groupBy("class_name").agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.approx_count_distinct(content_key(), rsd).alias("_est"))
+    elif method == "digest":
+        per_content = files.groupBy("class_name", content_key().alias("key")).agg(
+            F.count(F.lit(1)).alias("_copies"))
+        counted = per_content.groupBy("class_name").agg(
+            F.sum("_copies").alias("n_files"), F.count(F.lit(1)).alias("_est"))
+    else:
+        raise ValueError(f"unknown method {method!r}; expected 'digest' or 'sketch'")
+    return counted.select("class_name", F.col("n_files").cast("long").alias("n_files"),
+                          F.least(F.col("_est"), F.col("n_files")).cast("long")
+                          .alias("distinct_est"))
 
 
 # ---------------------------------------------------------------------------------

@@ -146,3 +146,16 @@ def test_scan_image_files_against_numpy(spark, data_root, scale):
             rgb = np.repeat(pixels, 3, axis=2) if c == 1 else pixels[:, :, [2, 1, 0]]
             assert row["status"] == "ok" and (row["height"], row["width"]) == (h, w)
             assert bytes(row["rgb"]) == rgb.tobytes()
+
+
+def test_distinct_content_sketch_option(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    files = duplicates.training_files(spark, folder)
+    exact = {r["class_name"]: r["distinct_est"] for r in
+             dup.approx_distinct_contents(files).collect()}
+    sketch = {r["class_name"]: r["distinct_est"] for r in
+              dup.approx_distinct_contents(files, "sketch", 0.01).collect()}
+    assert exact.keys() == sketch.keys()
+    assert all(abs(exact[k] - sketch[k]) <= max(1, 0.02 * exact[k]) for k in exact)
+    with pytest.raises(ValueError):
+        dup.approx_distinct_contents(files, "guess")
