@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 
 from pictor.session import ensure_workers_import, run_dir
 
-PARTIAL_FIELDS = ("grad_w", "grad_b", "train_loss", "train_n", "train_correct",
-                  "val_loss", "val_n", "val_correct")
 ROWS_PER_PARTITION = 200_000
 DIRECT_COLLECT_LIMIT = 32
 
@@ -58,7 +56,6 @@ class HeadResult:
     bias: np.ndarray | None = None
     best_weights: np.ndarray | None = None
     best_bias: np.ndarray | None = None
-    counts: dict = field(default_factory=dict)
     checkpoint_path: str | None = None
 
 

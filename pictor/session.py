@@ -125,11 +125,3 @@ def ensure_workers_import(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_SETTING, "true")
 
-
-def local_path(path: str) -> str | None:
-    """The file-system path behind ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

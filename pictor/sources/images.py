@@ -67,13 +67,6 @@ def content_key() -> F.Column:
                     F.sha2(F.col("data"), 256).alias("digest"))
 
 
-RGB_SCHEMA = T.StructType([
-    T.StructField("height", T.IntegerType()),
-    T.StructField("width", T.IntegerType()),
-    T.StructField("rgb", T.BinaryType()),
-])
-
-
 def rgb_bytes(data: bytes, height: int, width: int, channels: int) -> bytes:
     """Row-major R, G, B bytes from stored grey, B-G-R or B-G-R-A bytes."""
     pixels = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
