@@ -41,7 +41,7 @@ def _folds(spark: SparkSession, folder: str) -> DataFrame:
     return sp.stratified_kfold(labelled, "target", K, SEED).select("sample_id", "fold")
 
 
-def fit_linear_head(spark: SparkSession, folder: str, epochs: int = 30) -> DataFrame:
+def fit_linear_head(spark: SparkSession, folder: str, epochs: int = 20) -> DataFrame:
     """Fits a 500-class linear softmax head on all clean labelled features.
 
     Writes the per-step training history and the final weights as a checkpoint;
