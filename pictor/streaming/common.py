@@ -21,17 +21,25 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the Parquet files of one table: ``<folder>/<name>.parquet`` or the files of
     the folder ``<folder>/<name>/`` as they arrive."""
-    import os
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(folder, name)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system the session uses for it
+    (local disk, HDFS or an object store alike)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
