@@ -188,3 +188,28 @@ def test_score_images_with_user_models(spark):
     rgb = np.frombuffer(pixels, np.uint8).reshape(4, 4, 3)[:, :, ::-1]
     assert rows[1]["logits"][0] == pytest.approx(rgb.mean(), rel=1e-6)
     assert rows[2]["logits"] == [1.0, 1.0]
+
+
+def test_image_queries_on_the_tables(spark, sf001):
+    import duckdb
+
+    from pictor.plans import images as image_plans
+    decodable_files = duckdb.connect().execute(
+        f"SELECT count(*) FILTER (WHERE image IS NOT NULL AND image.width > 0), "
+        f"count(*) FILTER (WHERE image IS NOT NULL AND image.width > 0 "
+        f"AND starts_with(file_path, 'file:/data/train/')) "
+        f"FROM '{sf001}/image_files.parquet'").fetchone()
+    features = image_plans.extract_features(spark, sf001)
+    counts = {r["view_id"]: r["n"] for r in features.groupBy("view_id").count()
+              .withColumnRenamed("count", "n").collect()}
+    assert counts[0] == decodable_files[0]
+    assert counts[1] == counts[2] == decodable_files[1]
+    assert features.where("size(features) != 64").count() == 0
+    views = image_plans.policy_augment(spark, sf001)
+    assert views.count() == decodable_files[0]
+    assert views.where("length(rgb) != 3 * height * width").count() == 0
+    edges = image_plans.edge_maps(spark, sf001)
+    assert edges.where("length(edges) != height * width").count() == 0
+    folds = image_plans.cv_image_training_job(spark, sf001, max_epochs=5).collect()
+    assert sorted(r["fold"] for r in folds) == [1, 2, 3, 4, 5]
+    assert all(np.isfinite(r["val_loss"]) and r["n_train"] > r["n_val"] for r in folds)
