@@ -43,8 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and written intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A local
-    session without either gets a new temporary folder, which is then also set as
-    the context's checkpoint folder; any other session must configure one.
+    session without either gets a new temporary folder as its context checkpoint
+    folder; any other session must configure one.  (The setting itself cannot be
+    changed on a running session.)
     """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
@@ -58,10 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_SETTING} to a folder on shared storage; "
             "jobs keep checkpoints and intermediate tables there")
-    folder = tempfile.mkdtemp(prefix="pictor-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pictor-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def _ensure_context_dir(spark: SparkSession, folder: str) -> None:
