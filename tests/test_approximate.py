@@ -159,3 +159,52 @@ def test_distinct_content_sketch_option(spark, data_root):
     assert all(abs(exact[k] - sketch[k]) <= max(1, 0.02 * exact[k]) for k in exact)
     with pytest.raises(ValueError):
         dup.approx_distinct_contents(files, "guess")
+
+
+def test_preprocess_images_against_per_pixel_formula(spark, data_root):
+    from pictor.plans import images as image_plans
+    folder = os.path.join(data_root, "sf0.001")
+    raw = {r[0]: r[1:] for r in duckdb.connect().execute(f"""
+        SELECT file_path, image.height, image.width, image.nChannels, image.data
+        FROM '{folder}/image_files.parquet'
+        WHERE image IS NOT NULL AND image.width > 0""").fetchall()}
+    mean, std, size = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225), 448
+    rows = image_plans.preprocess_images(spark, folder).collect()
+    assert len(rows) == len(raw)
+    rng = np.random.default_rng(4)
+    for row in rows:
+        h, w, c, data = raw[row["file_path"]]
+        stored = np.frombuffer(data, np.uint8).reshape(h, w, c).astype(float)
+        tensor = np.asarray(row["tensor"], dtype=np.float64)
+        assert row["shape"] == [3, size, size] and tensor.size == 3 * size * size
+        for _ in range(25):
+            ch, y, x = int(rng.integers(3)), int(rng.integers(size)), int(rng.integers(size))
+            sy = min(max((y + 0.5) * h / size - 0.5, 0.0), h - 1.0)
+            sx = min(max((x + 0.5) * w / size - 0.5, 0.0), w - 1.0)
+            y0, x0 = int(math.floor(sy)), int(math.floor(sx))
+            y1, x1 = min(y0 + 1, h - 1), min(x0 + 1, w - 1)
+            src = 0 if c == 1 else 2 - ch
+            v = ((stored[y0, x0, src] * (1 - (sx - x0)) + stored[y0, x1, src] * (sx - x0))
+                 * (1 - (sy - y0))
+                 + (stored[y1, x0, src] * (1 - (sx - x0)) + stored[y1, x1, src] * (sx - x0))
+                 * (sy - y0))
+            want = (v / 255.0 - mean[ch]) / std[ch]
+            assert tensor[ch * size * size + y * size + x] == pytest.approx(want, abs=1e-5)
+
+
+def test_augmented_copies_without_geometry_or_light_change(spark, data_root):
+    from pictor.plans import images as image_plans
+    from pictor.plans import ingest
+    folder = os.path.join(data_root, "sf0.01")
+    originals = {r["sample_id"]: r for r in ingest.attach_images(spark, folder).collect()}
+    copies = image_plans.augment_images(spark, folder).collect()
+    assert len(copies) == 2 * len(originals)
+    plain = [r for r in copies if r["angle"] == 0.0 and r["alpha"] == 1.0 and r["beta"] == 0.0]
+    assert plain
+    for r in plain:
+        o = originals[r["sample_id"]]
+        pixels = np.frombuffer(o["data"], np.uint8).reshape(o["height"], o["width"],
+                                                            o["n_channels"])
+        rgb = np.repeat(pixels, 3, axis=2) if o["n_channels"] == 1 else pixels[:, :, 2::-1]
+        want = rgb[:, ::-1] if r["flip"] else rgb
+        assert bytes(r["rgb"]) == np.ascontiguousarray(want).tobytes()
