@@ -40,21 +40,28 @@ def _axis(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lo, hi, src - lo
 
 
-def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Bilinear resize with half-pixel centres, clamped at the border, no antialiasing."""
+def resize_bilinear(img: np.ndarray, out_h: int, out_w: int,
+                    dtype: type = np.float64) -> np.ndarray:
+    """Bilinear resize with half-pixel centres, clamped at the border, no antialiasing.
+
+    Separable: rows are interpolated first, then columns, which is the same weighted
+    sum of the four neighbours with fewer operations.
+    """
     y0, y1, wy = _axis(img.shape[0], out_h)
     x0, x1, wx = _axis(img.shape[1], out_w)
-    f = img.astype(np.float64)
-    wx_ = wx[None, :, None]
-    top = f[y0][:, x0] * (1 - wx_) + f[y0][:, x1] * wx_
-    bottom = f[y1][:, x0] * (1 - wx_) + f[y1][:, x1] * wx_
-    return top * (1 - wy[:, None, None]) + bottom * wy[:, None, None]
+    f = img.astype(dtype)
+    wy = wy.astype(dtype)[:, None, None]
+    wx = wx.astype(dtype)[None, :, None]
+    rows = f[y0] * (1 - wy) + f[y1] * wy
+    return rows[:, x0] * (1 - wx) + rows[:, x1] * wx
 
 
 def normalise_chw(img: np.ndarray, mean=IMAGENET_MEAN, std=IMAGENET_STD) -> np.ndarray:
     """(v / 255 - mean_c) / std_c, channels first, as float32."""
-    out = (img / 255.0 - np.asarray(mean)) / np.asarray(std)
-    return np.ascontiguousarray(out.transpose(2, 0, 1)).astype(np.float32)
+    scale = (1.0 / (255.0 * np.asarray(std))).astype(np.float32)
+    shift = (np.asarray(mean) / np.asarray(std)).astype(np.float32)
+    out = img.astype(np.float32, copy=False) * scale - shift
+    return np.ascontiguousarray(out.transpose(2, 0, 1))
 
 
 def _warp(img: np.ndarray, inverse: np.ndarray, mode: str = "nearest",
@@ -157,7 +164,8 @@ def preprocess_images(images: DataFrame, key: str = "file_path", size: int = 448
                 img = rgb_array(data, h, w, c)
                 keys.append(k)
                 shapes.append([3, size, size])
-                tensors.append(normalise_chw(resize_bilinear(img, size, size), mean, std))
+                tensors.append(normalise_chw(resize_bilinear(img, size, size, np.float32),
+                                             mean, std))
                 if len(keys) >= OUTPUT_ROWS:
                     yield _tensor_batch(keys, shapes, tensors, arrow_schema)
                     keys, shapes, tensors = [], [], []
