@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -382,10 +382,13 @@ def apply_op(img: np.ndarray, op: str, value: float, sign: float) -> np.ndarray:
 
 
 def policy_steps(policy: DataFrame) -> DataFrame:
-    """One row per sub-policy with its steps in order (a table of a few dozen rows)."""
+    """One row per sub-policy with its steps in order and ``choice``, its 0-based place
+    among the sub-policies by id (a table of a few dozen rows)."""
+    by_id = Window.orderBy("sub_policy")
     return (policy.groupBy("sub_policy")
             .agg(F.array_sort(F.collect_list(F.struct("step", "op", "probability", "magnitude")))
-                 .alias("steps")))
+                 .alias("steps"))
+            .withColumn("choice", (F.row_number().over(by_id) - 1).cast("int")))
 
 
 def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
@@ -394,10 +397,11 @@ def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
     """Applies a randomly drawn sub-policy (two steps, each applied with its probability)
     to each image, once per view.
 
-    The sub-policy is floor(u * S) with u the keyed draw of '<seed>:<key>:<view>'
-    unless ``sub_policy`` gives it; the policy table is broadcast (it is a fixed list of
-    sub-policies).  Columns: key, view_id, sub_policy, applied (ops applied), height,
-    width, rgb.
+    The draw is floor(u * S) with u the keyed draw of '<seed>:<key>:<view>' (or the
+    ``sub_policy`` column when given), taken as a place in the list of sub-policies
+    sorted by id, so ids need not run from 0.  The policy table is broadcast (a short
+    list of sub-policies, counted first).  Columns: key, view_id, sub_policy (its id),
+    applied (ops applied), height, width, rgb.
     """
     ensure_workers_import(images.sparkSession)
     steps = policy_steps(policy)
@@ -406,13 +410,13 @@ def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
         "view_id", F.explode(F.array(*[F.lit(int(v)) for v in views])))
     k, v = F.col(key), F.col("view_id")
     chosen = sub_policy if sub_policy is not None else F.floor(uniform(seed, k, v) * n_sub)
-    drawn = exploded.withColumn("sub_policy", chosen.cast("int")).withColumn(
+    drawn = exploded.withColumn("choice", chosen.cast("int")).withColumn(
         "draws", F.array(*[uniform(seed, k, v, f"apply{i}") for i in range(2)]
                          + [uniform(seed, k, v, f"sign{i}") for i in range(2)]))
     # The policy is a short list of sub-policies (counted above): broadcast it.
     if n_sub > 100_000:
         raise ValueError(f"policy table has {n_sub} sub-policies; expected a short list")
-    joined = drawn.join(F.broadcast(steps), "sub_policy")
+    joined = drawn.join(F.broadcast(steps), "choice")
     keep = [key, "view_id", "sub_policy"]
     schema = T.StructType([joined.schema[c] for c in keep]
                           + [T.StructField("applied", T.ArrayType(T.StringType()))] + IMAGE_OUT)

@@ -213,3 +213,20 @@ def test_image_queries_on_the_tables(spark, sf001):
     folds = image_plans.cv_image_training_job(spark, sf001, max_epochs=5).collect()
     assert sorted(r["fold"] for r in folds) == [1, 2, 3, 4, 5]
     assert all(np.isfinite(r["val_loss"]) and r["n_train"] > r["n_val"] for r in folds)
+
+
+def test_policy_ids_need_not_start_at_zero(spark):
+    img = np.zeros((3, 4, 3), dtype=np.uint8)
+    policy = spark.createDataFrame(
+        [(7, 0, "invert", 1.0, 0.0), (7, 1, "identity", 1.0, 0.0),
+         (12, 0, "identity", 1.0, 0.0), (12, 1, "identity", 1.0, 0.0)],
+        "sub_policy int, step int, op string, probability double, magnitude double")
+    df = spark.createDataFrame([(f"f{i}", 3, 4, 3, img.tobytes()) for i in range(40)],
+                               "file_path string, height int, width int, n_channels int, "
+                               "data binary")
+    rows = im.policy_augment(df, policy, "file_path", (1, 2), 42).collect()
+    assert len(rows) == 80
+    assert {r["sub_policy"] for r in rows} == {7, 12}
+    for r in rows:
+        inverted = r["sub_policy"] == 7
+        assert (bytes(r["rgb"]) == bytes([255]) * 36) == inverted
