@@ -97,3 +97,20 @@ def test_prediction_ids_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b and [r[0] for r in a] == list(range(len(a)))
+
+
+def test_manifest_ids_follow_line_order_across_splits(spark, tmp_path):
+    path = tmp_path / "big.csv"
+    # made-up manifest lines, long enough to be read as many splits
+    lines = ["image_path,target"] + [f"k{i % 13}/sketch_{i:05d}.JPEG,{i % 13}" for i in range(5000)]
+    path.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = man.read_manifest(spark, str(path), labelled=True)
+        assert spark.read.option("header", "true").csv(str(path)).rdd.getNumPartitions() > 4
+        rows = df.select("sample_id", "image_path").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    order = [p for _, p in sorted((r["sample_id"], r["image_path"]) for r in rows)]
+    assert order == [line.split(",")[0] for line in lines[1:]]
+    assert sorted(r["sample_id"] for r in rows) == list(range(5000))
