@@ -106,3 +106,20 @@ def test_holdout_flow(spark, rows_sf01):
     baseline = 100 * tr.nearest_class_mean_accuracy(x[~val], y[~val], x[val], y[val])
     assert accuracy >= 0.8 * baseline
     assert len([h for h in result.history if h[3] == "val"]) == 5
+
+
+def test_tree_summed_partials_match_direct_sums(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((400, 4))
+    y = rng.integers(0, 3, 400)
+    fold = rng.integers(1, 3, 400)
+    df = spark.createDataFrame(
+        [(i, int(t), int(f), x[i].tolist()) for i, (t, f) in enumerate(zip(y, fold))],
+        "sample_id long, target int, fold int, features array<double>")
+    w = rng.standard_normal((2, 3, 4)) * 0.1
+    b = np.zeros((2, 3))
+    few = tr.partial_sums(df.coalesce(1), w, b, [1, 2], [True, True])
+    many_parts = df.repartition(tr.DIRECT_COLLECT_LIMIT + 8)
+    assert many_parts.rdd.getNumPartitions() > tr.DIRECT_COLLECT_LIMIT
+    many = tr.partial_sums(many_parts, w, b, [1, 2], [True, True])
+    assert np.allclose(few, many, rtol=1e-9, atol=1e-9)
