@@ -257,3 +257,14 @@ def test_id_positions_exact_across_many_buckets(spark):
         by_group.setdefault(r["g"], []).append((r["sample_id"], r["pos"]))
     for rows in by_group.values():
         assert [p for _, p in sorted(rows)] == list(range(len(rows)))
+
+
+def test_positions_exact_when_offsets_are_too_large_to_broadcast(spark, monkeypatch):
+    from pictor.operators import ranking
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_BUCKETS", 3)
+    df = spark.range(0, 3000).withColumnRenamed("id", "sample_id")
+    out = sp.assign_batches(df, 256, 42, 0)
+    positions = sorted(r["position"] for r in out.select("position").collect())
+    assert positions == list(range(3000))
+    small = spark.range(10)
+    assert ranking.bounded_broadcast(small, 5) is small
