@@ -47,9 +47,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     ).drop("_bucket", "_offset")
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_BUCKETS) -> DataFrame:
-    """``small`` as a broadcast table when it has at most ``max_rows`` rows, checked by
-    collecting at most one row more; otherwise the lazy table, joined with a shuffle."""
+def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``small`` as a broadcast table when it has at most ``max_rows`` rows (default
+    ``MAX_BROADCAST_BUCKETS``), checked by collecting at most one row more; otherwise
+    the lazy table, joined with a shuffle."""
+    if max_rows is None:
+        max_rows = MAX_BROADCAST_BUCKETS
     head = small.limit(max_rows + 1).collect()
     if len(head) > max_rows:
         return small
