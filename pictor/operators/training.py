@@ -45,6 +45,7 @@ class HeadConfig:
     min_delta: float = 0.001
     early_stop: bool = True
     checkpoint_every: int = 10
+    keep_epochs: bool = False
 
 
 @dataclass
@@ -56,6 +57,7 @@ class HeadResult:
     bias: np.ndarray | None = None
     best_weights: np.ndarray | None = None
     best_bias: np.ndarray | None = None
+    epochs: list[tuple] = field(default_factory=list)
     checkpoint_path: str | None = None
 
 
@@ -157,7 +159,8 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
     Records per-epoch train and validation loss and accuracy, stops each head early
     (patience, min_delta, as a trainer's early-stopping callback does) when it has
     validation rows, keeps the weights of the last epoch that set a strictly lower
-    validation loss, and appends every epoch's weights to ``checkpoint_path``.
+    validation loss, and appends every epoch's weights to ``checkpoint_path`` (or, with
+    ``config.keep_epochs``, keeps them in ``epochs`` for the caller to choose from).
     """
     spark = rows.sparkSession
     k, c, d = len(head_folds), config.n_classes, config.dim
@@ -187,8 +190,13 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
                 loss = metrics[h, 3] / val_n
                 acc = 100.0 * metrics[h, 5] / val_n
                 res.history.append((run_id, head_folds[h], t - 1, "val", loss, acc, int(val_n)))
-                pending.append((run_id, int(head_folds[h]), t - 1, float(loss),
-                                w[h].copy(), b[h].copy()))
+                if checkpoint_path or config.keep_epochs:
+                    snapshot = (run_id, int(head_folds[h]), t - 1, float(loss),
+                                w[h].copy(), b[h].copy())
+                    if checkpoint_path:
+                        pending.append(snapshot)
+                    if config.keep_epochs:
+                        res.epochs.append(snapshot)
                 if not math.isnan(loss) and (best_loss[h] is None or loss < best_loss[h]):
                     best_loss[h] = loss
                     res.best[h] = (t - 1, loss, acc)

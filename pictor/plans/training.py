@@ -97,8 +97,9 @@ def holdout_baseline_job(spark: SparkSession, folder: str, epochs: int = 5) -> D
     """Hold-out flow: stratified 80/20 split, five epochs, top-three and best checkpoints
     kept, test predictions written as a headed CSV in ID order.
 
-    Only the kept epochs' weights are written (``checkpoints``), with the history
-    (``history``).  Returns the predictions: ID, image_path, target.
+    Every epoch's weights are held until training ends; only the kept epochs' weights
+    are written (``checkpoints``), with the history (``history``).  Returns the
+    predictions: ID, image_path, target.
     """
     out = run_dir(spark, "holdout_baseline")
     labelled = labelled_rows(read_table(spark, folder, "train_manifest")).select(
@@ -107,17 +108,19 @@ def holdout_baseline_job(spark: SparkSession, folder: str, epochs: int = 5) -> D
     rows = training_rows(spark, folder).join(split, "sample_id").withColumn(
         "fold", F.when(F.col("split") == "val", F.lit(1)).otherwise(F.lit(0))).drop("split")
     rows = tr.prepare_rows(rows)
-    config = tr.HeadConfig(max_epochs=epochs, early_stop=False)
-    keep_all = run_dir(spark, "holdout_epochs")
-    result = tr.fit_heads(rows, [1], config, run_id="holdout", checkpoint_path=keep_all)
+    config = tr.HeadConfig(max_epochs=epochs, early_stop=False, keep_epochs=True)
+    result = tr.fit_heads(rows, [1], config, run_id="holdout")
     history = tr.history_frame(spark, result)
     history.write.parquet(f"{out}/history")
     val = history.where(F.col("split") == "val")
-    kept = (hs.top_checkpoints(val, k=3).select("run_id", "fold", "epoch")
-            .unionByName(hs.best_checkpoint(val).select(
-                "run_id", "fold", F.col("best_epoch").alias("epoch"))).distinct())
-    (spark.read.parquet(keep_all).join(kept, ["run_id", "fold", "epoch"], "left_semi")
-     .write.partitionBy("run_id", "fold").parquet(f"{out}/checkpoints"))
+    kept = (hs.top_checkpoints(val, k=3).select("epoch")
+            .unionByName(hs.best_checkpoint(val).select(F.col("best_epoch").alias("epoch")))
+            .distinct())
+    # At most four epochs of one head: their weights are written, the others dropped.
+    kept_epochs = {r["epoch"] for r in kept.collect()}
+    chosen = [snap for snap in result.epochs if snap[2] in kept_epochs]
+    tr.checkpoint_frame(spark, chosen).write.partitionBy("run_id", "fold").parquet(
+        f"{out}/checkpoints")
     rows.unpersist()
     test = read_table(spark, folder, "test_manifest").select("sample_id", "image_path")
     test_features = usable_features(read_table(spark, folder, "feature_vectors"))
