@@ -391,32 +391,60 @@ def policy_steps(policy: DataFrame) -> DataFrame:
             .withColumn("choice", (F.row_number().over(by_id) - 1).cast("int")))
 
 
-def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
-                   views: Sequence[int] = (1,), seed: int = 42,
-                   sub_policy: Column | None = None) -> DataFrame:
-    """Applies a randomly drawn sub-policy (two steps, each applied with its probability)
-    to each image, once per view.
-
-    The draw is floor(u * S) with u the keyed draw of '<seed>:<key>:<view>' (or the
-    ``sub_policy`` column when given), taken as a place in the list of sub-policies
-    sorted by id, so ids need not run from 0.  The policy table is broadcast (a short
-    list of sub-policies, counted first).  Columns: key, view_id, sub_policy (its id),
-    applied (ops applied), height, width, rgb.
+def plan_policy_views(images: DataFrame, policy: DataFrame, key: str,
+                      views: Column | Sequence[int], seed: int = 42,
+                      sub_policy: Column | None = None) -> DataFrame:
+    """One row per image and view with the sub-policy drawn for it (view 0: none).
+
+    ``views`` is a list of view ids or an array column computed per image.  The draw
+    is floor(u * S) with u the keyed draw of '<seed>:<key>:<view>' (or ``sub_policy``
+    when given), taken as a place in the list of sub-policies sorted by id, so ids
+    need not run from 0.  The policy table is broadcast: it is a short list of
+    sub-policies, counted first.  Columns: key, view_id, height, width, n_channels,
+    data, sub_policy, draws, steps (null for view 0).
     """
-    ensure_workers_import(images.sparkSession)
     steps = policy_steps(policy)
     n_sub = steps.count()
-    exploded = images.select(key, "height", "width", "n_channels", "data").withColumn(
-        "view_id", F.explode(F.array(*[F.lit(int(v)) for v in views])))
+    if n_sub > 100_000:
+        raise ValueError(f"policy table has {n_sub} sub-policies; expected a short list")
+    views_col = views if isinstance(views, Column) else F.array(*[F.lit(int(v)) for v in views])
+    exploded = (images.select(key, "height", "width", "n_channels", "data",
+                              views_col.alias("_views"))
+                .withColumn("view_id", F.explode("_views")).drop("_views"))
     k, v = F.col(key), F.col("view_id")
     chosen = sub_policy if sub_policy is not None else F.floor(uniform(seed, k, v) * n_sub)
-    drawn = exploded.withColumn("choice", chosen.cast("int")).withColumn(
+    drawn = exploded.withColumn("choice", F.when(v > 0, chosen.cast("int"))).withColumn(
         "draws", F.array(*[uniform(seed, k, v, f"apply{i}") for i in range(2)]
                          + [uniform(seed, k, v, f"sign{i}") for i in range(2)]))
-    # The policy is a short list of sub-policies (counted above): broadcast it.
-    if n_sub > 100_000:
-        raise ValueError(f"policy table has {n_sub} sub-policies; expected a short list")
-    joined = drawn.join(F.broadcast(steps), "choice")
+    return drawn.join(F.broadcast(steps), "choice", "left").drop("choice")
+
+
+def apply_plan(img: np.ndarray, draws: Sequence[float], plan) -> tuple[np.ndarray, list[str]]:
+    """Applies each step of a sub-policy whose draw falls below its probability."""
+    applied: list[str] = []
+    if not plan:
+        return img, applied
+    h, w = img.shape[:2]
+    img = np.ascontiguousarray(img)
+    for i, step in enumerate(plan):
+        if draws[i] < step["probability"]:
+            sign = -1.0 if draws[2 + (i % 2)] < 0.5 else 1.0
+            value = op_magnitude(step["op"], step["magnitude"], h, w)
+            img = apply_op(img, step["op"], value, sign)
+            applied.append(step["op"])
+    return img, applied
+
+
+def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
+                   views: Column | Sequence[int] = (1,), seed: int = 42,
+                   sub_policy: Column | None = None) -> DataFrame:
+    """Applies a randomly drawn two-step sub-policy (each step with its probability) to
+    each image, once per view (see ``plan_policy_views``; view 0 stays clean).
+
+    Columns: key, view_id, sub_policy (its id), applied (ops applied), height, width, rgb.
+    """
+    ensure_workers_import(images.sparkSession)
+    joined = plan_policy_views(images, policy, key, views, seed, sub_policy)
     keep = [key, "view_id", "sub_policy"]
     schema = T.StructType([joined.schema[c] for c in keep]
                           + [T.StructField("applied", T.ArrayType(T.StringType()))] + IMAGE_OUT)
@@ -426,14 +454,7 @@ def policy_augment(images: DataFrame, policy: DataFrame, key: str = "file_path",
             applied_all, out_h, out_w, out_rgb = [], [], [], []
             for h, w, c, data, draws, plan in _rows_iter(
                     batch, ["height", "width", "n_channels", "data", "draws", "steps"]):
-                img = np.ascontiguousarray(rgb_array(data, h, w, c))
-                applied = []
-                for i, step in enumerate(plan):
-                    if draws[i] < step["probability"]:
-                        sign = -1.0 if draws[2 + (i % 2)] < 0.5 else 1.0
-                        value = op_magnitude(step["op"], step["magnitude"], h, w)
-                        img = apply_op(img, step["op"], value, sign)
-                        applied.append(step["op"])
+                img, applied = apply_plan(rgb_array(data, h, w, c), draws, plan)
                 applied_all.append(applied)
                 out_h.append(img.shape[0])
                 out_w.append(img.shape[1])
@@ -615,36 +636,51 @@ class OnnxBackbone:
 
 def extract_features(images: DataFrame, backbone: Callable[[list[np.ndarray]], np.ndarray],
                      key: str = "file_path", view_col: str | None = None,
-                     pixels: str = "stored", batch_rows: int = 64) -> DataFrame:
-    """Runs a frozen backbone once per image (and view) in Arrow batches.
+                     pixels: str = "stored", batch_rows: int = 64,
+                     policy: DataFrame | None = None,
+                     views: Column | Sequence[int] = (0,), seed: int = 42) -> DataFrame:
+    """Runs a frozen backbone once per image and view in Arrow batches.
 
     ``pixels='stored'`` reads height, width, n_channels and data as stored;
     ``pixels='rgb'`` reads height, width and rgb bytes (the output of the augmentation
-    jobs).  Columns: key, view_id, features array<float>.
+    jobs).  With ``policy``, each stored image is expanded to ``views`` (view 0 clean,
+    others with a drawn sub-policy, see ``plan_policy_views``) and augmented inside the
+    same Python stage, so pixels are read once for all views.
+    Columns: key, view_id, features array<float>.
     """
     ensure_workers_import(images.sparkSession)
-    view = F.col(view_col) if view_col else F.lit(0)
-    cols = ["height", "width", "n_channels", "data"] if pixels == "stored" else \
-        ["height", "width", "rgb"]
-    staged = images.select(key, view.cast("int").alias("view_id"), *cols)
+    planned = policy is not None
+    if planned:
+        staged = plan_policy_views(images, policy, key, views, seed).select(
+            key, "view_id", "height", "width", "n_channels", "data", "draws", "steps")
+        cols = ["height", "width", "n_channels", "data", "draws", "steps"]
+    else:
+        view = F.col(view_col) if view_col else F.lit(0)
+        cols = ["height", "width", "n_channels", "data"] if pixels == "stored" else \
+            ["height", "width", "rgb"]
+        staged = images.select(key, view.cast("int").alias("view_id"), *cols)
     schema = T.StructType([staged.schema[key], T.StructField("view_id", T.IntegerType()),
                            T.StructField("features", T.ArrayType(T.FloatType()))])
 
+    def pictures(batch: pa.RecordBatch) -> list[np.ndarray]:
+        if planned:
+            return [apply_plan(rgb_array(d, h, w, c), draws, plan)[0]
+                    for h, w, c, d, draws, plan in _rows_iter(batch, cols)]
+        if pixels == "stored":
+            return [rgb_array(d, h, w, c) for h, w, c, d in _rows_iter(batch, cols)]
+        return [np.frombuffer(d, np.uint8).reshape(h, w, 3)
+                for h, w, d in _rows_iter(batch, cols)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key).to_pylist()
-            views = batch.column("view_id").to_pylist()
-            if pixels == "stored":
-                imgs = [rgb_array(d, h, w, c) for h, w, c, d in _rows_iter(
-                    batch, ["height", "width", "n_channels", "data"])]
-            else:
-                imgs = [np.frombuffer(d, np.uint8).reshape(h, w, 3) for h, w, d in _rows_iter(
-                    batch, ["height", "width", "rgb"])]
+            view_ids = batch.column("view_id").to_pylist()
+            imgs = pictures(batch)
             for start in range(0, len(imgs), batch_rows):
                 feats = np.asarray(backbone(imgs[start:start + batch_rows]), dtype=np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[start:start + batch_rows]),
-                     pa.array(views[start:start + batch_rows], pa.int32()),
+                     pa.array(view_ids[start:start + batch_rows], pa.int32()),
                      pa.array(list(feats), pa.list_(pa.float32()))],
                     names=[key, "view_id", "features"])
 

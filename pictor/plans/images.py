@@ -48,12 +48,12 @@ def extract_features(spark: SparkSession, folder: str, augmented_views: int = 2)
     out = run_dir(spark, "features")
     backbone = im.ProjectionBackbone(dim=64, size=32)
     files = decoded_files(spark, folder)
-    clean = im.extract_features(files, backbone, "file_path")
-    train = files.where(F.col("root") == "train")
-    views = im.policy_augment(train, read_table(spark, folder, "aug_policy"), "file_path",
-                              tuple(range(1, augmented_views + 1)), SEED)
-    augmented = im.extract_features(views, backbone, "file_path", "view_id", pixels="rgb")
-    clean.unionByName(augmented).write.parquet(out)
+    every_view = F.array(*[F.lit(v) for v in range(augmented_views + 1)])
+    views = F.when(F.col("root") == "train", every_view).otherwise(F.array(F.lit(0)))
+    features = im.extract_features(files, backbone, "file_path",
+                                   policy=read_table(spark, folder, "aug_policy"),
+                                   views=views, seed=SEED)
+    features.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -73,11 +73,9 @@ def cv_image_training_job(spark: SparkSession, folder: str, max_epochs: int = 30
     folds = sp.stratified_kfold(labelled, "target", 5, SEED).select("sample_id", "fold")
     images = attach_images(spark, folder).join(folds, "sample_id")
     backbone = im.ProjectionBackbone(dim=64, size=32)
-    clean = im.extract_features(images, backbone, "sample_id")
-    views = im.policy_augment(images, read_table(spark, folder, "aug_policy"), "sample_id",
-                              tuple(range(1, augmented_views + 1)), SEED)
-    augmented = im.extract_features(views, backbone, "sample_id", "view_id", pixels="rgb")
-    feats = clean.unionByName(augmented)
+    feats = im.extract_features(images, backbone, "sample_id",
+                                policy=read_table(spark, folder, "aug_policy"),
+                                views=tuple(range(augmented_views + 1)), seed=SEED)
     meta = images.select("sample_id", "target", "fold")
     rows = (feats.join(meta, "sample_id")
             .select("sample_id", "target", "fold",
