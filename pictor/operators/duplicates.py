@@ -253,6 +253,31 @@ def _count_diff(a: pd.Series, b: pd.Series) -> pd.Series:
         for x, y in zip(a, b)], dtype="int64")
 
 
+def _common_neighbour_pairs(verified: DataFrame, dims: list[str], limit) -> DataFrame:
+    """Near pairs of two contents that are each near a third one in different bands.
+
+    If y1 equals x outside band i and y2 equals x outside band j (i != j), then y1
+    and y2 differ exactly in the bytes where y1 differs from x inside band i and where
+    y2 differs from x inside band j.  Their count is the sum of the two known counts,
+    so no pixels are read.  Such pairs (two edited copies of one original, say) never
+    share a single-band key.  Works on the narrow table of verified pairs only.
+    """
+    edges = (verified.select(*dims, F.col("digest_a").alias("x"), F.col("digest_b").alias("y"),
+                             "band", "n_diff")
+             .unionByName(verified.select(*dims, F.col("digest_b").alias("x"),
+                                          F.col("digest_a").alias("y"), "band", "n_diff")))
+    first = edges.select(*dims, "x", F.col("y").alias("digest_a"), F.col("band").alias("band_a"),
+                         F.col("n_diff").alias("diff_a"))
+    second = edges.select(*dims, "x", F.col("y").alias("digest_b"), F.col("band").alias("band_b"),
+                          F.col("n_diff").alias("diff_b"))
+    return (first.join(second, [*dims, "x"])
+            .where((F.col("digest_a") < F.col("digest_b")) & (F.col("band_a") != F.col("band_b")))
+            .select(*dims, "digest_a", "digest_b",
+                    (F.col("diff_a") + F.col("diff_b")).alias("n_diff"))
+            .where(F.col("n_diff") <= limit)
+            .dropDuplicates([*dims, "digest_a", "digest_b"]))
+
+
 def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFrame:
     """Pairs of files with equal sizes whose bytes differ in 1 to ``fraction`` of positions.
 
@@ -260,9 +285,11 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFr
     copies; contents sharing a key differ only inside that band, so the equi-join on
     the key emits only near pairs.  Their exact difference count is then taken from
     the one band in which they differ, fetched in a second pass over the pixels for
-    just the contents involved.  No pixels are shuffled.  A pair whose differences
-    span several bands is not found by this index.  Finally each content pair is
-    expanded to its member files.  Columns: path_a < path_b, n_diff.
+    just the contents involved.  No pixels are shuffled.  Pairs of contents that are
+    each near a common third content in different bands are added from the verified
+    pairs alone (see ``_common_neighbour_pairs``); other pairs whose differences span
+    several bands are not found by this index.  Finally each content pair is expanded
+    to its member files.  Columns: path_a < path_b, n_diff.
     """
     ensure_workers_import(files.sparkSession)
     dims = ["height", "width", "n_channels"]
@@ -287,7 +314,10 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFr
     verified = (candidates.join(bytes_a, ["digest_a", "band"]).join(bytes_b, ["digest_b", "band"])
                 .withColumn("n_diff", _count_diff("ba", "bb"))
                 .where((F.col("n_diff") >= 1) & (F.col("n_diff") <= limit))
-                .select(*dims, "digest_a", "digest_b", "n_diff"))
+                .select(*dims, "digest_a", "digest_b", "band", "n_diff"))
+    verified = materialize(verified)
+    verified = (verified.drop("band")
+                .unionByName(_common_neighbour_pairs(verified, dims, limit)))
     paths = members.select(*dims, "digest", "file_path")
     pa_ = paths.select(*dims, F.col("digest").alias("digest_a"), F.col("file_path").alias("p1"))
     pb_ = paths.select(*dims, F.col("digest").alias("digest_b"), F.col("file_path").alias("p2"))

@@ -59,10 +59,36 @@ def test_near_duplicates_small_case(spark):
                                "file_path string, class_name string, height int, width int, "
                                "n_channels int, data binary")
     got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in dup.near_duplicates(df).collect()}
-    # a and e are exact copies (not near pairs); d differs in 30 bytes (> 0.1%)
+    # a and e are exact copies (not near pairs); d differs in 30 bytes (> 0.1%);
+    # b and c are edited copies of a in different bands and differ in 3 bytes (the limit)
     assert got[("a", "b")] == 1 and got[("b", "e")] == 1
     assert got[("a", "c")] == 2 and got[("c", "e")] == 2
+    assert got[("b", "c")] == 3
     assert ("a", "e") not in got and ("a", "d") not in got
+    assert len(got) == 5
+
+
+def test_near_duplicates_copies_of_one_original(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 256, 4000).astype(np.uint8)
+    rows = [("orig", base)]
+    for i, pos in enumerate([5, 900, 1800, 2700, 3999, 3998]):
+        copy = base.copy()
+        copy[pos] ^= 0x55
+        rows.append((f"copy{i}", copy))
+    far = base.copy()
+    far[100:110] ^= 1
+    rows.append(("far", far))
+    df = spark.createDataFrame([(p, "k", 1, 2000, 2, d.tobytes()) for p, d in rows],
+                               "file_path string, class_name string, height int, width int, "
+                               "n_channels int, data binary")
+    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in dup.near_duplicates(df).collect()}
+    expected = {}
+    for (pa_, a), (pb, b) in itertools.combinations(rows, 2):
+        n = int(np.count_nonzero(a != b))
+        if 1 <= n <= 4:
+            expected[tuple(sorted((pa_, pb)))] = n
+    assert got == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
