@@ -29,12 +29,19 @@ HISTORY_VALUES = T.StructType([
 ])
 
 
+SNAPSHOT_EVERY = 10
+
+
 def start_history_upsert(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Merges a stream of logged epochs into the history table at ``table``.
 
     Each micro-batch quarantines rows with an unknown split and writes the latest row
-    per key it saw; the table's current content is ``history_table``.
+    per key it saw; the table's current content is ``history_table``.  After every
+    ``snapshot_every`` batches the merged table is written as a snapshot, so a reader
+    merges the latest snapshot with the batches after it instead of the whole log.
+    Old batch folders are left in place for the owner's retention policy.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         norm = with_normalised_split(batch)
@@ -46,13 +53,48 @@ def start_history_upsert(stream: DataFrame, table: str, quarantine: str, checkpo
                        .alias("_v"))
                   .select(*HISTORY_KEY, "_v.loss", "_v.accuracy", "_v.n", "_v.logged_at"))
         write_batch(latest, table, batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            merged = history_table(batch.sparkSession, table, through=batch_id)
+            merged.write.mode("overwrite").parquet(snapshot_folder(table, batch_id))
 
     return start_batches(stream, handle, checkpoint, available_now)
 
 
-def history_table(spark: SparkSession, table: str) -> DataFrame:
-    """The merged history: per key the row with the latest logged_at over all batches."""
+def snapshot_folder(table: str, through: int) -> str:
+    """Where the merged history of batches 0 to ``through`` is kept."""
+    return f"{table}_snapshots/through={through}"
+
+
+def latest_snapshot(spark: SparkSession, table: str, through: int | None = None) -> int | None:
+    """The last batch covered by a complete snapshot of ``table`` (at most ``through``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table}_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("through="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if complete and (through is None or batch <= through):
+            found.append(batch)
+    return max(found) if found else None
+
+
+def history_table(spark: SparkSession, table: str, through: int | None = None) -> DataFrame:
+    """The merged history: per key the row with the latest logged_at over all batches
+    (up to batch ``through`` when given), read as the latest snapshot plus later batches."""
     log = read_log(spark, table, HISTORY_VALUES)
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+    covered = latest_snapshot(spark, table, through)
+    if covered is not None:
+        snapshot = (spark.read.schema(HISTORY_VALUES).parquet(snapshot_folder(table, covered))
+                    .withColumn("batch_id", F.lit(covered).cast("long")))
+        log = snapshot.unionByName(log.where(F.col("batch_id") > covered))
     return (log.groupBy(*HISTORY_KEY)
             .agg(F.max_by(F.struct("loss", "accuracy", "n", "logged_at"),
                           F.struct("logged_at", "batch_id")).alias("_v"))

@@ -64,6 +64,19 @@ def test_history_upsert_over_several_batches(spark, arrivals):
     _check(spark, got, src, batch_history.CLEAN_HISTORY_SQL)
 
 
+def test_history_upsert_reads_snapshot_and_later_batches(spark, arrivals, tmp_path):
+    src, out = arrivals
+    work = str(tmp_path)
+    stream = table_stream(spark, out, "epoch_history", max_files_per_trigger=1)
+    run_to_end(sh.start_history_upsert(stream, f"{work}/history", f"{work}/quarantine",
+                                       f"{work}/checkpoint", snapshot_every=3))
+    # four arriving files: batches 0 to 3, a snapshot after batch 2, batch 3 after it
+    assert sh.latest_snapshot(spark, f"{work}/history") == 2
+    assert sh.latest_snapshot(spark, f"{work}/history", through=1) is None
+    _check(spark, sh.history_table(spark, f"{work}/history"), src,
+           batch_history.CLEAN_HISTORY_SQL)
+
+
 def test_early_stop_monitor_over_several_batches(spark, arrivals):
     src, out = arrivals
     got = streams.streaming_early_stop_monitor(spark, out, max_files_per_trigger=1)
