@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.paths import file_uri, normalise_path
+from pictor.operators.ranking import MAX_BROADCAST_BUCKETS
 from pictor.session import ensure_workers_import, materialize, spread
 from pictor.sources.images import content_key
 
@@ -253,6 +254,25 @@ def _count_diff(a: pd.Series, b: pd.Series) -> pd.Series:
         for x, y in zip(a, b)], dtype="int64")
 
 
+def _shared_shapes(files: DataFrame, dims: list[str]) -> DataFrame:
+    """Shapes held by two or more files; only they can hold near pairs.  Reads the
+    shape columns only, not the pixels."""
+    return (files.groupBy(*dims).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select(*dims))
+
+
+def _within_shapes(files: DataFrame, shapes: DataFrame, dims: list[str],
+                   max_rows: int = MAX_BROADCAST_BUCKETS) -> DataFrame:
+    """The files whose shape is listed in ``shapes``, through a broadcast of the shape
+    list when it has at most ``max_rows`` rows.  A longer list is not applied: scanning
+    every file is cheaper than shuffling pixels to join them."""
+    head = shapes.limit(max_rows + 1).collect()
+    if len(head) > max_rows:
+        return files
+    listed = files.sparkSession.createDataFrame(head, shapes.schema)
+    return files.join(F.broadcast(listed), dims, "left_semi")
+
+
 def _common_neighbour_pairs(verified: DataFrame, dims: list[str], limit) -> DataFrame:
     """Near pairs of two contents that are each near a third one in different bands.
 
@@ -281,8 +301,9 @@ def _common_neighbour_pairs(verified: DataFrame, dims: list[str], limit) -> Data
 def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFrame:
     """Pairs of files with equal sizes whose bytes differ in 1 to ``fraction`` of positions.
 
-    Each file emits one key per band (see ``masked_band_keys``), deduplicated over exact
-    copies; contents sharing a key differ only inside that band, so the equi-join on
+    Only files whose shape is held by two or more files are considered (the shapes are
+    counted without reading pixels).  Each emits one key per band (see
+    ``masked_band_keys``), deduplicated over exact copies; contents sharing a key differ only inside that band, so the equi-join on
     the key emits only near pairs.  Their exact difference count is then taken from
     the one band in which they differ, fetched in a second pass over the pixels for
     just the contents involved.  No pixels are shuffled.  Pairs of contents that are
@@ -293,8 +314,8 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFr
     """
     ensure_workers_import(files.sparkSession)
     dims = ["height", "width", "n_channels"]
-    members = files.select("file_path", *dims, F.sha2(F.col("data"), 256).alias("digest"),
-                           "data")
+    members = (_within_shapes(files, _shared_shapes(files, dims), dims)
+               .select("file_path", *dims, F.sha2(F.col("data"), 256).alias("digest"), "data"))
     bands = (spread(members.drop("file_path")).mapInArrow(_band_rows, _BAND_SCHEMA)
              .dropDuplicates([*dims, "digest", "band"]))
     key = [*dims, "band", "k1", "k2"]

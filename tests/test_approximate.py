@@ -234,3 +234,17 @@ def test_augmented_copies_without_geometry_or_light_change(spark, data_root):
         rgb = np.repeat(pixels, 3, axis=2) if o["n_channels"] == 1 else pixels[:, :, 2::-1]
         want = rgb[:, ::-1] if r["flip"] else rgb
         assert bytes(r["rgb"]) == np.ascontiguousarray(want).tobytes()
+
+
+def test_near_duplicates_need_equal_shapes(spark):
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 256, 3000).astype(np.uint8)
+    edited = base.copy()
+    edited[7] ^= 1
+    rows = [("a", 1, 1000, 3, base), ("b", 1, 1000, 3, edited),
+            ("c", 3, 1000, 1, edited), ("d", 1, 3000, 1, base)]
+    df = spark.createDataFrame([(p, "k", h, w, c, d.tobytes()) for p, h, w, c, d in rows],
+                               "file_path string, class_name string, height int, width int, "
+                               "n_channels int, data binary")
+    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in dup.near_duplicates(df).collect()}
+    assert got == {("a", "b"): 1}
