@@ -155,6 +155,9 @@ def approx_distinct_contents(files: DataFrame, method: str = "digest",
 # ---------------------------------------------------------------------------------
 
 NEAR_FRACTION = 0.001
+# Most candidate contents whose list is broadcast to the pixel scan that fetches their
+# differing bands; a longer list is joined with a shuffle.
+MAX_FETCH_BROADCAST = 2_000_000
 _BAND_SCHEMA = T.StructType([
     T.StructField("height", T.IntegerType()),
     T.StructField("width", T.IntegerType()),
@@ -327,6 +330,10 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFr
     needed = (candidates.select(F.col("digest_a").alias("digest"), "band")
               .unionByName(candidates.select(F.col("digest_b").alias("digest"), "band"))
               .groupBy("digest").agg(F.collect_set("band").alias("bands")))
+    # Broadcasting the candidate list keeps the pixels where they are read; the list
+    # (a digest and a few band numbers per content) is counted first.
+    if needed.count() <= MAX_FETCH_BROADCAST:
+        needed = F.broadcast(needed)
     fetched = (members.select("digest", "data").join(needed, "digest")
                .mapInArrow(_band_bytes, _BYTES_SCHEMA).dropDuplicates(["digest", "band"]))
     bytes_a = fetched.select(F.col("digest").alias("digest_a"), "band", F.col("bytes").alias("ba"))
