@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pictor.plans import audit, duplicates, evaluation, history, splits
+from pictor.plans import audit, duplicates, evaluation, history, ingest, splits
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
                 "FlatMapGroupsInPandas", "AggregateInPandas", "PythonMapInArrow")
@@ -44,3 +44,18 @@ def test_image_scan_reads_only_needed_fields(spark, sf001):
     scan = [line for line in executed_plan(plan).splitlines() if "FileScan" in line][0]
     read_schema = scan.split("ReadSchema: ")[1]
     assert read_schema.startswith("struct<file_path:string,image:struct<height:int,width:int>>")
+
+
+def test_attach_images_keeps_pixels_in_place(spark, sf001):
+    plan = executed_plan(ingest.attach_images(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not shuffles, plan
+
+
+def test_shape_count_for_near_duplicates_reads_no_pixels(spark, sf001):
+    from pictor.operators import duplicates as dup
+    shapes = dup._shared_shapes(duplicates.training_files(spark, sf001),
+                                ["height", "width", "n_channels"])
+    scan = [line for line in executed_plan(shapes).splitlines() if "FileScan" in line][0]
+    assert "data:binary" not in scan.split("ReadSchema: ")[1]
