@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pictor.operators import images as im
 from pictor.operators import splits as sp
 from pictor.operators import training as tr
-from pictor.plans.ingest import attach_images
-from pictor.session import run_dir
+from pictor.plans.ingest import attach_files, attach_images, train_manifest_paths
+from pictor.session import materialize, run_dir
 from pictor.sources.images import decodable
 from pictor.sources.manifests import labelled_rows
 from pictor.tables import IMAGE_ROOT_URI, read_table
@@ -71,7 +71,10 @@ def cv_image_training_job(spark: SparkSession, folder: str, max_epochs: int = 30
     labelled = labelled_rows(read_table(spark, folder, "train_manifest")).select(
         "sample_id", "target")
     folds = sp.stratified_kfold(labelled, "target", 5, SEED).select("sample_id", "fold")
-    images = attach_images(spark, folder).join(folds, "sample_id")
+    # Folds are joined to the narrow manifest, so pixels are joined only once.
+    manifest = materialize(train_manifest_paths(spark, folder).join(folds, "sample_id"),
+                           "image_training_manifest")
+    images = attach_files(spark, folder, manifest)
     backbone = im.ProjectionBackbone(dim=64, size=32)
     feats = im.extract_features(images, backbone, "sample_id",
                                 policy=read_table(spark, folder, "aug_policy"),
