@@ -77,6 +77,21 @@ def test_history_upsert_reads_snapshot_and_later_batches(spark, arrivals, tmp_pa
            batch_history.CLEAN_HISTORY_SQL)
 
 
+def test_history_snapshot_builds_on_the_previous_one(spark, arrivals, tmp_path):
+    src, out = arrivals
+    work = str(tmp_path)
+    stream = table_stream(spark, out, "epoch_history", max_files_per_trigger=1)
+    run_to_end(sh.start_history_upsert(stream, f"{work}/history", f"{work}/quarantine",
+                                       f"{work}/checkpoint", snapshot_every=2))
+    # snapshots after batches 1 and 3; the second merges the first with batches 2 and 3
+    assert sh.latest_snapshot(spark, f"{work}/history") == 3
+    assert sh.latest_snapshot(spark, f"{work}/history", through=2) == 1
+    _check(spark, sh.history_table(spark, f"{work}/history"), src,
+           batch_history.CLEAN_HISTORY_SQL)
+    snapshot = spark.read.parquet(sh.snapshot_folder(f"{work}/history", 3))
+    _check(spark, snapshot, src, batch_history.CLEAN_HISTORY_SQL)
+
+
 def test_early_stop_monitor_over_several_batches(spark, arrivals):
     src, out = arrivals
     got = streams.streaming_early_stop_monitor(spark, out, max_files_per_trigger=1)
