@@ -66,6 +66,31 @@ def log_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return read_log(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
+def snapshot_folder(table: str, through: int) -> str:
+    """Where the merged content of a batch log's batches 0 to ``through`` is kept."""
+    return f"{table}_snapshots/through={through}"
+
+
+def latest_snapshot(spark: SparkSession, table: str, through: int | None = None) -> int | None:
+    """The last batch covered by a complete snapshot of the log at ``table`` (at most
+    ``through``); snapshots sit beside the log, one folder per covered batch."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table}_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("through="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if complete and (through is None or batch <= through):
+            found.append(batch)
+    return max(found) if found else None
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Waits for an available-now query and surfaces its failure."""
     query.awaitTermination()

@@ -19,7 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pictor.session import ensure_workers_import
 from pictor.sources.history import HISTORY_KEY, SPLITS, with_normalised_split
-from pictor.streaming.common import read_log, start_batches, write_batch
+from pictor.streaming.common import (latest_snapshot, read_log, snapshot_folder,
+                                     start_batches, write_batch)
 
 HISTORY_VALUES = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("fold", T.IntegerType()),
@@ -60,30 +61,6 @@ def start_history_upsert(stream: DataFrame, table: str, quarantine: str, checkpo
     return start_batches(stream, handle, checkpoint, available_now)
 
 
-def snapshot_folder(table: str, through: int) -> str:
-    """Where the merged history of batches 0 to ``through`` is kept."""
-    return f"{table}_snapshots/through={through}"
-
-
-def latest_snapshot(spark: SparkSession, table: str, through: int | None = None) -> int | None:
-    """The last batch covered by a complete snapshot of ``table`` (at most ``through``)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{table}_snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("through="):
-            continue
-        batch = int(name.split("=", 1)[1])
-        complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if complete and (through is None or batch <= through):
-            found.append(batch)
-    return max(found) if found else None
-
-
 def history_table(spark: SparkSession, table: str, through: int | None = None) -> DataFrame:
     """The merged history: per key the row with the latest logged_at over all batches
     (up to batch ``through`` when given), read as the latest snapshot plus later batches."""
@@ -157,11 +134,14 @@ def _monitor(patience: int, min_delta: float):
 
 def start_early_stop_monitor(stream: DataFrame, out: str, checkpoint: str,
                              patience: int = 3, min_delta: float = 0.001,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True,
+                             snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keeps, per (run_id, fold), the latest loss of every validation epoch in state and
     re-evaluates early stopping whenever the run logs; updated rows are written per batch.
 
     State per key holds one entry per logged epoch, so it is bounded by the run length.
+    After every ``snapshot_every`` batches the latest report per key is written as a
+    snapshot, which ``early_stop_state`` merges with the batches after it.
     """
     ensure_workers_import(stream.sparkSession)
     val = (with_normalised_split(stream).where(F.col("split") == "val")
@@ -173,13 +153,24 @@ def start_early_stop_monitor(stream: DataFrame, out: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            merged = early_stop_state(batch.sparkSession, out, through=batch_id)
+            merged.write.mode("overwrite").parquet(snapshot_folder(out, batch_id))
 
     return start_batches(updates, handle, checkpoint, available_now, output_mode="update")
 
 
-def early_stop_state(spark: SparkSession, out: str) -> DataFrame:
-    """The latest reported stopping state per run and fold."""
+def early_stop_state(spark: SparkSession, out: str, through: int | None = None) -> DataFrame:
+    """The latest reported stopping state per run and fold (up to batch ``through``
+    when given), read as the latest snapshot plus later batches."""
     log = read_log(spark, out, STOP_OUTPUT)
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+    covered = latest_snapshot(spark, out, through)
+    if covered is not None:
+        snapshot = (spark.read.schema(STOP_OUTPUT).parquet(snapshot_folder(out, covered))
+                    .withColumn("batch_id", F.lit(covered).cast("long")))
+        log = snapshot.unionByName(log.where(F.col("batch_id") > covered))
     return (log.groupBy("run_id", "fold")
             .agg(F.max_by(F.struct("n_epochs", "stop_epoch", "best"), "batch_id").alias("_v"))
             .select("run_id", "fold", "_v.n_epochs", "_v.stop_epoch", "_v.best"))

@@ -92,6 +92,17 @@ def test_history_snapshot_builds_on_the_previous_one(spark, arrivals, tmp_path):
     _check(spark, snapshot, src, batch_history.CLEAN_HISTORY_SQL)
 
 
+def test_early_stop_state_reads_snapshot_and_later_batches(spark, arrivals, tmp_path):
+    src, out = arrivals
+    work = str(tmp_path)
+    stream = table_stream(spark, out, "epoch_history", max_files_per_trigger=1)
+    run_to_end(sh.start_early_stop_monitor(stream, f"{work}/state", f"{work}/checkpoint",
+                                           snapshot_every=3))
+    assert sh.latest_snapshot(spark, f"{work}/state") == 2
+    _check(spark, sh.early_stop_state(spark, f"{work}/state"), src,
+           batch_history.EARLY_STOP_EPOCHS_SQL)
+
+
 def test_early_stop_monitor_over_several_batches(spark, arrivals):
     src, out = arrivals
     got = streams.streaming_early_stop_monitor(spark, out, max_files_per_trigger=1)
