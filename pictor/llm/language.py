@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import held_out, hash_share, utf8
+from pictor.llm.text import hash_share, held_out, text_slices, utf8
 from pictor.session import ensure_workers_import
 from pictor.tables import read_table
 
@@ -69,23 +69,12 @@ def _trigrams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return grams
 
 
-def _slices(texts: pa.Array):
-    """Runs of texts of about a megabyte: (first, last, bytes, starts, ends)."""
-    data, offsets = utf8(texts)
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + _SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
-        base = offsets[first]
-        yield (first, last, data[base:offsets[last]], offsets[first:last] - base,
-               offsets[first + 1:last + 1] - base)
-        first = last
-
-
 def margins(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Each machine's margin for each text."""
-    result = np.zeros((len(texts), len(model.machines)))
-    for first, last, data, starts, ends in _slices(texts):
+    result, last = np.zeros((len(texts), len(model.machines))), 0
+    for part in text_slices(texts, _SLICE_BYTES):
+        data, offsets = utf8(part)
+        first, last, starts, ends = last, last + len(part), offsets[:-1], offsets[1:]
         grams = _trigrams(data, starts, ends)
         for j in range(len(model.machines)):
             sums = np.append(0.0, np.cumsum(model.weights[grams, j], dtype=np.float64))
@@ -172,10 +161,13 @@ def fit(samples: list[tuple[str, str]]) -> LanguageModel:
 
 
 def training_sample(docs: DataFrame, size: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """About ``size`` texts of each language, drawn by a hash of the id and so repeatable."""
+    """About ``size`` texts of each language, drawn by a hash of the id and so repeatable.
+
+    The counts are broadcast: they have one row per language.
+    """
     usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, MAX_TRAIN_CHARS))
     counts = usable.groupBy("lang").count().withColumnRenamed("count", "rows")
-    drawn = usable.select("doc_id", "text", "lang").join(counts, "lang").where(
+    drawn = usable.select("doc_id", "text", "lang").join(F.broadcast(counts), "lang").where(
         hash_share(F.col("doc_id")) < F.lit(float(size)) / F.col("rows"))
     return [(row["text"], row["lang"]) for row in drawn.select("text", "lang").collect()]
 

@@ -304,12 +304,13 @@ class Scorer:
                 result[rows] = self.facts[block][ids[rows] % _BLOCK]
         return result
 
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Per text: tokens, known tokens, and log10 probabilities by add-one counts and by the model."""
-        model = self.model
+    def chances(self, texts: pa.Array) -> np.ndarray:
+        """The probability of every word and end after the word before it."""
         hashes, offsets = token_hashes(texts)
-        ids = self.vocabulary.hashes.find(hashes)
-        count = self.vocabulary.count(ids)
+        return self._chances(self.vocabulary.hashes.find(hashes), offsets)
+
+    def _chances(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        model = self.model
         before = np.append(model.words, ids[:-1])
         before[offsets[:-1]] = model.words
         pairs = np.where((ids >= 0) & (before >= 0), (before << 32) | ids, (1 << 63) - 1).astype(np.uint64)
@@ -322,10 +323,16 @@ class Scorer:
         freed = first[:, 2:] @ np.array(model.pair_discounts[1:])
         kept = seen - np.array(model.pair_discounts)[np.minimum(seen, 3)]
         known = first[:, 1] > 0
-        chance = np.where(known, (kept + freed * single) / np.maximum(first[:, 1], 1), single)
+        return np.where(known, (kept + freed * single) / np.maximum(first[:, 1], 1), single)
 
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """Per text: tokens, known tokens, and log10 probabilities by add-one counts and by the model."""
+        model = self.model
+        hashes, offsets = token_hashes(texts)
+        ids = self.vocabulary.hashes.find(hashes)
+        count = self.vocabulary.count(ids)
         base = np.log10((count + 1) / (model.tokens + model.words + 1))
-        sums = {"n_known": count > 0, "base_score": base, "score": np.log10(chance)}
+        sums = {"n_known": count > 0, "base_score": base, "score": np.log10(self._chances(ids, offsets))}
         return {"n_tokens": np.diff(offsets)} | {
             name: np.add.reduceat(values, offsets[:-1], dtype=float) for name, values in sums.items()}
 

@@ -1,7 +1,7 @@
 """Finding licence notices in texts, with DataFrame functions only.
 
 Texts and notices are cut into overlapping windows of four words, and each window gets two
-MinHash bands of six minima.  Text windows start at every second word and notice windows at every
+MinHash bands of three minima.  Text windows start at every second word and notice windows at every
 word, so a notice of five words or more always holds a whole text window that equals one
 of its own, which collides for certain; windows with other words rarely do.  Notices retrieved this way are
 then verified exactly, by the share of their five-word shingles that the text contains.
@@ -55,7 +55,7 @@ MIN_CONTAINMENT = 0.8
 WINDOW_WORDS = 4
 STEP_WORDS = 2
 BANDS = 2
-MINIMA = 6
+MINIMA = 3
 
 
 def _word_hashes(text: Column) -> Column:

@@ -92,15 +92,19 @@ def fit(samples: list[tuple[str, int]]) -> QualityModel:
     return QualityModel(good, bad, *_fit_curve(x, np.array([y for _, y in fresh], float)))
 
 
-def training_sample(labelled: DataFrame, size: int = SAMPLE_PER_LABEL) -> list[tuple[str, int]]:
-    """About ``size`` texts of each label, drawn by a hash of the id and so repeatable."""
-    usable = labelled.where(F.col("quality").isin(0, 1)
-                            & F.length("text").between(1, MAX_TRAIN_CHARS))
+def training_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_PER_LABEL
+                    ) -> list[tuple[str, int]]:
+    """About ``size`` texts of each label, drawn by a hash of the id and so repeatable.
+
+    The drawn labels number about twice ``size``, so they are broadcast and no text is shuffled.
+    """
+    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     counts = {row["quality"]: row["count"] for row in usable.groupBy("quality").count().collect()}
     share = F.when(F.col("quality") == 1, min(1.0, size / counts.get(1, size))).otherwise(
         min(1.0, size / counts.get(0, size)))
-    drawn = usable.where(hash_share(F.col("doc_id")) <= share)
-    return [(row["text"], row["quality"]) for row in drawn.select("text", "quality").collect()]
+    drawn = F.broadcast(usable.where(hash_share(F.col("doc_id")) <= share))
+    texts = docs.where(F.length("text").between(1, MAX_TRAIN_CHARS)).select("doc_id", "text")
+    return [(row["text"], row["quality"]) for row in texts.join(drawn, "doc_id").collect()]
 
 
 def score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -125,7 +129,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     apart = held_out(F.col("doc_id"), 5, 0)
-    labelled = docs.where(~apart).join(labels.where(~apart), "doc_id")
-    return score(docs, fit(training_sample(labelled))).select(
+    model = fit(training_sample(docs.where(~apart), labels.where(~apart)))
+    return score(docs, model).select(
         "doc_id", apart.alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
