@@ -9,7 +9,7 @@ their weighted Jaccard similarity (of counts rounded down to powers of two).
 Texts that agree in a whole band of places share a bucket.  First each text is verified against
 one text of each of its buckets, so a group of many copies costs few comparisons.  Then
 only members of a bucket that are still apart are compared with one another, in bounded
-chunks by signature and exactly where the signatures are close.
+chunks by a finer signature and exactly where the signatures are close.
 """
 
 from __future__ import annotations
@@ -32,11 +32,14 @@ BAND_PLACES = 6
 PLACES = BANDS * BAND_PLACES
 # Signatures of similar texts agree in fewer places than this once in 20,000.
 MIN_AGREEMENT = 0.65
+# Texts still apart get a finer signature, which tells 0.8 from 0.76 except once in 1,000.
+FINE_PLACES = 1_024
+MIN_FINE_AGREEMENT = 0.76
 CHUNK = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def signatures(texts: pa.Array) -> np.ndarray:
+def signatures(texts: pa.Array, places: int = PLACES) -> np.ndarray:
     """One row of earliest points for each text; infinite where a text has no word."""
     found, offsets = shingles(words(texts, NOT_ALPHANUMERIC), SHINGLE_WORDS)
     text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
@@ -49,13 +52,13 @@ def signatures(texts: pa.Array) -> np.ndarray:
     seed = mix(np.repeat(element << np.uint64(24), level) + layer.astype(np.uint64))
     rate = 2.0 ** np.maximum(layer - 1, 0)
     time = np.zeros(len(owner))
-    earliest = np.full((len(texts), PLACES), np.inf)
+    earliest = np.full((len(texts), places), np.inf)
     flat = earliest.reshape(-1)
     while len(owner):
         seed = mix(seed + _STEP)
         time = time - np.log(((seed >> np.uint64(24)).astype(float) + 0.5) / 2.0 ** 40) / rate
-        place = (seed & np.uint64(0xFFFFFF)).astype(np.int64) % PLACES
-        np.minimum.at(flat, owner * PLACES + place, time)
+        place = (seed & np.uint64(0xFFFFFF)).astype(np.int64) % places
+        np.minimum.at(flat, owner * places + place, time)
         going = time < earliest.max(axis=1)[owner]
         owner, seed, rate, time = owner[going], seed[going], rate[going], time[going]
     return earliest
@@ -75,9 +78,18 @@ def _signature(texts: pa.Array) -> pa.Array:
     earliest = np.concatenate(parts) if parts else np.zeros((0, PLACES))
     bands = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS,
                                      pa.array(band_keys(earliest).reshape(-1)))
-    short = (mix(earliest.view(np.uint64)) >> np.uint64(48)).astype("<u2")
-    return pa.StructArray.from_arrays(
-        [bands, pa.array([row.tobytes() for row in short], pa.binary())], ["bands", "signature"])
+    return pa.StructArray.from_arrays([bands, _short(earliest)], ["bands", "signature"])
+
+
+def _short(earliest: np.ndarray) -> pa.Array:
+    """Two bytes for each place, enough to see whether two places agree."""
+    short = (mix(np.ascontiguousarray(earliest).view(np.uint64)) >> np.uint64(48)).astype("<u2")
+    return pa.array([row.tobytes() for row in short], pa.binary())
+
+
+def _fine_signature(texts: pa.Array) -> pa.Array:
+    return pa.chunked_array([_short(signatures(part, FINE_PLACES)) for part in text_slices(texts)],
+                            pa.binary()).combine_chunks()
 
 
 def overlap(one: np.ndarray, other: np.ndarray) -> float:
@@ -110,7 +122,13 @@ def _close_pairs(chunks: pa.Array) -> pa.Array:
         for column in places.T:
             agree += column[:, None] == column
         close = (agree >= MIN_AGREEMENT * PLACES) & (roots[:, None] != roots) & (ids[:, None] < ids)
-        result.append([{"a": int(ids[i]), "b": int(ids[j])} for i, j in np.argwhere(close)])
+        fine = np.frombuffer(b"".join(rows.field("fine").to_pylist()), "<u2")
+        fine, found = fine.reshape(len(rows), FINE_PLACES), []
+        for i in np.flatnonzero(close.any(axis=1)):
+            others = np.flatnonzero(close[i])
+            share = (fine[others] == fine[i]).mean(axis=1)
+            found += [{"a": int(ids[i]), "b": int(ids[j])} for j in others[share >= MIN_FINE_AGREEMENT]]
+        result.append(found)
     return pa.array(result, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
@@ -150,12 +168,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")
                                        ).where("low < high").select("band")
     chunk, chunks = F.pmod(F.xxhash64("id"), "chunks"), F.ceil(F.col("n") / CHUNK)
-    spread = placed.join(apart, "band").join(signed.select("id", "signature"), "id").withColumn(
+    still = materialize(placed.join(apart, "band"), "neardup")
+    fine = materialize(texts.join(still.select("id").distinct(), "id", "left_semi").select(
+        "id", F.arrow_udf(_fine_signature, "binary")("text").alias("fine")), "neardup")
+    spread = still.join(signed.select("id", "signature"), "id").join(fine, "id").withColumn(
         "chunks", chunks).withColumn("chunk", chunk).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     close = spread.groupBy("band", F.least("chunk", "other").alias("x"),
                            F.greatest("chunk", "other").alias("y")).agg(
-        F.collect_list(F.struct("id", "root", "signature")).alias("rows"))
+        F.collect_list(F.struct("id", "root", "signature", "fine")).alias("rows"))
     more = _verified(close.select(F.inline(close_pairs("rows"))).distinct(), texts)
     return connected_components(links.unionByName(more))
 
