@@ -260,13 +260,16 @@ HISTORY_SCHEMA = T.StructType([
 def checkpoint_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """(run_id, fold, epoch, val_loss, weights matrix, bias vector) tuples as a DataFrame,
     converted through Arrow so that weight matrices are not built element by element."""
-    frame = pd.DataFrame({
-        "run_id": [r[0] for r in rows], "fold": [int(r[1]) for r in rows],
-        "epoch": [int(r[2]) for r in rows], "val_loss": [float(r[3]) for r in rows],
-        "weights": [list(np.asarray(r[4], dtype=np.float64)) for r in rows],
-        "bias": [np.asarray(r[5], dtype=np.float64) for r in rows],
-    })
-    return spark.createDataFrame(frame, CHECKPOINT_SCHEMA)
+    return spark.createDataFrame(pa.table({
+        "run_id": pa.array([r[0] for r in rows], pa.string()),
+        "fold": pa.array([int(r[1]) for r in rows], pa.int32()),
+        "epoch": pa.array([int(r[2]) for r in rows], pa.int32()),
+        "val_loss": pa.array([float(r[3]) for r in rows], pa.float64()),
+        "weights": pa.array([np.asarray(r[4], dtype=np.float64).tolist() for r in rows],
+                            pa.list_(pa.list_(pa.float64()))),
+        "bias": pa.array([np.asarray(r[5], dtype=np.float64).tolist() for r in rows],
+                         pa.list_(pa.float64())),
+    }), CHECKPOINT_SCHEMA)
 
 
 def _write_checkpoints(spark: SparkSession, pending: list[tuple], path: str) -> None:

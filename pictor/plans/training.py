@@ -8,7 +8,7 @@ predictions) under a fresh folder of the shared working folder.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +56,9 @@ def fit_linear_head(spark: SparkSession, folder: str, epochs: int = 20) -> DataF
     tr.checkpoint_frame(spark, final).write.partitionBy(
         "run_id", "fold").parquet(f"{out}/checkpoints")
     head = spark.createDataFrame(
-        pd.DataFrame({"target": np.arange(config.n_classes, dtype=np.int32),
-                      "weights": list(result.weights[0]), "bias": result.bias[0]}),
+        pa.table({"target": pa.array(np.arange(config.n_classes, dtype=np.int32)),
+                  "weights": pa.array(result.weights[0].tolist(), pa.list_(pa.float64())),
+                  "bias": pa.array(result.bias[0])}),
         HEAD_SCHEMA)
     present = rows.select("target").distinct()
     rows.unpersist()

@@ -52,6 +52,9 @@ def describe_files(files: DataFrame, root_uri: str) -> DataFrame:
 
 def decodable(files: DataFrame, root_uri: str, root: str | None = None) -> DataFrame:
     """Described files that decode, optionally restricted to one root folder."""
+    if root is not None:
+        # A plain prefix reaches the scan, so other folders' pixels are not read.
+        files = files.where(F.col("file_path").startswith(f"{root_uri}/{root}/"))
     described = describe_files(files, root_uri).where(F.col("status") == STATUS_OK)
     if root is not None:
         described = described.where(F.col("root") == root)

@@ -22,7 +22,7 @@ OUTPUT = T.StructType([T.StructField("sample_id", T.LongType()),
 STATE = T.StructType([
     T.StructField("slots", T.ArrayType(T.IntegerType())),
     T.StructField("scored", T.ArrayType(T.LongType())),
-    T.StructField("probs", T.ArrayType(T.ArrayType(T.FloatType()))),
+    T.StructField("probs", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 
 
@@ -54,7 +54,7 @@ def _vote(models: Sequence[int], steps: int):
                     changed = True
         order = sorted(slots)
         state.update((order, [slots[s][0] for s in order],
-                      [slots[s][1].astype(np.float32).tolist() for s in order]))
+                      [slots[s][1].tolist() for s in order]))
         if changed and len(slots) == n_slots:
             score = np.zeros_like(next(iter(slots.values()))[1])
             for slot, (_, p) in slots.items():
