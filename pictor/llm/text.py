@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes hashed at a time; longer runs happen only inside a single longer word.
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -142,7 +142,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(result), offsets
 
 
-def text_slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """The texts in runs of about ``size`` bytes, so that work on a run needs little memory."""
     offsets = utf8(texts)[1]
     first = 0
