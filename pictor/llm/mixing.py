@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.session import ensure_workers_import
+from pictor.session import ensure_workers_import, materialize
 from pictor.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -104,7 +104,8 @@ def draw(docs: DataFrame, shards: int = SHARDS, seed: int = 0, weights: Sequence
     ensure_workers_import(spark)
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(
         "_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
-    blocks = sized.groupBy("source", "_block").agg(F.sum("size").alias("_words"))
+    # Stored, so that the words are counted once for the plan and once for the result.
+    blocks = materialize(sized.groupBy("source", "_block").agg(F.sum("size").alias("_words")), "mix")
     sizes = {row["source"]: row["n"] for row in
              blocks.groupBy("source").agg(F.sum("_words").alias("n")).collect()}
     goals = targets(sizes, weights, share)
