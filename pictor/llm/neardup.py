@@ -9,7 +9,7 @@ their weighted Jaccard similarity (of counts rounded down to powers of two).
 Texts that agree in a whole band of places share a bucket.  First each text is verified against
 one text of each of its buckets, so a group of many copies costs few comparisons.  Then
 only members of a bucket that are still apart are compared with one another, in bounded
-chunks by a finer signature and exactly where the signatures are close.
+chunks by a finer signature and exactly where the signatures are close, closest pairs first.
 """
 
 from __future__ import annotations
@@ -127,9 +127,11 @@ def _close_pairs(chunks: pa.Array) -> pa.Array:
         for i in np.flatnonzero(close.any(axis=1)):
             others = np.flatnonzero(close[i])
             share = (fine[others] == fine[i]).mean(axis=1)
-            found += [{"a": int(ids[i]), "b": int(ids[j])} for j in others[share >= MIN_FINE_AGREEMENT]]
+            found += [{"a": int(ids[i]), "b": int(ids[j]), "share": float(s)}
+                      for j, s in zip(others, share) if s >= MIN_FINE_AGREEMENT]
         result.append(found)
-    return pa.array(result, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+    return pa.array(result, pa.list_(pa.struct(
+        [("a", pa.int64()), ("b", pa.int64()), ("share", pa.float64())])))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -139,6 +141,23 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .select("a", "b"), "neardup")
 
 
+def _roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs with the roots of both texts; a text outside all groups is its own root."""
+    for side in "ab":
+        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")),
+                           side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    return pairs
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links, which are followed from root to root only."""
+    roots = connected_components(_roots(links, groups).select(
+        F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = groups.join(roots.select(F.col("id").alias("root"), F.col("root").alias("new")), "root", "left")
+    return materialize(moved.select("id", F.coalesce("new", "root").alias("root")).unionByName(
+        roots.join(groups, "id", "left_anti")), "neardup")
+
+
 def text_key(text: Column) -> Column:
     """The text's 64-bit hash; null if it has no letter or digit, as nothing is like it."""
     return F.when(text.rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.xxhash64(text))
@@ -148,7 +167,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """Rows (id, root) for texts with a near duplicate, by ``text_key``."""
     ensure_workers_import(docs.sparkSession)
     signature = F.arrow_udf(_signature, "struct<bands:array<bigint>,signature:binary>")
-    close_pairs = F.arrow_udf(_close_pairs, "array<struct<a:bigint,b:bigint>>")
+    close_pairs = F.arrow_udf(_close_pairs, "array<struct<a:bigint,b:bigint,share:double>>")
     keyed = docs.select(text_key(F.col("text")).alias("id"), "text").where("id IS NOT NULL")
     signed = materialize(keyed.select("id", signature("text").alias("s")).groupBy("id").agg(
         F.first("s").alias("s")).select("id", "s.*"), "neardup")
@@ -161,8 +180,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     pairs = shared.where("id != b").select(F.col("id").alias("a"), "b").distinct()
     texts = materialize(keyed.join(shared.select("id").distinct(), "id", "left_semi")
                         .groupBy("id").agg(F.first("text").alias("text")), "neardup")
-    links = _verified(pairs, texts)
-    groups = connected_components(links)
+    groups = connected_components(_verified(pairs, texts))
 
     placed = shared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
     apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")
@@ -177,8 +195,14 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     close = spread.groupBy("band", F.least("chunk", "other").alias("x"),
                            F.greatest("chunk", "other").alias("y")).agg(
         F.collect_list(F.struct("id", "root", "signature", "fine")).alias("rows"))
-    more = _verified(close.select(F.inline(close_pairs("rows"))).distinct(), texts)
-    return connected_components(links.unionByName(more))
+    close = materialize(close.select(F.inline(close_pairs("rows"))).distinct(), "neardup")
+    # Each text's closest pair comes first: it joins most groups, which leaves few pairs to verify.
+    best = F.max(F.struct("share", "a", "b")).alias("best")
+    closest = materialize(close.select("*", F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
+        best).select("best.a", "best.b").distinct(), "neardup")
+    groups = _merged(groups, _verified(closest, texts))
+    rest = _roots(close.join(closest, ["a", "b"], "left_anti"), groups).where("root_a != root_b")
+    return _merged(groups, _verified(rest.select("a", "b"), texts))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
