@@ -110,10 +110,14 @@ def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(result, pa.float64())
 
 
-def _close_pairs(chunks: pa.Array) -> pa.Array:
-    """Pairs of different groups in a chunk whose signatures agree in enough places."""
+def _close_pairs(chunks: pa.Array, bands: pa.Array, closest: pa.Array) -> pa.Array:
+    """Pairs of different groups in a chunk whose signatures agree in enough places.
+
+    Texts that share several bands are paired in the first one only.  ``closest`` asks for one
+    pair of each text at most.
+    """
     result = []
-    for chunk in chunks:
+    for chunk, band, one in zip(chunks, bands.to_pylist(), closest.to_pylist()):
         rows = chunk.values
         ids, roots = (np.asarray(rows.field(name)) for name in ("id", "root"))
         places = np.frombuffer(b"".join(rows.field("signature").to_pylist()), "<u2")
@@ -124,11 +128,14 @@ def _close_pairs(chunks: pa.Array) -> pa.Array:
         close = (agree >= MIN_AGREEMENT * PLACES) & (roots[:, None] != roots) & (ids[:, None] < ids)
         fine = np.frombuffer(b"".join(rows.field("fine").to_pylist()), "<u2")
         fine, found = fine.reshape(len(rows), FINE_PLACES), []
+        banded = places.reshape(len(rows), BANDS, BAND_PLACES)
         for i in np.flatnonzero(close.any(axis=1)):
             others = np.flatnonzero(close[i])
+            others = others[(banded[others] == banded[i]).all(axis=2).argmax(axis=1) == band]
             share = (fine[others] == fine[i]).mean(axis=1)
-            found += [{"a": int(ids[i]), "b": int(ids[j]), "share": float(s)}
-                      for j, s in zip(others, share) if s >= MIN_FINE_AGREEMENT]
+            order = np.argsort(-share, kind="stable")[:1 if one else None]
+            found += [{"a": int(ids[i]), "b": int(ids[others[n]]), "share": float(share[n])}
+                      for n in order if share[n] >= MIN_FINE_AGREEMENT]
         result.append(found)
     return pa.array(result, pa.list_(pa.struct(
         [("a", pa.int64()), ("b", pa.int64()), ("share", pa.float64())])))
@@ -163,45 +170,55 @@ def text_key(text: Column) -> Column:
     return F.when(text.rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.xxhash64(text))
 
 
+def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups, with their roots."""
+    placed = shared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return placed.join(placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                       .where("low < high").select("band"), "band")
+
+
+def _close(shared: DataFrame, groups: DataFrame, signs: DataFrame, closest: bool) -> DataFrame:
+    """Close pairs (a, b, share) of texts that share a bucket but no group, chunk by chunk."""
+    pairs = F.arrow_udf(_close_pairs, "array<struct<a:bigint,b:bigint,share:double>>")
+    chunked = _apart(shared, groups).join(signs, "id").withColumn(
+        "chunks", F.ceil(F.col("n") / CHUNK)).withColumn(
+        "chunk", F.pmod(F.xxhash64("id"), "chunks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    return chunked.groupBy("at", "band", F.least("chunk", "other").alias("x"),
+                           F.greatest("chunk", "other").alias("y")).agg(
+        F.collect_list(F.struct("id", "root", "signature", "fine")).alias("rows")).select(
+        F.inline(pairs("rows", "at", F.lit(closest)))).distinct()
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Rows (id, root) for texts with a near duplicate, by ``text_key``."""
     ensure_workers_import(docs.sparkSession)
     signature = F.arrow_udf(_signature, "struct<bands:array<bigint>,signature:binary>")
-    close_pairs = F.arrow_udf(_close_pairs, "array<struct<a:bigint,b:bigint,share:double>>")
     keyed = docs.select(text_key(F.col("text")).alias("id"), "text").where("id IS NOT NULL")
     signed = materialize(keyed.select("id", signature("text").alias("s")).groupBy("id").agg(
         F.first("s").alias("s")).select("id", "s.*"), "neardup")
-    members = signed.select("id", F.explode("bands").alias("band"))
+    members = signed.select("id", F.posexplode("bands").alias("at", "band"))
     # The text whose id comes first after a change of bits by the band stands for the bucket.
     buckets = members.groupBy("band").agg(
         F.min(F.col("id").bitwiseXOR(F.col("band"))).alias("first"), F.count("*").alias("n")
     ).where("n > 1").withColumn("b", F.col("first").bitwiseXOR(F.col("band")))
-    shared = materialize(members.join(buckets, "band").select("band", "n", "id", "b"), "neardup")
+    shared = materialize(members.join(buckets, "band").select("at", "band", "n", "id", "b"), "neardup")
     pairs = shared.where("id != b").select(F.col("id").alias("a"), "b").distinct()
     texts = materialize(keyed.join(shared.select("id").distinct(), "id", "left_semi")
                         .groupBy("id").agg(F.first("text").alias("text")), "neardup")
     groups = connected_components(_verified(pairs, texts))
 
-    placed = shared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")
-                                       ).where("low < high").select("band")
-    chunk, chunks = F.pmod(F.xxhash64("id"), "chunks"), F.ceil(F.col("n") / CHUNK)
-    still = materialize(placed.join(apart, "band"), "neardup")
-    fine = materialize(texts.join(still.select("id").distinct(), "id", "left_semi").select(
-        "id", F.arrow_udf(_fine_signature, "binary")("text").alias("fine")), "neardup")
-    spread = still.join(signed.select("id", "signature"), "id").join(fine, "id").withColumn(
-        "chunks", chunks).withColumn("chunk", chunk).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    close = spread.groupBy("band", F.least("chunk", "other").alias("x"),
-                           F.greatest("chunk", "other").alias("y")).agg(
-        F.collect_list(F.struct("id", "root", "signature", "fine")).alias("rows"))
-    close = materialize(close.select(F.inline(close_pairs("rows"))).distinct(), "neardup")
+    fine = F.arrow_udf(_fine_signature, "binary")("text").alias("fine")
+    still = _apart(shared, groups).select("id").distinct()
+    signs = materialize(texts.join(still, "id", "left_semi").select("id", fine).join(
+        signed.select("id", "signature"), "id"), "neardup")
     # Each text's closest pair comes first: it joins most groups, which leaves few pairs to verify.
     best = F.max(F.struct("share", "a", "b")).alias("best")
-    closest = materialize(close.select("*", F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
-        best).select("best.a", "best.b").distinct(), "neardup")
+    closest = materialize(_close(shared, groups, signs, closest=True).select(
+        "*", F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(best).select(
+        "best.a", "best.b").distinct(), "neardup")
     groups = _merged(groups, _verified(closest, texts))
-    rest = _roots(close.join(closest, ["a", "b"], "left_anti"), groups).where("root_a != root_b")
+    rest = _close(shared, groups, signs, closest=False).join(closest, ["a", "b"], "left_anti")
     return _merged(groups, _verified(rest.select("a", "b"), texts))
 
 
