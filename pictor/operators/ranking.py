@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # Rows per bucket to aim for when buckets come from quantiles of an id column.
 ROWS_PER_BUCKET = 1_000_000
-MAX_QUANTILE_BUCKETS = 1024
 # Largest bucket-offset table that is collected and broadcast; beyond it the offsets
 # are joined with a shuffle instead.
 MAX_BROADCAST_BUCKETS = 200_000
@@ -64,27 +63,27 @@ def hash_prefix_bucket(hex_key: Column, digits: int = 3) -> Column:
     return F.substring(hex_key, 1, digits)
 
 
+def cut_points(df: DataFrame, id_col: str, ranges: int) -> list[float]:
+    """Ids that cut the table into so many ranges of about equal size."""
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = df.agg(F.percentile_approx(id_col, shares, 10 * ranges)).first()[0]
+    return sorted({float(cut) for cut in cuts or []})
+
+
 def with_id_position(df: DataFrame, id_col: str, name: str = "position",
                      within: Sequence[str] = (),
                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds the 0-based position of each row by the unique numeric ``id_col``.
 
     Buckets are id ranges cut at approximate quantiles, so they stay even however the
-    ids are spread.  One aggregation job counts the rows and sketches the quantiles
-    together; the cut points are a bounded list (at most ``MAX_QUANTILE_BUCKETS``)
-    and the lookup is the JVM's binary search in ``Bucketizer``.
+    ids are spread.  Their number follows the row count, so a bucket keeps its size as the
+    table grows; the driver holds one cut point per bucket, and the lookup is the JVM's
+    binary search in ``Bucketizer``.
     """
-    probs = [i / MAX_QUANTILE_BUCKETS for i in range(1, MAX_QUANTILE_BUCKETS)]
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(id_col, probs, 10 * MAX_QUANTILE_BUCKETS).alias("q")
-                   ).first()
-    n = stats["n"] if stats else 0
-    buckets = int(min(MAX_QUANTILE_BUCKETS, max(1, -(-n // rows_per_bucket))))
+    buckets = -(-df.count() // rows_per_bucket)
     if buckets <= 1:
         return with_position(df, [id_col], F.lit(0), name, within)
-    step = MAX_QUANTILE_BUCKETS // buckets
-    cuts = [stats["q"][i * step - 1] for i in range(1, buckets)]
-    splits = sorted({float(c) for c in cuts if c is not None})
+    splits = cut_points(df, id_col, buckets)
     bucketizer = Bucketizer(splits=[-float("inf"), *splits, float("inf")],
                             inputCol="_id_double", outputCol="_id_bucket")
     staged = bucketizer.transform(df.withColumn("_id_double", F.col(id_col).cast("double")))
