@@ -49,6 +49,21 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((places[0] == places[1]).mean() - 1 / 3) < 0.15 and np.isinf(places[2]).all()
 
 
+def test_common_words_match_the_longest_common_subsequence(monkeypatch):
+    def longest(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = [0] + [max(row[j + 1], row[j] + 1 if x == y else 0) for j, y in enumerate(b)]
+            for j in range(len(b)):
+                row[j + 1] = max(row[j + 1], row[j])
+        return row[-1]
+    draw = np.random.default_rng(1)
+    monkeypatch.setattr(passages, "STRIP", 7)
+    for _ in range(200):
+        a, b = (draw.integers(4, size=draw.integers(25)).tolist() for _ in range(2))
+        assert passages.common_words(a, b) == longest(a, b)
+
+
 def test_repeated_passages_are_found_and_cut_once(documents):
     passage = prose(40, 70)
     rows = [(100 + i, f"{prose(i, 60)} {passage if i % 2 else edited(passage, 30)} {prose(i + 50, 60)}")
