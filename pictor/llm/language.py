@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import hash_share, held_out, text_slices, utf8
-from pictor.session import ensure_workers_import
+from pictor.llm.text import hash_share, held_out, prepare_workers, text_slices, utf8
 from pictor.tables import read_table
 
 UNDETERMINED = "und"
@@ -177,7 +176,7 @@ def identify(docs: DataFrame, model: LanguageModel, name: str = "language") -> D
     Null texts and texts without a letter get ``und`` and 0.  All rows and columns stay;
     an earlier column of that name is replaced.  A model fitted to no text answers ``und``.
     """
-    ensure_workers_import(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def language(texts: pa.Array) -> pa.Array:

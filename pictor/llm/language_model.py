@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import held_out, mix, text_slices, words
-from pictor.session import ensure_workers_import, run_dir
+from pictor.llm.text import held_out, mix, prepare_workers, text_slices, words
+from pictor.session import run_dir
 from pictor.tables import read_table
 
 WORD_RANGES = 64
@@ -203,7 +203,7 @@ def fit(docs: DataFrame) -> Model:
     Null texts are empty; each text counts one end.  Only a row per range reaches the driver.
     """
     spark = docs.sparkSession
-    ensure_workers_import(spark)
+    prepare_workers(spark)
     folder = _local(run_dir(spark, "language-model"))
     os.makedirs(folder)
 

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.session import ensure_workers_import, materialize
+from pictor.llm.text import prepare_workers
+from pictor.session import materialize
 from pictor.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -101,7 +102,7 @@ def draw(docs: DataFrame, shards: int = SHARDS, seed: int = 0, weights: Sequence
     row per source.
     """
     spark = docs.sparkSession
-    ensure_workers_import(spark)
+    prepare_workers(spark)
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(
         "_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
     # Stored, so that the words are counted once for the plan and once for the result.

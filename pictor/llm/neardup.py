@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictor.llm.components import connected_components
-from pictor.llm.text import NOT_ALPHANUMERIC, mix, shingles, text_slices, words
-from pictor.session import ensure_workers_import, materialize
+from pictor.llm.text import NOT_ALPHANUMERIC, mix, prepare_workers, shingles, text_slices, words
+from pictor.session import materialize
 from pictor.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -192,7 +192,7 @@ def _close(shared: DataFrame, groups: DataFrame, signs: DataFrame, closest: bool
 
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Rows (id, root) for texts with a near duplicate, by ``text_key``."""
-    ensure_workers_import(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     signature = F.arrow_udf(_signature, "struct<bands:array<bigint>,signature:binary>")
     keyed = docs.select(text_key(F.col("text")).alias("id"), "text").where("id IS NOT NULL")
     signed = materialize(keyed.select("id", signature("text").alias("s")).groupBy("id").agg(

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import hash_share, held_out
-from pictor.session import ensure_workers_import
+from pictor.llm.text import hash_share, held_out, prepare_workers
 from pictor.tables import read_table
 
 # About this many labelled texts of each kind are used, none longer than MAX_TRAIN_CHARS.
@@ -113,7 +112,7 @@ def score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFram
     Null and empty texts get the curve's value for equal sizes.  All rows and columns stay;
     an earlier column of that name is replaced.
     """
-    ensure_workers_import(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:

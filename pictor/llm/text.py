@@ -13,11 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pictor.session import ensure_workers_import
+
 # Bytes hashed at a time; longer runs happen only inside a single longer word.
 _CHUNK_BYTES = 1 << 18
+# Text sent to a Python worker at a time, of which it holds several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -29,6 +33,13 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Lets Python workers import the package and, unless the session sets it, take small batches."""
+    ensure_workers_import(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def held_out(doc_id: Column, parts: int, part: int) -> Column:
     """Whether the id's checksum falls into the given part of so many."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.session import ensure_workers_import
+from pictor.llm.text import prepare_workers
 from pictor.tables import read_table
 
 # The pre-splitting pattern that belongs to the rank files.
@@ -101,7 +101,7 @@ def tokenize(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     All rows and other columns stay, apart from earlier columns of these two names.
     """
-    ensure_workers_import(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoded = docs.withColumn("token_ids", encode(F.col("text"), ranks))
     return encoded.withColumn("decoded", decode(F.col("token_ids"), ranks))
 
