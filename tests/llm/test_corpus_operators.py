@@ -82,6 +82,17 @@ def test_repeated_passages_are_found_and_cut_once(documents):
     assert passages.repeated_passages(documents([])).count() == 0
 
 
+def test_passages_are_found_on_both_sides_of_other_text(documents):
+    for gap in (60, 150):
+        one, other = prose(60, 60), prose(61, 60)
+        rows = [(i, " ".join([prose(62 + i, 40), one, prose(64 + i, gap), other, prose(66 + i, 40)])) for i in range(2)]
+        found = sorted(passages.repeated_passages(documents(rows)).collect(), key=lambda r: r["start"])
+        assert [(r["words"], r["identity"]) for r in found] == [(60, 1.0)] * 2
+        texts = dict(rows).values()
+        for row, passage in zip(found, (one, other)):
+            assert {text[row["start"]:row["end"]] for text in texts} & {passage}
+
+
 def test_chains_prefer_ordered_seeds_to_strays():
     anchors = [(i * 8, i * 8 + 100) for i in range(10)] + [(36, 900), (50, 20)]
     best = passages.chains(sorted(anchors))[0]
