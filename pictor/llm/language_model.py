@@ -210,14 +210,16 @@ def fit(docs: DataFrame) -> Model:
     def store_words(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         _save(folder, f"word-{part}", keys)
         _save(folder, f"word-count-{part}", counts)
-        return pa.table({"part": [part], "words": [len(keys)], "tokens": [int(counts.sum())]})
+        return pa.table({"part": [part], "words": [len(keys)], "tokens": [int(counts.sum())],
+                         "texts": [int(counts[keys == END].sum())]})
 
     totals = _count(docs, lambda: lambda texts: token_hashes(texts)[0],
                     lambda: lambda keys: (keys >> np.uint64(58)).astype(np.int64),
-                    store_words, "part long, words long, tokens long").agg(
-        F.sum("words").alias("words"), F.sum("tokens").alias("tokens")).first()
-    size, tokens = totals["words"] or 0, totals["tokens"] or 0
-    ranges = tokens // PAIRS_PER_RANGE + 2
+                    store_words, "part long, words long, tokens long, texts long").agg(
+        *(F.sum(c).alias(c) for c in ("words", "tokens", "texts"))).first()
+    size, tokens, starts = (totals[c] or 0 for c in ("words", "tokens", "texts"))
+    # Every token follows a word or a text start; the pairs of text starts come after all others.
+    ranges = (tokens + starts) // PAIRS_PER_RANGE + 1
 
     def pair_keys() -> Callable[[pa.Array], np.ndarray]:
         vocabulary = Vocabulary(folder)
@@ -234,7 +236,7 @@ def fit(docs: DataFrame) -> Model:
         def part(keys: np.ndarray) -> np.ndarray:
             first, second = (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF)
             inside = second.astype(float) / size
-            width = np.append(np.diff(mass), tokens)[first]  # text starts come last
+            width = np.append(np.diff(mass), starts)[first]
             return ((mass[first] + inside * width) // PAIRS_PER_RANGE).astype(np.int64)
         return part
 

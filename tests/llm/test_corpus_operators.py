@@ -174,3 +174,15 @@ def test_language_model_is_a_distribution_and_beats_single_words(documents, spar
 
     rows = language_model.document_scores(spark, os.path.join(data_root, "sf0.01")).where("held_out").collect()
     assert np.mean([r["score"] > r["base_score"] for r in rows]) > 0.8
+
+
+def test_language_model_reads_every_stored_range(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "PAIRS_PER_RANGE", 3)
+    names = "abcdefgh"
+    texts = [(i, f"{names[i % 8]} {names[i * 3 % 8]} {names[i * 5 % 7]}") for i in range(40)]
+    model = language_model.fit(documents(texts))
+    stored = [name for name in os.listdir(model.folder) if re.fullmatch(r"pair-\d+", name)]
+    assert len(stored) > 5 and all(int(name[5:]) < model.ranges for name in stored)
+    # All words that may start a text, a new one and none at all too, have chances that add up to 1.
+    scorer = language_model.Scorer(model)
+    assert abs(sum(scorer.chances(pa.array([text]))[0] for text in [*names, "new", ""]) - 1) < 1e-9
