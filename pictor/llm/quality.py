@@ -3,7 +3,8 @@
 Two zstandard dictionaries are built from labelled texts.  A text compresses better with
 the dictionary of the kind it resembles, so the difference of the two compressed sizes
 over their sum tells the kinds apart, and a logistic curve fitted to labelled texts that
-the dictionaries have not seen turns it into a probability.
+the dictionaries have not seen turns it into a probability.  There each text counts for all
+texts of its label that it was drawn from, so scores follow the labels' real shares.
 """
 
 from __future__ import annotations
@@ -69,41 +70,48 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:] or b"\n" * 8
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _fit_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of the logistic curve, by Newton's method with a slight pull to 0."""
+    weights = weights / weights.mean()
     scale = x.std() or 1.0
     design, w = np.column_stack([x / scale, np.ones(len(x))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
-        w = w - np.linalg.solve(hessian, design.T @ (p - y) + 1e-2 * w)
+        hessian = (design * (weights * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        w = w - np.linalg.solve(hessian, design.T @ (weights * (p - y)) + 1e-2 * w)
     return float(w[0] / scale), float(w[1])
 
 
-def fit(samples: list[tuple[str, int]]) -> QualityModel:
-    """Builds dictionaries from one half of the (text, label) pairs and the curve from the other."""
+def fit(samples: list[tuple[str, int]], weights: dict[int, float] | None = None) -> QualityModel:
+    """Builds dictionaries from one half of the (text, label) pairs and the curve from the other.
+
+    ``weights`` says how many texts a sample of each label stands for; without it, all count the same.
+    """
     samples = sorted(samples)
     seen, fresh = samples[::2], samples[1::2]
     good, bad = (_dictionary([text for text, y in seen if y == label]) for label in (1, 0))
     if not fresh:
         return QualityModel(good, bad, 0.0, 0.0)
     x = np.array([size_difference(text, good, bad) for text, _ in fresh])
-    return QualityModel(good, bad, *_fit_curve(x, np.array([y for _, y in fresh], float)))
+    labels = [y for _, y in fresh]
+    weight = np.array([(weights or {}).get(y, 1.0) for y in labels])
+    return QualityModel(good, bad, *_fit_curve(x, np.array(labels, float), weight))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_PER_LABEL
-                    ) -> list[tuple[str, int]]:
-    """About ``size`` texts of each label, drawn by a hash of the id and so repeatable.
+                    ) -> tuple[list[tuple[str, int]], dict[int, float]]:
+    """About ``size`` texts of each label, and how many texts one of each label stands for.
 
-    The drawn labels number about twice ``size``, so they are broadcast and no text is shuffled.
+    They are drawn by a hash of the id and so repeatable.  The drawn labels number about twice
+    ``size``, so they are broadcast and no text is shuffled.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     counts = {row["quality"]: row["count"] for row in usable.groupBy("quality").count().collect()}
-    share = F.when(F.col("quality") == 1, min(1.0, size / counts.get(1, size))).otherwise(
-        min(1.0, size / counts.get(0, size)))
+    weights = {label: max(1.0, counts.get(label, 0) / size) for label in (0, 1)}
+    share = F.when(F.col("quality") == 1, 1 / weights[1]).otherwise(1 / weights[0])
     drawn = F.broadcast(usable.where(hash_share(F.col("doc_id")) <= share))
     texts = docs.where(F.length("text").between(1, MAX_TRAIN_CHARS)).select("doc_id", "text")
-    return [(row["text"], row["quality"]) for row in texts.join(drawn, "doc_id").collect()]
+    return [(row["text"], row["quality"]) for row in texts.join(drawn, "doc_id").collect()], weights
 
 
 def score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -128,7 +136,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     apart = held_out(F.col("doc_id"), 5, 0)
-    model = fit(training_sample(docs.where(~apart), labels.where(~apart)))
+    model = fit(*training_sample(docs.where(~apart), labels.where(~apart)))
     return score(docs, model).select(
         "doc_id", apart.alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

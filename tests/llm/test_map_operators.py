@@ -62,6 +62,17 @@ def test_quality_of_held_out_documents(spark, data_root):
         assert np.mean(own) > (0.97 if label else 0.7)
 
 
+def test_quality_follows_label_shares_at_any_sample_size(documents, spark):
+    # Labels that say nothing about their texts: the best score is the share of good ones.
+    docs = documents([(i, prose(i, 20)) for i in range(2_000)])
+    unseen = documents([(i, prose(i, 20)) for i in range(5_000, 5_300)])
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(2_000)], "doc_id long, quality int")
+    for size in (100, 2_000):
+        model = quality.fit(*quality.training_sample(docs, labels, size))
+        scores = [row["score"] for row in quality.score(unseen, model).collect()]
+        assert abs(np.mean(scores) - 0.9) < 0.05
+
+
 def test_quality_scores_odd_texts(documents):
     model = quality.fit([("good words " * 9, 1), ("#$% &*! " * 9, 0)] * 20)
     rows = quality.score(documents(ODD), model).collect()
