@@ -1,10 +1,9 @@
 """Near-duplicate documents by weighted MinHash and exact multiset overlap.
 
 A text is a multiset of five-word shingles.  Its signature comes from Poisson processes, as in
-BagMinHash: each doubling of a shingle's count adds a process whose rate is the added
-weight, every point of a process falls on one of the signature's places, and each
-place keeps its earliest point.  Two texts agree in a place with a probability equal to
-their weighted Jaccard similarity (of counts rounded down to powers of two).
+BagMinHash: each further occurrence of a shingle has a process of its own, every point of a
+process falls on one of the signature's places, and each place keeps its earliest point.  Two
+texts agree in a place with a probability equal to their weighted Jaccard similarity.
 
 Texts that agree in a whole band of places share a bucket.  First each text is verified against
 one text of each of its buckets, so a group of many copies costs few comparisons.  Then
@@ -46,21 +45,19 @@ def signatures(texts: pa.Array, places: int = PLACES) -> np.ndarray:
     # 40 bits of a shingle's hash tell apart the shingles of one text.
     element, count = np.unique((text << np.uint64(40)) | (found >> np.uint64(24)),
                                return_counts=True)
-    level = np.frexp(count)[1]  # processes of an element: 1, 1, 2, 4, ... of weight
-    owner = np.repeat(element >> np.uint64(40), level).astype(np.int64)
-    layer = np.arange(len(owner)) - np.repeat(np.cumsum(level) - level, level)
-    seed = mix(np.repeat(element << np.uint64(24), level) + layer.astype(np.uint64))
-    rate = 2.0 ** np.maximum(layer - 1, 0)
+    owner = np.repeat(element >> np.uint64(40), count).astype(np.int64)
+    occurrence = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    seed = mix(np.repeat(element << np.uint64(24), count) + occurrence.astype(np.uint64))
     time = np.zeros(len(owner))
     earliest = np.full((len(texts), places), np.inf)
     flat = earliest.reshape(-1)
     while len(owner):
         seed = mix(seed + _STEP)
-        time = time - np.log(((seed >> np.uint64(24)).astype(float) + 0.5) / 2.0 ** 40) / rate
+        time = time - np.log(((seed >> np.uint64(24)).astype(float) + 0.5) / 2.0 ** 40)
         place = (seed & np.uint64(0xFFFFFF)).astype(np.int64) % places
         np.minimum.at(flat, owner * places + place, time)
         going = time < earliest.max(axis=1)[owner]
-        owner, seed, rate, time = owner[going], seed[going], rate[going], time[going]
+        owner, seed, time = owner[going], seed[going], time[going]
     return earliest
 
 

@@ -49,6 +49,13 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((places[0] == places[1]).mean() - 1 / 3) < 0.15 and np.isinf(places[2]).all()
 
 
+def test_signatures_count_every_repeat():
+    for fewer in (7, 15):
+        texts = [" ".join([prose(fewer, 80)] * n) for n in (fewer, fewer + 1)]
+        places = neardup.signatures(pa.array(texts), neardup.FINE_PLACES)
+        assert abs((places[0] == places[1]).mean() - fewer / (fewer + 1)) < 0.05
+
+
 def test_common_words_match_the_longest_common_subsequence(monkeypatch):
     def longest(a, b):
         row = [0] * (len(b) + 1)
