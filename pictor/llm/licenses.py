@@ -4,12 +4,13 @@ Texts and notices are cut into overlapping windows of four words, and each windo
 MinHash bands of three minima.  Text windows start at every second word and notice windows at every
 word, so a notice of five words or more always holds a whole text window that equals one
 of its own, which collides for certain; windows with other words rarely do.  Notices retrieved this way are
-then verified exactly, by the share of their five-word shingles that the text contains.
+then verified exactly, by the share of their five-word shingles that the text contains.  Where another
+licence's notice says nearly the same, as other versions do, the text must also contain the shingles that differ.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pictor.llm.text import let
@@ -35,6 +36,46 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the "
         "terms of the GNU General Public License as published by the Free Software "
         "Foundation, either version 3 of the License",
+        "This program is free software; you can redistribute it and/or modify it under the "
+        "terms of the GNU General Public License version 3 as published by the Free Software "
+        "Foundation",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the "
+        "terms of the GNU General Public License as published by the Free Software "
+        "Foundation; either version 2 of the License",
+        "This program is free software; you can redistribute it and/or modify it under the "
+        "terms of the GNU General Public License version 2 as published by the Free Software "
+        "Foundation",
+    ),
+    "LGPL-2.0": (
+        "This work is licensed under the GNU Library General Public License, version 2.",
+        "This library is free software; you can redistribute it and/or modify it under the "
+        "terms of the GNU Library General Public License as published by the Free Software "
+        "Foundation; either version 2 of the License",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the "
+        "terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the "
+        "terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the "
+        "terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -44,8 +85,14 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
@@ -102,6 +149,14 @@ def notice_table(spark: SparkSession, notices: dict[str, tuple[str, ...]]) -> Da
                         _shingles(F.col("notice_words")).alias("notice_shingles"))
 
 
+def _differences(row: Row, known: list[Row]) -> list[list[int]]:
+    """For each other licence's notice that nearly contains this one, the shingles it lacks."""
+    own = set(row["notice_shingles"])
+    missing = {tuple(sorted(own.difference(other["notice_shingles"])))
+               for other in known if other["license"] != row["license"]}
+    return [list(part) for part in sorted(missing) if part and (len(own) - len(part)) / len(own) >= MIN_CONTAINMENT]
+
+
 def scan(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Rows (doc_id, license, containment), one for each licence that a document names.
 
@@ -117,10 +172,14 @@ def scan(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None) ->
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")
                            ).where(F.lit(False))
 
-    def containment(row, hits: Column, shingles: Column) -> Column:
-        shared = F.size(F.array_intersect(shingles, F.lit(row["notice_shingles"])))
-        return F.when(F.arrays_overlap(hits, F.lit(row["keys"])),
-                      shared / F.lit(float(len(row["notice_shingles"])))).otherwise(0.0)
+    def share(shingles: Column, notice: list[int]) -> Column:
+        return F.size(F.array_intersect(shingles, F.lit(notice))) / F.lit(float(len(notice)))
+
+    def containment(row: Row, hits: Column, shingles: Column) -> Column:
+        named = F.arrays_overlap(hits, F.lit(row["keys"]))
+        for part in _differences(row, known):
+            named = named & (share(shingles, part) >= MIN_CONTAINMENT)
+        return F.when(named, share(shingles, row["notice_shingles"])).otherwise(0.0)
 
     def verified(hits: Column, words: Column) -> Column:
         """A struct for each licence with a retrieved notice that the text contains."""

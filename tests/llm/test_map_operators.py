@@ -87,6 +87,14 @@ def test_each_notice_is_retrieved_wherever_it_starts(license, notice, documents)
     assert {(0, license), (1, license)} <= found
 
 
+def test_each_notice_names_its_own_license_only(documents):
+    rows = [(license, notice) for license, texts in licenses.NOTICES.items() for notice in texts]
+    found = licenses.scan(documents([(i, f"{notice} {prose(i, 30)}") for i, (_, notice) in enumerate(rows)])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, license) for i, (license, _) in enumerate(rows)]
+    unknown = "This work is licensed under the GNU General Public License, version 1."
+    assert licenses.scan(documents([(1, unknown)])).count() == 0
+
+
 def test_licenses_match_brute_force(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = {r["doc_id"] for r in licenses.document_licenses(spark, sf001).collect()}
