@@ -4,8 +4,8 @@ A window ordered over a whole table runs in one task, and a window partitioned b
 class puts a dominant class in one task.  Instead rows are split into buckets that are
 monotone in the sort order (a prefix of a uniform hash, or an id range from approximate
 quantiles).  Each bucket is ranked by its own window task, and a small table of bucket
-sizes, whose running totals give each bucket's offset, is broadcast back after its
-size is checked.  That table grows with the number of buckets, not with the data.
+sizes, whose running totals give each bucket's offset, is joined back.  That table grows with
+the number of buckets, so Spark usually broadcasts it.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 # Rows per bucket to aim for when buckets come from quantiles of an id column.
 ROWS_PER_BUCKET = 1_000_000
-# Largest bucket-offset table that is collected and broadcast; beyond it the offsets
-# are joined with a shuffle instead.
-MAX_BROADCAST_BUCKETS = 200_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
@@ -28,9 +25,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     """Adds ``name``, the 0-based position of each row by ``order``, restarting per ``within``.
 
     ``bucket`` must never decrease along ``order`` inside a ``within`` group, and
-    ``order`` must make rows unique (end it with a key).  The table of bucket offsets
-    is broadcast when it has at most ``MAX_BROADCAST_BUCKETS`` rows and joined with a
-    shuffle otherwise.
+    ``order`` must make rows unique (end it with a key).
     """
     within = list(within)
     keyed = df.withColumn("_bucket", bucket)
@@ -40,24 +35,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     offsets = sizes.select(*within, "_bucket",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     in_bucket = Window.partitionBy(*within, "_bucket").orderBy(*order)
-    ranked = keyed.join(bounded_broadcast(offsets), on=[*within, "_bucket"], how="inner")
+    ranked = keyed.join(offsets, on=[*within, "_bucket"], how="inner")
     return ranked.withColumn(
         name, (F.row_number().over(in_bucket) - 1 + F.col("_offset")).cast("long")
     ).drop("_bucket", "_offset")
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``small`` as a broadcast table when it has at most ``max_rows`` rows (default
-    ``MAX_BROADCAST_BUCKETS``), checked by collecting at most one row more; otherwise
-    the lazy table, joined with a shuffle."""
-    if max_rows is None:
-        max_rows = MAX_BROADCAST_BUCKETS
-    head = small.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
-        return small
-    return F.broadcast(small.sparkSession.createDataFrame(head, small.schema))
-
-
 def hash_prefix_bucket(hex_key: Column, digits: int = 3) -> Column:
     """Bucket from the leading hex digits of a uniform hex hash (16^digits buckets)."""
     return F.substring(hex_key, 1, digits)
@@ -71,9 +54,11 @@ def cut_points(df: DataFrame, id_col: str, ranges: int) -> list[float]:
 
 
 def with_id_position(df: DataFrame, id_col: str, name: str = "position",
-                     within: Sequence[str] = (),
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Adds the 0-based position of each row by the unique numeric ``id_col``.
+                     within: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET,
+                     ties: Sequence[str] = ()) -> DataFrame:
+    """Adds the 0-based position of each row by the numeric ``id_col``, nulls first.
+
+    Ids are unique, or ``ties`` names the columns that order rows of one id.
 
     Buckets are id ranges cut at approximate quantiles, so they stay even however the
     ids are spread.  Their number follows the row count, so a bucket keeps its size as the
@@ -82,10 +67,11 @@ def with_id_position(df: DataFrame, id_col: str, name: str = "position",
     """
     buckets = -(-df.count() // rows_per_bucket)
     if buckets <= 1:
-        return with_position(df, [id_col], F.lit(0), name, within)
+        return with_position(df, [id_col, *ties], F.lit(0), name, within)
     splits = cut_points(df, id_col, buckets)
     bucketizer = Bucketizer(splits=[-float("inf"), *splits, float("inf")],
                             inputCol="_id_double", outputCol="_id_bucket")
-    staged = bucketizer.transform(df.withColumn("_id_double", F.col(id_col).cast("double")))
-    ranked = with_position(staged, [id_col], F.col("_id_bucket"), name, within)
+    staged = bucketizer.transform(df.withColumn(
+        "_id_double", F.coalesce(F.col(id_col).cast("double"), F.lit(-float("inf")))))
+    ranked = with_position(staged, [id_col, *ties], F.col("_id_bucket"), name, within)
     return ranked.drop("_id_double", "_id_bucket")

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictor.functions.draws import md5_key
-from pictor.operators.ranking import (bounded_broadcast, hash_prefix_bucket, with_id_position,
-                                     with_position)
+from pictor.operators.ranking import hash_prefix_bucket, with_id_position, with_position
 
 
 def _class_ranked(df: DataFrame, label: str, seed: int, name: str, within_class: bool
@@ -67,7 +66,7 @@ def stratified_split(df: DataFrame, label: str = "target", fraction: float | Fra
     quotas = holdout_quotas(counts, label, frac)
     ranked = _class_ranked(df, label, seed, "_rank", within_class=True)
     # One quota per class: a class-sized table, broadcast to the rows when small.
-    joined = ranked.join(bounded_broadcast(quotas), label)
+    joined = ranked.join(quotas, label)
     split = F.when(F.col("_rank") < F.col("quota"), F.lit("val")).otherwise(F.lit("train"))
     return joined.withColumn("split", split).drop("_rank", "quota")
 
