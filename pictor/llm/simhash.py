@@ -36,7 +36,6 @@ MAX_DISTANCE = 4
 MAX_PAIRED = 512
 # Bytes of a text, and shingles, that are worked on at a time.
 _PIECE = 1 << 20
-_HALF_BITS = 32
 
 
 def _bit_counts(words: list[bytes]) -> tuple[int, np.ndarray]:
@@ -85,12 +84,11 @@ def _distance(one: str, other: str) -> Column:
 
 def _half_entries(prints: DataFrame) -> DataFrame:
     """Each fingerprint with every value within one bit of either half; upper halves have bit 32 set."""
-    flips = F.array(*(F.lit(flip).cast("long") for flip in [0, *(1 << i for i in range(_HALF_BITS))]))
-    low = F.col("print").bitwiseAND(F.lit((1 << _HALF_BITS) - 1))
-    high = F.shiftrightunsigned("print", _HALF_BITS).bitwiseOR(F.lit(1 << _HALF_BITS))
-    return prints.select("print", F.explode(F.concat(
-        *(F.transform(flips, lambda flip, half=half: half.bitwiseXOR(flip)) for half in (low, high))
-    )).alias("entry"))
+    near = prints.select("print", F.explode(F.expr(
+        "concat(array(0L), transform(sequence(0, 31), i -> shiftleft(1L, i)))")).alias("flip"))
+    halves = F.expr("array(print & 4294967295L, shiftrightunsigned(print, 32) | 4294967296L)")
+    return near.select("print", "flip", F.explode(halves).alias("half")).select(
+        "print", F.col("half").bitwiseXOR(F.col("flip")).alias("entry"))
 
 
 def _links_in_crowds(members: DataFrame) -> DataFrame:
@@ -98,19 +96,13 @@ def _links_in_crowds(members: DataFrame) -> DataFrame:
 
     At most 2,081 fingerprints lie within two bits of a value, so no group is larger.
     """
-    flips = F.array(*(F.lit(flip).cast("long") for flip in _signed_flips()))
-    met = members.select("print", F.explode(flips).alias("flip")).select(
-        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("value"))
+    bits = members.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
+        "print", "i", F.explode(F.sequence(F.col("i"), F.lit(63))).alias("j"))
+    met = bits.select("print", F.expr("print ^ (shiftleft(1L, i) | shiftleft(1L, j))").alias("value"))
     return met.select(F.min("print").over(Window.partitionBy("value")).alias("a"),
                       F.col("print").alias("b")).where("a < b").distinct()
 
 
-def _signed_flips() -> list[int]:
-    """All 64-bit patterns with one or two bits set, as signed numbers."""
-    flips = {(1 << i) | (1 << j) for i in range(64) for j in range(i + 1)}
-    return [flip - (1 << 64) if flip >> 63 else flip for flip in sorted(flips)]
-
-
 def links(prints: DataFrame) -> DataFrame:
     """Links (a, b) between the distinct fingerprints ``print``.
 
