@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictor.operators import duplicates as dup
+from pictor.operators.near_duplicates import near_duplicates
 from pictor.session import run_dir
 from pictor.sources.images import decodable
 from pictor.tables import IMAGE_ROOT_URI, read_table
@@ -87,7 +88,7 @@ def train_test_leakage(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Training images that differ from another in at most 0.1% of their bytes."""
-    return dup.near_duplicates(training_files(spark, folder))
+    return near_duplicates(training_files(spark, folder))
 
 
 def approx_distinct_image_contents(spark: SparkSession, folder: str) -> DataFrame:

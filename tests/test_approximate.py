@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from pictor.operators import duplicates as dup
+from pictor.operators.near_duplicates import near_duplicates
 from pictor.plans import duplicates, evaluation
 
 
@@ -58,9 +59,9 @@ def test_near_duplicates_small_case(spark):
     df = spark.createDataFrame([(p, "k", 1, 1000, 3, d.tobytes()) for p, d in rows],
                                "file_path string, class_name string, height int, width int, "
                                "n_channels int, data binary")
-    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in dup.near_duplicates(df).collect()}
+    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in near_duplicates(df).collect()}
     # a and e are exact copies (not near pairs); d differs in 30 bytes (> 0.1%);
-    # b and c are edited copies of a in different bands and differ in 3 bytes (the limit)
+    # b and c are edited copies of a and differ in 3 bytes (the limit)
     assert got[("a", "b")] == 1 and got[("b", "e")] == 1
     assert got[("a", "c")] == 2 and got[("c", "e")] == 2
     assert got[("b", "c")] == 3
@@ -82,7 +83,7 @@ def test_near_duplicates_copies_of_one_original(spark):
     df = spark.createDataFrame([(p, "k", 1, 2000, 2, d.tobytes()) for p, d in rows],
                                "file_path string, class_name string, height int, width int, "
                                "n_channels int, data binary")
-    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in dup.near_duplicates(df).collect()}
+    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in near_duplicates(df).collect()}
     expected = {}
     for (pa_, a), (pb, b) in itertools.combinations(rows, 2):
         n = int(np.count_nonzero(a != b))
@@ -91,6 +92,23 @@ def test_near_duplicates_copies_of_one_original(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("changes", ["adjacent", "across", "spread"])
+def test_near_duplicates_wherever_the_changes_lie(spark, changes):
+    rng = np.random.default_rng(9)
+    size, limit, rows = 30_000, 30, []
+    for i in range(150):
+        base = rng.choice([0, 255], size, p=[0.05, 0.95]).astype(np.uint8)
+        copy = base.copy()
+        at = {"adjacent": np.arange(limit) + limit * i, "across": np.arange(limit) + limit * i + limit // 2,
+              "spread": rng.choice(size, limit, replace=False)}[changes]
+        copy[at] ^= 1 + i
+        rows += [(f"{i} base", 100, 100, 3, base.tobytes()), (f"{i} copy", 100, 100, 3, copy.tobytes())]
+    df = spark.createDataFrame(rows, "file_path string, height int, width int, n_channels int, data binary")
+    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in near_duplicates(df).collect()}
+    assert set(got) <= {(f"{i} base", f"{i} copy") for i in range(150)} and set(got.values()) == {limit}
+    assert len(got) >= 0.95 * 150
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_distinct_content_estimate_within_bound(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
@@ -246,5 +264,5 @@ def test_near_duplicates_need_equal_shapes(spark):
     df = spark.createDataFrame([(p, "k", h, w, c, d.tobytes()) for p, h, w, c, d in rows],
                                "file_path string, class_name string, height int, width int, "
                                "n_channels int, data binary")
-    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in dup.near_duplicates(df).collect()}
+    got = {(r["path_a"], r["path_b"]): r["n_diff"] for r in near_duplicates(df).collect()}
     assert got == {("a", "b"): 1}

@@ -51,11 +51,3 @@ def test_attach_images_keeps_pixels_in_place(spark, sf001):
     assert "BroadcastHashJoin" in plan
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not shuffles, plan
-
-
-def test_shape_count_for_near_duplicates_reads_no_pixels(spark, sf001):
-    from pictor.operators import duplicates as dup
-    shapes = dup._shared_shapes(duplicates.training_files(spark, sf001),
-                                ["height", "width", "n_channels"])
-    scan = [line for line in executed_plan(shapes).splitlines() if "FileScan" in line][0]
-    assert "data:binary" not in scan.split("ReadSchema: ")[1]
