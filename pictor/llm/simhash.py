@@ -9,10 +9,9 @@ at most two lie in one half of the fingerprint.  Every half is entered under all
 within one bit of it, so two such halves always meet under a common value.  What meets there
 is verified by its whole distance.
 
-A value under which very many fingerprints meet would give too many pairs.  Its members are entered
-under all whole fingerprints within two bits instead.  Two of them that meet there
-differ in at most four bits, and two that differ in at most four always meet, so each needs
-a link to the first one only.
+Where thousands meet, comparing them with one another would cost too much.  They are entered under
+all whole fingerprints within two bits instead.  Two that meet there differ in at most four bits,
+and two that differ in at most four always meet, so each needs a link to the first one only.
 """
 
 from __future__ import annotations
@@ -20,9 +19,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pictor.llm.components import connected_components
 from pictor.llm.text import prepare_workers, utf8
@@ -32,8 +30,8 @@ from pictor.tables import read_table
 SHINGLE_WORDS = 4
 HASH_SEED = 42
 MAX_DISTANCE = 4
-# Fingerprints that meet under one value are paired up to this number.
-MAX_PAIRED = 512
+# Up to so many fingerprints that meet under one value are compared with one another.
+MAX_GROUP = 4_096
 # Bytes of a text, and shingles, that are worked on at a time.
 _PIECE = 1 << 20
 
@@ -78,8 +76,9 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array(np.array(found, np.uint64).view(np.int64))
 
 
-def _distance(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
+def _dealt(table: DataFrame, rows: int) -> DataFrame:
+    """A stored table over tasks of so many rows each, before it is multiplied."""
+    return table.repartition(1 + table.count() // rows)
 
 
 def _half_entries(prints: DataFrame) -> DataFrame:
@@ -91,35 +90,49 @@ def _half_entries(prints: DataFrame) -> DataFrame:
         "print", F.col("half").bitwiseXOR(F.col("flip")).alias("entry"))
 
 
+def _spanning_links(groups: pa.Array) -> pa.Array:
+    """For each group of fingerprints, as few links within ``MAX_DISTANCE`` bits as join all that such
+    links join."""
+    result = []
+    for group in groups:
+        left, found = group.values.to_numpy(), []
+        while len(left):
+            reached, left = [left[0]], left[1:]
+            while reached and len(left):
+                one = reached.pop()
+                near = np.bitwise_count((left ^ one).view(np.uint64)) <= MAX_DISTANCE
+                found += [{"a": int(one), "b": int(other)} for other in left[near]]
+                reached += list(left[near])
+                left = left[~near]
+        result.append(found)
+    return pa.array(result, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
 def _links_in_crowds(members: DataFrame) -> DataFrame:
     """Links (a, b) that join all members within four bits, found through whole values within two.
 
     At most 2,081 fingerprints lie within two bits of a value, so no group is larger.
     """
-    bits = members.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
+    bits = _dealt(members, 2_000).select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
         "print", "i", F.explode(F.sequence(F.col("i"), F.lit(63))).alias("j"))
     met = bits.select("print", F.expr("print ^ (shiftleft(1L, i) | shiftleft(1L, j))").alias("value"))
     return met.select(F.min("print").over(Window.partitionBy("value")).alias("a"),
-                      F.col("print").alias("b")).where("a < b").distinct()
+                      F.col("print").alias("b")).where("a < b")
 
 
 def links(prints: DataFrame) -> DataFrame:
-    """Links (a, b) between the distinct fingerprints ``print``.
+    """Links (a, b) between the distinct fingerprints ``print``, a stored table.
 
-    Every link joins two within ``MAX_DISTANCE`` bits, and any two within that distance are joined
-    by a link or by two links through a third.
+    Every link joins two within ``MAX_DISTANCE`` bits, and all that such links could join are
+    joined, directly or through others.
     """
-    entries = _half_entries(prints)
-    met = materialize(entries.groupBy("entry").agg(
-        F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")
-    ).where("n > 1"), "simhash")
-    twos = met.where("n = 2").select("a", "b")
-    several = entries.join(met.where(F.col("n").between(3, MAX_PAIRED)).select("entry"), "entry")
-    pairs = several.withColumnRenamed("print", "a").join(
-        several.withColumnRenamed("print", "b"), "entry").where("a < b").select("a", "b")
-    crowded = entries.join(met.where(F.col("n") > MAX_PAIRED).select("entry"), "entry")
-    return twos.unionByName(pairs).where(_distance("a", "b") <= MAX_DISTANCE).unionByName(
-        _links_in_crowds(crowded.select("print").distinct())).distinct()
+    met = materialize(_half_entries(_dealt(prints, 50_000)).withColumn(
+        "n", F.count("*").over(Window.partitionBy("entry"))).where("n > 1"), "simhash")
+    spanning = F.arrow_udf(_spanning_links, "array<struct<a:bigint,b:bigint>>")
+    grouped = met.where(F.col("n") <= MAX_GROUP).groupBy("entry").agg(F.collect_list("print").alias("group"))
+    crowded = materialize(met.where(F.col("n") > MAX_GROUP).select("print").distinct(), "simhash")
+    return grouped.select(F.inline(spanning("group"))).unionByName(_links_in_crowds(crowded)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def components(docs: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ def test_fingerprints_match_plain_votes(documents, monkeypatch):
         assert [simhash.fingerprint((t or "").encode()) for t in texts] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize("most_paired", [simhash.MAX_PAIRED, 2])
-def test_links_reach_all_fingerprints_within_four_bits(spark, monkeypatch, most_paired):
-    monkeypatch.setattr(simhash, "MAX_PAIRED", most_paired)
+@pytest.mark.parametrize("largest", [simhash.MAX_GROUP, 2])
+def test_links_reach_all_fingerprints_within_four_bits(spark, monkeypatch, largest):
+    monkeypatch.setattr(simhash, "MAX_GROUP", largest)
     rng = np.random.default_rng(3)
     prints = set()
     for centre in rng.integers(-2**63, 2**63, 40):
