@@ -21,12 +21,17 @@ from pictor.llm.text import prepare_workers
 from pictor.session import materialize
 from pictor.tables import read_table
 
+_ADDED = ("size", "source_size", "target", "shards")
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_REPEATS = 2
 # Blocks per source: the mix meets a target to about a thousandth of the source.
 BLOCKS = 1_024
-SHARDS = 64
+# A shard holds about so many words, but there are never fewer shards than this.
+SHARD_WORDS = 4_000_000
+MIN_SHARDS = 64
+# The last so many blocks of a source are chosen together, to come closest to its target.
+LAST_BLOCKS = 18
 
 
 def word_count(text: Column) -> Column:
@@ -55,21 +60,28 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS,
     return result
 
 
-def choose_blocks(sizes: np.ndarray, target: float, rng: np.random.Generator) -> list[int]:
+def choose_blocks(sizes: np.ndarray, target: float, rng: np.random.Generator,
+                  most: int = MAX_REPEATS) -> list[int]:
     """Positions of the blocks to take, repeats included, in a random order.
 
-    Full passes over the source come first; what is left is filled with each further block
-    that still fits.
+    Full passes over the source come first.  Of what is left, blocks are taken while they fit, and
+    the smallest ones, further copies included, are chosen together to come closest to the target.
     """
     total = sizes.sum()
-    passes = int(target // total) if total else 0
+    passes = min(int(target // total), most) if total else 0
     chosen = [i for _ in range(passes) for i in rng.permutation(len(sizes))]
     rest = target - passes * total
-    for i in rng.permutation(len(sizes)):
-        if 0 < sizes[i] <= rest:
+    open_ = [i for i in rng.permutation(len(sizes)) if sizes[i] > 0]
+    small = sorted([i for i in open_ for _ in range(most - passes)], key=lambda i: sizes[i])[:LAST_BLOCKS]
+    for i in open_:
+        if i not in small and sizes[i] <= rest:
             chosen.append(i)
             rest -= sizes[i]
-    return chosen
+    sums = np.zeros(1, np.int64)
+    for i in small:
+        sums = np.append(sums, sums + sizes[i])
+    best = int(np.abs(sums - rest).argmin())
+    return chosen + [i for bit, i in enumerate(small) if best >> bit & 1]
 
 
 def shard_quotas(shard: int, shards: int, blocks: Sequence[int], seed: int
@@ -92,27 +104,38 @@ def shard_quotas(shard: int, shards: int, blocks: Sequence[int], seed: int
     return first, count
 
 
-def draw(docs: DataFrame, shards: int = SHARDS, seed: int = 0, weights: Sequence[float] = WEIGHTS,
+def draw(docs: DataFrame, shards: int | None = None, seed: int = 0, weights: Sequence[float] = WEIGHTS,
          share: float = SHARE) -> DataFrame:
     """Every document with ``size``, ``source_size``, ``target`` and ``shards``.
 
-    ``shards`` lists the output shards that take the document: none, or up to two times.
+    ``shards`` lists the output shards that take the document: none, or up to two times.  Without a
+    number of shards, it follows from the words taken.
     Null sources form one source, null and empty texts have size 0 and are never taken to
     fill a target.  Rows with the same ``doc_id`` are taken together.  The driver holds one
-    row per source.
+    row per source.  Columns of the documents with these four names are replaced.
     """
+    drawn = _draw(docs, shards, seed, weights, share)[0]
+    return drawn.select(*(F.col(f"row.`{name}`") for name in docs.columns if name not in _ADDED), *_ADDED)
+
+
+def _draw(docs: DataFrame, shards: int | None, seed: int, weights: Sequence[float] = WEIGHTS,
+          share: float = SHARE) -> tuple[DataFrame, int]:
+    """The documents as ``row`` with the columns that ``draw`` adds, and the number of shards."""
     spark = docs.sparkSession
     prepare_workers(spark)
-    sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(
-        "_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
+    sized = docs.select(
+        F.struct("*").alias("row"), "source", word_count(F.col("text")).alias("size"),
+        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("_block"))
     # Stored, so that the words are counted once for the plan and once for the result.
     blocks = materialize(sized.groupBy("source", "_block").agg(F.sum("size").alias("_words")), "mix")
     sizes = {row["source"]: row["n"] for row in
              blocks.groupBy("source").agg(F.sum("_words").alias("n")).collect()}
     goals = targets(sizes, weights, share)
-    plan = spark.createDataFrame(
+    shards = shards or max(MIN_SHARDS, int(sum(goals.values()) / SHARD_WORDS))
+    # One row per source, as the driver holds them anyway.
+    plan = F.broadcast(spark.createDataFrame(
         [(i, name, sizes[name], goals[name]) for i, name in enumerate(goals)],
-        "_source int, _name string, source_size long, target double")
+        "_source int, _name string, source_size long, target double"))
 
     def order_blocks(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_block")
@@ -137,20 +160,21 @@ def draw(docs: DataFrame, shards: int = SHARDS, seed: int = 0, weights: Sequence
                                     "_shard": int(shard)})
 
     dealt = spark.range(shards).mapInPandas(deal, "_source int, _place long, _shard int")
-    homes = order.join(dealt, ["_source", "_place"]).groupBy("_source", "_block").agg(
-        F.sort_array(F.collect_list("_shard")).alias("shards"))
-    placed = sized.drop("source_size", "target", "shards").join(
-        plan, sized["source"].eqNullSafe(plan["_name"]), "left")
-    return placed.join(homes, ["_source", "_block"], "left").withColumn(
-        "shards", F.coalesce("shards", F.array().cast("array<int>"))
-    ).drop("_source", "_block", "_name")
+    # At most BLOCKS rows per source, so the texts stay where they are read.
+    homes = F.broadcast(order.join(dealt, ["_source", "_place"]).groupBy("_source", "_block").agg(
+        F.sort_array(F.collect_list("_shard")).alias("shards")))
+    placed = sized.join(plan, sized["source"].eqNullSafe(plan["_name"]), "left")
+    return placed.join(homes, ["_source", "_block"], "left").select(
+        "row", "size", "source_size", "target",
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards")), shards
 
 
-def mix(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
     """The mixed documents in their own columns: dealt over the shards, each shuffled."""
-    drawn = draw(docs, shards, seed).withColumn("_shard", F.explode("shards"))
-    return drawn.repartition(shards, "_shard").sortWithinPartitions(
-        "_shard", F.xxhash64("doc_id", "_shard", F.lit(seed))).select(docs.columns)
+    drawn, shards = _draw(docs, shards, seed)
+    dealt = drawn.select("row", F.explode("shards").alias("shard"))
+    return dealt.repartition(shards, "shard").sortWithinPartitions(
+        "shard", F.xxhash64("row.doc_id", "shard", F.lit(seed))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictor.llm.components import connected_components
+from pictor.llm.keyfilter import possibly_in
 from pictor.llm.text import NOT_ALPHANUMERIC, mix, prepare_workers, shingles, text_slices, words
 from pictor.session import materialize
 from pictor.tables import read_table
@@ -201,7 +202,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     ).where("n > 1").withColumn("b", F.col("first").bitwiseXOR(F.col("band")))
     shared = materialize(members.join(buckets, "band").select("at", "band", "n", "id", "b"), "neardup")
     pairs = shared.where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    texts = materialize(keyed.join(shared.select("id").distinct(), "id", "left_semi")
+    meeting = shared.select("id").distinct()
+    texts = materialize(keyed.where(possibly_in(meeting, "id")(F.col("id"))).join(meeting, "id", "left_semi")
                         .groupBy("id").agg(F.first("text").alias("text")), "neardup")
     groups = connected_components(_verified(pairs, texts))
 
@@ -219,17 +221,22 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     return _merged(groups, _verified(rest.select("a", "b"), texts))
 
 
+def _classes(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (doc_id, text_key, class_key), one for each document."""
+    keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
+    return keyed.join(groups.withColumnRenamed("id", "text_key"), "text_key", "left").select(
+        "doc_id", "text_key", F.coalesce("root", "text_key").alias("class_key"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text_key, class_key, class_id), one for each document.
 
     Documents whose five-word shingles overlap by 0.8 or more, directly or through others, form a
     class, named by its smallest ``doc_id``.  Case and punctuation do not count.  Texts
-    without a letter or digit, null ones too, stay alone (their keys are null).
+    without a letter or digit, null ones too, stay alone (their keys are null).  Repeated rows share
+    a class and each get their row.
     """
-    groups = similar_texts(docs)
-    keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
-    placed = keyed.join(groups.withColumnRenamed("id", "text_key"), "text_key", "left").select(
-        "doc_id", "text_key", F.coalesce("root", "text_key").alias("class_key"))
+    placed = _classes(docs, similar_texts(docs))
     names = placed.where("class_key IS NOT NULL").groupBy("class_key").agg(
         F.min("doc_id").alias("class_id"))
     return placed.join(names, "class_key", "left").select(
@@ -239,14 +246,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each class: that with the smallest ``doc_id``."""
-    kept = near_duplicate_classes(docs).where("class_key IS NOT NULL").groupBy("class_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("kept")).select(
-        F.col("kept.text_key").alias("_key"), F.col("kept.doc_id").alias("_kept"))
-    keyed = docs.withColumn("_key", text_key(F.col("text")))
-    return keyed.join(kept, "_key").where(F.col("doc_id").eqNullSafe(F.col("_kept"))).dropDuplicates(
-        ["_key"]).select(docs.columns).unionByName(
-        keyed.where("_key IS NULL").select(docs.columns))
+    """The documents with one of each class: that with the smallest ``doc_id``, a null one last.
+
+    Only texts that may share their class with another document are shuffled.  Other columns stay as
+    they are, whatever their names.
+    """
+    groups = similar_texts(docs)
+    placed = materialize(_classes(docs, groups).where("class_key IS NOT NULL"), "neardup")
+    kept = placed.groupBy("class_key").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")).select(
+        F.col("first.text_key").alias("key"), F.col("first.doc_id").alias("id"))
+    copied = placed.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(copied.select(F.col("text_key").alias("key")).unionByName(
+        groups.select(F.col("id").alias("key"))), "neardup")
+    row = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))
+    marked = row.withColumn("shared", possibly_in(shared, "key")(F.col("key")))
+    chosen = marked.where("shared").join(kept, "key").where(F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return chosen.dropDuplicates(["key"]).select("row.*").unionByName(marked.where("NOT shared").select("row.*"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,12 +153,13 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(result), offsets
 
 
-def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
-    """The texts in runs of about ``size`` bytes, so that work on a run needs little memory."""
+def text_slices(texts: pa.Array, size: int = 1 << 20, most: int = 1_000) -> Iterator[pa.Array]:
+    """The texts in runs of about ``size`` bytes and ``most`` texts at most, so that work on a run
+    needs little memory."""
     offsets = utf8(texts)[1]
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + most, len(texts))
         yield texts.slice(first, last - first)
         first = last

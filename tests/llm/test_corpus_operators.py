@@ -136,6 +136,25 @@ def test_mix_meets_targets_and_repeats_agree(spark, sf001):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["taken"] // r["size"] for r in rows if r["size"])
 
 
+def test_small_sources_meet_their_targets():
+    rng = np.random.default_rng(8)
+    for target in (0.4, 0.9, 1.3, 1.9):
+        sizes = rng.integers(20, 2_000, 10)
+        chosen = mixing.choose_blocks(sizes, target * sizes.sum(), rng)
+        assert abs(sizes[chosen].sum() - target * sizes.sum()) <= 0.02 * target * sizes.sum()
+        assert max(Counter(chosen).values()) <= 2
+    assert mixing.choose_blocks(np.array([0, 0]), 0.0, rng) == []
+
+
+def test_columns_with_clashing_names_stay(documents):
+    rows = [(i, prose(i % 7, 30)) for i in range(20)]
+    docs = documents(rows).selectExpr("*", "doc_id AS size", "doc_id AS key", "doc_id AS shard", "doc_id AS _key")
+    for result in (mixing.mix(docs), neardup.without_near_duplicates(docs)):
+        assert result.columns == docs.columns and result.count() > 0
+        assert result.where("size != doc_id OR key != doc_id OR shard != doc_id OR _key != doc_id").count() == 0
+    assert mixing.draw(docs).where("size != 30").count() == 0
+
+
 def test_mix_takes_odd_rows(documents):
     docs = documents(ODD).unionByName(documents([(30, "a b c")], None))
     assert mixing.draw(docs).count() == len(ODD) + 1
