@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pictor.functions.logits import LOSSES
 from pictor.session import ensure_workers_import, run_dir
 
+SCHEDULES = ("constant", "cosine", "step")
 ROWS_PER_PARTITION = 200_000
 DIRECT_COLLECT_LIMIT = 32
 
@@ -71,12 +73,52 @@ def _log_softmax(z: np.ndarray) -> np.ndarray:
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
-def partial_sums(rows: DataFrame, weights: np.ndarray, bias: np.ndarray,
-                 head_folds: Sequence[int], active: Sequence[bool]) -> np.ndarray:
+def loss_and_gradient(name: str, logp: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's loss, and its gradient by the logits, from log-probabilities.
+
+    The losses are those of ``pictor.functions.logits``; an unknown name is an error.  With r_c the
+    loss's derivative by ln p_c, the gradient by logit j is r_j - p_j * sum(r).
+    """
+    row = np.arange(len(target))
+    p, log_t = np.exp(logp), logp[row, target]
+    rest = -np.expm1(log_t)
+    if name == "cross_entropy":
+        loss, r_t = -log_t, -np.ones(len(target))
+    elif name == "focal":
+        loss, r_t = -rest ** 2 * log_t, 2 * p[row, target] * rest * log_t - rest ** 2
+    elif name == "asymmetric":
+        loss, r_t = -rest * log_t, p[row, target] * log_t - rest
+    else:
+        raise ValueError(f"unknown loss {name!r}; expected one of {LOSSES}")
+    r = np.zeros_like(p)
+    if name == "asymmetric":
+        others = np.maximum(1 - p, 1e-12)
+        fourth, log_others = p ** 4, np.log(others)
+        fourth[row, target] = 0
+        loss = loss - (fourth * log_others).sum(axis=1)
+        r = fourth * (p / others * (1 - p > 1e-12) - 4 * log_others)
+    r[row, target] = r_t
+    return loss, r - p * r.sum(axis=1, keepdims=True)
+
+
+def rate_share(schedule: str, epoch: int) -> float:
+    """The share of the starting learning rate in an epoch (from 0); an unknown name is an error."""
+    if schedule == "constant":
+        return 1.0
+    if schedule == "cosine":
+        return 0.001 + 0.999 * (1 + math.cos(math.pi * (epoch % 10) / 10)) / 2
+    if schedule == "step":
+        return 0.1 ** (epoch // 2)
+    raise ValueError(f"unknown schedule {schedule!r}; expected one of {SCHEDULES}")
+
+
+def partial_sums(rows: DataFrame, weights: np.ndarray, bias: np.ndarray, head_folds: Sequence[int],
+                 active: Sequence[bool], losses: Sequence[str] | None = None) -> np.ndarray:
     """Sums over all rows of gradients and metrics for every head, as one flat vector."""
     spark = rows.sparkSession
     ensure_workers_import(spark)
     k, c, d = weights.shape
+    names = list(losses or ["cross_entropy"] * k)
     shared = spark.sparkContext.broadcast((weights, bias, list(head_folds), list(active)))
     size = k * c * d + k * c + 6 * k
 
@@ -89,21 +131,18 @@ def partial_sums(rows: DataFrame, weights: np.ndarray, bias: np.ndarray,
             x = _features_matrix(batch.column("features"), d)
             y = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
             fold = batch.column("fold").to_numpy(zero_copy_only=False)
-            names = batch.schema.names
             augmented = (batch.column("augmented").to_numpy(zero_copy_only=False).astype(bool)
-                         if "augmented" in names else np.zeros(len(y), bool))
-            idx = np.arange(len(y))
+                         if "augmented" in batch.schema.names else np.zeros(len(y), bool))
             for h in range(k):
                 logp = _log_softmax(x @ w[h].T + b[h])
-                nll = -logp[idx, y]
+                nll, gradient = loss_and_gradient(names[h], logp, y)
                 pred = np.argmax(logp, axis=1)
                 is_val = (fold == folds[h]) & ~augmented
                 tr = fold != folds[h]
                 base = k * c * d + k * c + 6 * h
                 if tr.any():
                     if act[h]:
-                        g = np.exp(logp[tr])
-                        g[np.arange(tr.sum()), y[tr]] -= 1.0
+                        g = gradient[tr]
                         acc[h * c * d:(h + 1) * c * d] += (g.T @ x[tr]).ravel()
                         acc[k * c * d + h * c:k * c * d + (h + 1) * c] += g.sum(axis=0)
                     acc[base] += nll[tr].sum()
@@ -153,7 +192,8 @@ def prepare_rows(rows: DataFrame, purpose: str = "head_rows") -> DataFrame:
 
 
 def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
-              run_id: str = "run", checkpoint_path: str | None = None) -> HeadResult:
+              run_id: str | Sequence[str] = "run", checkpoint_path: str | None = None,
+              losses: Sequence[str] | None = None, schedules: Sequence[str] | None = None) -> HeadResult:
     """Trains one linear softmax head per entry of ``head_folds`` with full-batch AdamW.
 
     Records per-epoch train and validation loss and accuracy, stops each head early
@@ -161,9 +201,17 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
     validation rows, keeps the weights of the last epoch that set a strictly lower
     validation loss, and appends every epoch's weights to ``checkpoint_path`` (or, with
     ``config.keep_epochs``, keeps them in ``epochs`` for the caller to choose from).
+
+    ``losses``, ``schedules`` and ``run_id`` may differ by head, so heads with different recipes
+    train in the same pass over the rows.
     """
     spark = rows.sparkSession
     k, c, d = len(head_folds), config.n_classes, config.dim
+    run_ids = [run_id] * k if isinstance(run_id, str) else list(run_id)
+    schedules = list(schedules or ["constant"] * k)
+    for loss_name, schedule in zip(losses or [], schedules):
+        loss_and_gradient(loss_name, np.zeros((0, 1)), np.zeros(0, int))
+        rate_share(schedule, 0)
     w = np.zeros((k, c, d))
     b = np.zeros((k, c))
     m_w, v_w, m_b, v_b = (np.zeros_like(w), np.zeros_like(w), np.zeros_like(b), np.zeros_like(b))
@@ -177,7 +225,7 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
     pending: list[tuple] = []
     step = 0
     for t in range(config.max_epochs + 1):
-        sums = partial_sums(rows, w, b, head_folds, active)
+        sums = partial_sums(rows, w, b, head_folds, active, losses)
         metrics = sums[k * c * d + k * c:].reshape(k, 6)
         if t >= 1:
             for h in range(k):
@@ -189,9 +237,9 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
                     continue
                 loss = metrics[h, 3] / val_n
                 acc = 100.0 * metrics[h, 5] / val_n
-                res.history.append((run_id, head_folds[h], t - 1, "val", loss, acc, int(val_n)))
+                res.history.append((run_ids[h], head_folds[h], t - 1, "val", loss, acc, int(val_n)))
                 if checkpoint_path or config.keep_epochs:
-                    snapshot = (run_id, int(head_folds[h]), t - 1, float(loss),
+                    snapshot = (run_ids[h], int(head_folds[h]), t - 1, float(loss),
                                 w[h].copy(), b[h].copy())
                     if checkpoint_path:
                         pending.append(snapshot)
@@ -223,18 +271,19 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
             n_tr = metrics[h, 1]
             if not active[h] or n_tr == 0:
                 continue
-            res.history.append((run_id, head_folds[h], t, "train", metrics[h, 0] / n_tr,
+            res.history.append((run_ids[h], head_folds[h], t, "train", metrics[h, 0] / n_tr,
                                 100.0 * metrics[h, 2] / n_tr, int(n_tr)))
             gw = sums[h * c * d:(h + 1) * c * d].reshape(c, d) / n_tr
             gb = sums[k * c * d + h * c:k * c * d + (h + 1) * c] / n_tr
-            w[h] *= 1.0 - config.lr * config.weight_decay
+            lr = config.lr * rate_share(schedules[h], t)
+            w[h] *= 1.0 - lr * config.weight_decay
             m_w[h] = b1 * m_w[h] + (1 - b1) * gw
             v_w[h] = b2 * v_w[h] + (1 - b2) * gw * gw
             m_b[h] = b1 * m_b[h] + (1 - b1) * gb
             v_b[h] = b2 * v_b[h] + (1 - b2) * gb * gb
             corr1, corr2 = 1 - b1 ** step, 1 - b2 ** step
-            w[h] -= config.lr * (m_w[h] / corr1) / (np.sqrt(v_w[h] / corr2) + config.eps)
-            b[h] -= config.lr * (m_b[h] / corr1) / (np.sqrt(v_b[h] / corr2) + config.eps)
+            w[h] -= lr * (m_w[h] / corr1) / (np.sqrt(v_w[h] / corr2) + config.eps)
+            b[h] -= lr * (m_b[h] / corr1) / (np.sqrt(v_b[h] / corr2) + config.eps)
     if pending and checkpoint_path:
         _write_checkpoints(spark, pending, checkpoint_path)
     res.weights, res.bias = w, b
