@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("train_manifest", "test_manifest", "image_files", "model_scores", "epoch_history",
-          "checkpoint_files", "feature_vectors", "aug_policy")
+          "checkpoint_files", "feature_vectors", "aug_policy", "train_manifest_update")
 
 
 def data_root() -> str:
