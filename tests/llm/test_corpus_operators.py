@@ -100,6 +100,20 @@ def test_passages_are_found_on_both_sides_of_other_text(documents):
             assert {text[row["start"]:row["end"]] for text in texts} & {passage}
 
 
+def test_a_text_with_part_of_a_passage_hides_no_other(documents):
+    # In each of 30 groups, two texts share 60 words and a third one has 45 of them.
+    rows = []
+    for group in range(30):
+        passage = prose(500 + group, 60).split()
+        rows += [(10 * group + i, " ".join([prose(900 + 10 * group + i, 40), *passage[:size], prose(2_000 + 10 * group + i, 40)]))
+                 for i, size in enumerate((60, 60, 45))]
+    docs = documents(rows)
+    keys = {r[1]: r[0] for r in docs.select("doc_id", passages.text_key(F.col("text"))).collect()}
+    found = {frozenset((keys[r["text_key"]], keys[r["first_key"]])) for r in passages.repeated_passages(docs).collect()
+             if r["words"] >= 60}
+    assert found == {frozenset((10 * group, 10 * group + 1)) for group in range(30)}
+
+
 def test_chains_prefer_ordered_seeds_to_strays():
     anchors = [(i * 8, i * 8 + 100) for i in range(10)] + [(36, 900), (50, 20)]
     best = passages.chains(sorted(anchors))[0]
@@ -149,7 +163,7 @@ def test_small_sources_meet_their_targets():
 def test_columns_with_clashing_names_stay(documents):
     rows = [(i, prose(i % 7, 30)) for i in range(20)]
     docs = documents(rows).selectExpr("*", "doc_id AS size", "doc_id AS key", "doc_id AS shard", "doc_id AS _key")
-    for result in (mixing.mix(docs), neardup.without_near_duplicates(docs)):
+    for result in (mixing.mix(docs), neardup.without_near_duplicates(docs), passages.without_repeats(docs)):
         assert result.columns == docs.columns and result.count() > 0
         assert result.where("size != doc_id OR key != doc_id OR shard != doc_id OR _key != doc_id").count() == 0
     assert mixing.draw(docs).where("size != 30").count() == 0
