@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 8 MB, whatever the number of keys.
-_BITS = 1 << 26
+# 4 MB, whatever the number of keys.
+_BITS = 1 << 25
 _MARKS = 3
 
 

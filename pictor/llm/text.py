@@ -7,6 +7,7 @@ then mixed, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -163,3 +164,12 @@ def text_slices(texts: pa.Array, size: int = 1 << 20, most: int = 1_000) -> Iter
         last = min(max(last, first + 1), first + most, len(texts))
         yield texts.slice(first, last - first)
         first = last
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hands freed memory back to the system, as a worker lives on and serves other jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
