@@ -14,28 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 4 MB, whatever the number of keys.
-_BITS = 1 << 25
-_MARKS = 3
-
-
-def _marks(key: Column) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(_BITS)) for i in range(_MARKS)]
+_MARK_BITS = 25
+# A key is a hash already, so three slices of its bits serve as its marks.
+_SLICES = (0, 19, 39)
 
 
 def possibly_in(keys: DataFrame, name: str) -> Callable[[Column], Column]:
-    """A test whether a key may occur in the column ``name`` of ``keys``; false for null keys."""
-    marked = keys.where(F.col(name).isNotNull()).select(F.explode(F.array(*_marks(F.col(name)))).alias("bit"))
+    """A test whether a 64-bit hash may occur in the column ``name`` of ``keys``; false for nulls."""
+    mask = (1 << _MARK_BITS) - 1
+    marks = F.array(*(F.shiftrightunsigned(name, shift).bitwiseAND(F.lit(mask)) for shift in _SLICES))
+    marked = keys.where(F.col(name).isNotNull()).select(F.explode(marks).alias("bit"))
     words = marked.groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits")).toArrow()
-    table = np.zeros(_BITS // 64, np.int64)
+    table = np.zeros((mask + 1) // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = keys.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
-    def listed(*marks: pa.Array) -> pa.Array:
-        found = np.ones(len(marks[0]), bool)
-        for mark in marks:
-            bit = mark.to_numpy(zero_copy_only=False)
-            found &= (shared.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
+    def listed(hashes: pa.Array) -> pa.Array:
+        found = hashes.is_valid().to_numpy(zero_copy_only=False)
+        values = hashes.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+        for shift in _SLICES:
+            bit = values >> np.uint64(shift) & np.uint64(mask)
+            found = found & (shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1)
         return pa.array(found)
 
-    return lambda key: key.isNotNull() & F.arrow_udf(listed, "boolean")(*_marks(key))
+    return F.arrow_udf(listed, "boolean")

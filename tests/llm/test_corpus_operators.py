@@ -10,6 +10,7 @@ from corpus_samples import ODD, prose
 from pyspark.sql import functions as F
 
 from pictor.llm import language_model, mixing, neardup, passages, topk
+from pictor.llm.keyfilter import possibly_in
 
 
 def edited(text, every):
@@ -126,6 +127,15 @@ def test_targets_follow_weights_up_to_twice_the_source():
     assert got[None] <= 200 and got["b"] <= 200
 
 
+def test_key_filter_passes_all_listed_keys_and_few_others(spark):
+    keys = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
+    passes = possibly_in(keys.where("id % 4 = 0"), "key")
+    passed = {r["id"] for r in keys.where(passes(F.col("key"))).collect()}
+    assert passed >= set(range(0, 20_000, 4)) and len(passed) < 5_100
+    assert spark.createDataFrame([(None,)], "key long").where(passes(F.col("key"))).count() == 0
+    assert keys.where(possibly_in(keys.limit(0), "key")(F.col("key"))).count() == 0
+
+
 def test_shards_share_all_blocks_without_overlap():
     blocks = [37, 5, 0, 210]
     quotas = [mixing.shard_quotas(i, 7, blocks, 3) for i in range(7)]
