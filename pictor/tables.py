@@ -13,6 +13,9 @@ TABLES = (
     "checkpoint_files",
     "feature_vectors",
     "aug_policy",
+    "train_manifest_update",
+    "backbone_weights",
+    "head_weights",
 )
 
 # The folder URI under which the image files of the dataset were scanned; the class
