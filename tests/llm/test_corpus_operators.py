@@ -117,8 +117,16 @@ def test_a_text_with_part_of_a_passage_hides_no_other(documents):
 
 def test_chains_prefer_ordered_seeds_to_strays():
     anchors = [(i * 8, i * 8 + 100) for i in range(10)] + [(36, 900), (50, 20)]
-    best = passages.chains(sorted(anchors))[0]
-    assert best == [(i * 8, i * 8 + 100) for i in range(10)]
+    best = passages.chains([(i, j, i, j) for i, j in sorted(anchors)])[0]
+    assert best == [(i * 8, i * 8 + 100) * 2 for i in range(10)]
+
+
+def test_seeds_join_only_across_equal_words():
+    text = np.arange(100, dtype=np.uint64)
+    other = text.copy()
+    other[50] = 999
+    anchors = [(0, 0), (12, 12), (28, 28), (42, 42), (55, 55), (63, 63), (70, 75)]
+    assert passages.equal_runs(anchors, text, other) == [(0, 0, 42, 42), (55, 55, 63, 63), (70, 75, 70, 75)]
 
 
 def test_targets_follow_weights_up_to_twice_the_source():
