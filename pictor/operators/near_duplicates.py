@@ -74,11 +74,12 @@ def _differences(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(counts, pa.int64())
 
 
-def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFrame:
+def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION, copies: bool = True) -> DataFrame:
     """Pairs of decodable files of one shape that differ in 1 to ``fraction`` of their bytes.
 
     Columns: path_a < path_b, n_diff (exact).  Pixels are read twice: for the keys of all images,
-    then for those that met another one.  Exact copies are looked up once and listed each.
+    then for those that met another one.  Exact copies are looked up once and listed each; without
+    ``copies``, the first file of each content stands for all of them.
     """
     ensure_workers_import(files.sparkSession)
     described = files.select("file_path", *_SHAPE, F.sha2("data", 256).alias("content"), "data")
@@ -110,6 +111,8 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION) -> DataFr
         "n_diff", F.arrow_udf(_differences, "long")("changes_a", "changes_b")).where(
         F.col("n_diff").between(1, limit)).select("a", "b", "n_diff"))
 
+    if not copies:
+        return near.select(F.least("a", "b").alias("path_a"), F.greatest("a", "b").alias("path_b"), "n_diff")
     # From one file for each content to all files that hold it.
     holders = keyed.select(*_SHAPE, "content", F.col("file_path").alias("copy")).join(
         contents.select(*_SHAPE, "content", "file_path"), [*_SHAPE, "content"])

@@ -38,6 +38,45 @@ def stratified_kfold(df: DataFrame, label: str = "target", k: int = 5, seed: int
     return ranked.withColumn("fold", (F.col("_pos") % k + 1).cast("int")).drop("_pos")
 
 
+def extend_folds(kept: DataFrame, new: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Places new samples into existing folds and returns them as (sample_id, target, fold).
+
+    ``kept`` has target and fold (1..k), ``new`` has sample_id and target.  Within a target, the new samples
+    go one after another (by md5('<seed>:<sample_id>')) to the fold that holds fewest rows of the
+    target; ties go to the first fold from number ``target mod k + 1`` on, in a circle.  Filling folds
+    this way raises the lowest ones level by level, so each sample's place follows from its rank alone.
+    """
+    held = kept.groupBy("target").agg(F.array(*(F.count_if(F.col("fold") == f + 1) for f in range(k))).alias("held"))
+    ranked = _class_ranked(new.select("sample_id", "target"), "target", seed, "rank", within_class=True).join(
+        held, "target", "left").withColumn("held", F.coalesce("held", F.array(*[F.lit(0).cast("long")] * k)))
+    low = F.sort_array("held")
+    # The level is full when the m lowest folds have taken up all samples before it, for each m.
+    level = F.array_min(F.array(*(F.floor((F.col("rank") + sum((low[i] for i in range(m)), F.lit(0))) / m)
+                                  for m in range(1, k + 1))))
+    levelled = ranked.withColumn("level", level)
+    below = sum((F.greatest(F.col("level") - F.col("held")[f], F.lit(0)) for f in range(k)), F.lit(0))
+    circle = F.array(*((F.col("target") + f) % k + 1 for f in range(k)))
+    still_open = F.filter(circle, lambda fold: F.get("held", fold - 1) <= F.col("level"))
+    return levelled.select("sample_id", "target",
+                           F.get(still_open, (F.col("rank") - below).cast("int")).cast("int").alias("fold"))
+
+
+def grouped_kfold(df: DataFrame, group: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Adds ``group_id`` (smallest sample_id of the group) and ``fold``, one fold for each group.
+
+    Groups of several rows are dealt round-robin from the largest down, so the folds' shares of them differ by
+    the largest group at most.  All other rows are dealt as in ``stratified_kfold``.
+    """
+    groups = df.groupBy(group).agg(F.min("sample_id").alias("group_id"), F.count("*").alias("_n"))
+    several = groups.where("_n > 1").select(group, "group_id", (-F.col("_n")).alias("_size"),
+                                            md5_key(seed, F.col("group_id")).alias("_key"))
+    dealt = with_position(several, ["_size", "_key", "group_id"],
+                          F.struct("_size", hash_prefix_bucket(F.col("_key"))), "_pos").select(
+        group, "group_id", (F.col("_pos") % k + 1).cast("int").alias("fold"))
+    alone = df.join(groups.where("_n = 1").select(group, "group_id"), group)
+    return df.join(dealt, group).unionByName(stratified_kfold(alone, "target", k, seed))
+
+
 def holdout_quotas(counts: DataFrame, label: str, fraction: Fraction) -> DataFrame:
     """Validation rows per class: floor(n * f) each, then the remaining
     ceil(N * f) - sum go one each to the largest exact remainders (lower label first).

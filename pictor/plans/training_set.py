@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pictor.operators import duplicates as dup
 from pictor.operators import splits as sp
+from pictor.operators.components import connected_components
+from pictor.operators.near_duplicates import near_duplicates
 from pictor.plans.duplicates import training_files
 from pictor.plans.evaluation import heldout_rows
 from pictor.plans.ingest import train_manifest_paths
@@ -73,6 +75,49 @@ def stratified_kfold_drift(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n"), F.count_if("relabelled").alias("n_relabelled"))
 
 
+def stable_fold_update_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Adds the manifest's update to the existing folds; no sample that has a fold leaves it.
+
+    Stored fold models can then be trained further without having seen their validation rows.  Writes the
+    folds (``folds``) and the samples that had one but lost their label (``withdrawn``).
+    """
+    out = run_dir(spark, "stable_folds")
+    manifest, update = (read_table(spark, folder, name).select("sample_id", "target")
+                        for name in ("train_manifest", "train_manifest_update"))
+    updated_folds(manifest, update).write.parquet(f"{out}/folds")
+    folds = spark.read.parquet(f"{out}/folds")
+    labelled_rows(manifest).join(folds, "sample_id", "left_anti").write.parquet(f"{out}/withdrawn")
+    return folds
+
+
+def updated_folds(manifest: DataFrame, update: DataFrame) -> DataFrame:
+    """Each labelled sample after the update: sample_id, target, fold, is_new (had no fold before)."""
+    old = _folds(manifest).select("sample_id", "fold")
+    rows = materialize(labelled_rows(merge_update(manifest, update)).join(old, "sample_id", "left"), "stable_folds")
+    kept = rows.where("fold IS NOT NULL")
+    new = sp.extend_folds(kept, rows.where("fold IS NULL"), FOLDS, SEED)
+    return kept.select("sample_id", "target", "fold", F.lit(False).alias("is_new")).unionByName(
+        new.withColumn("is_new", F.lit(True)))
+
+
+def copy_safe_fold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Folds that keep all exact and near copies of an image on one side of every split.
+
+    Copies are followed through other copies.  Near copies are those of ``near_duplicates``.
+    """
+    files = training_files(spark, folder)
+    contents = materialize(files.select(F.col("rel_path").alias("image_path"), "file_path", F.sha2(
+        F.to_json(content_key()), 256).alias("content")), "copy_safe_folds")
+    first = contents.groupBy("content").agg(F.min("file_path").alias("first"))
+    near = near_duplicates(files, copies=False)
+    linked = connected_components(near.select(F.col("path_a").alias("a"), F.col("path_b").alias("b")))
+    rows = labelled_rows(train_manifest_paths(spark, folder)).join(contents, "image_path").join(first, "content").join(
+        linked.withColumnRenamed("id", "first"), "first", "left").select(
+        "sample_id", "target", F.coalesce("root", "first").alias("picture"))
+    return sp.grouped_kfold(materialize(rows, "copy_safe_folds"), "picture", FOLDS, SEED).select(
+        "sample_id", "target", "group_id", "fold")
+
+
 def copy_leakage(rows: DataFrame) -> DataFrame:
     """Accuracy per model with and without the rows whose image has a copy in another model's rows.
 
@@ -125,3 +170,27 @@ SELECT coalesce(b.fold, 0)::INT AS fold_before, coalesce(a.fold, 0)::INT AS fold
        count(*) FILTER (WHERE a.target <> b.target) AS n_relabelled
 FROM before b FULL JOIN after a USING (sample_id) GROUP BY ALL
 """
+
+STABLE_FOLD_UPDATE_SQL = """
+WITH old AS (
+  SELECT sample_id, (row_number() OVER (ORDER BY target, md5('42:' || sample_id), sample_id) - 1) % 5 + 1 AS fold
+  FROM train_manifest WHERE target BETWEEN 0 AND 499
+), merged AS (
+  SELECT sample_id, target FROM train_manifest
+  WHERE sample_id NOT IN (SELECT sample_id FROM train_manifest_update)
+  UNION ALL SELECT sample_id, target FROM train_manifest_update
+), placed AS (
+  SELECT sample_id, target, fold FROM merged LEFT JOIN old USING (sample_id) WHERE target BETWEEN 0 AND 499
+), new AS (
+  SELECT sample_id, target, row_number() OVER (PARTITION BY target ORDER BY md5('42:' || sample_id), sample_id) AS r
+  FROM placed WHERE fold IS NULL
+), sizes AS (
+  SELECT target, f, count(*) FILTER (WHERE fold = f) AS held, count(*) FILTER (WHERE fold IS NULL) AS n
+  FROM placed, range(1, 6) t(f) GROUP BY ALL
+), places AS (
+  SELECT target, f, row_number() OVER (PARTITION BY target ORDER BY level, (f + 4 - target % 5) % 5) AS r
+  FROM (SELECT target, f, unnest(range(held, held + n)) AS level FROM sizes)
+)
+SELECT sample_id, target, fold::INT AS fold, false AS is_new FROM placed WHERE fold IS NOT NULL
+UNION ALL SELECT sample_id, target, f::INT, true FROM new JOIN places USING (target, r)
+"""
