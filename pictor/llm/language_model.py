@@ -31,8 +31,9 @@ WORD_RANGES = 64
 PAIRS_PER_RANGE = 4_000_000
 # Words counted by a task before it sends its sums.
 WORDS_PER_PART = 8_000_000
-# The end of a text is a word; texts have no words before their first one.
-END = mix(np.array([1], np.uint64))[0]
+# The end of a text is a word; texts have no words before their first one.  No word of one or two bytes has
+# its hash, and a longer one has it as rarely as any two words share theirs.
+END = mix(np.array([1 << 63], np.uint64))[0]
 _BLOCK = 1 << 20
 COUNTS = "part long, keys binary, counts binary"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pictor.llm import language_model, mixing, neardup, passages, topk
 from pictor.llm.keyfilter import possibly_in
+from pictor.llm.text import words
 
 
 def edited(text, every):
@@ -115,6 +116,12 @@ def test_a_text_with_part_of_a_passage_hides_no_other(documents):
     assert found == {frozenset((10 * group, 10 * group + 1)) for group in range(30)}
 
 
+def test_no_short_word_counts_as_the_end_of_a_text():
+    ones = [chr(i) for i in range(128) if not chr(i).isspace()]
+    found = words(pa.array([*ones, *(a + b for a in ones for b in ones)]))
+    assert len(found.hashes) >= len(ones) and language_model.END not in found.hashes
+
+
 def test_chains_prefer_ordered_seeds_to_strays():
     anchors = [(i * 8, i * 8 + 100) for i in range(10)] + [(36, 900), (50, 20)]
     best = passages.chains([(i, j, i, j) for i, j in sorted(anchors)])[0]
