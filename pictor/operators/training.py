@@ -31,6 +31,10 @@ from pictor.session import ensure_workers_import, run_dir
 
 SCHEDULES = ("constant", "cosine", "step")
 ROWS_PER_PARTITION = 200_000
+# Fewer rows than this aren't worth a task of their own.
+ROWS_PER_TASK = 1_000
+# Rows scored at a time, so that their logits stay in the processor's cache.
+ROWS_PER_STEP = 256
 DIRECT_COLLECT_LIMIT = 32
 
 
@@ -82,23 +86,25 @@ def loss_and_gradient(name: str, logp: np.ndarray, target: np.ndarray) -> tuple[
     row = np.arange(len(target))
     p, log_t = np.exp(logp), logp[row, target]
     rest = -np.expm1(log_t)
+    if name == "asymmetric":
+        others = np.maximum(1 - p, 1e-12)
+        squared, log_others = p * p, np.log(others)
+        fourth = squared * squared
+        fourth[row, target] = 0
+        loss = -rest * log_t - np.einsum("ij,ij->i", fourth, log_others)
+        r = fourth * (p / others * (1 - p > 1e-12) - 4 * log_others)
+        r[row, target] = p[row, target] * log_t - rest
+        return loss, r - p * r.sum(axis=1, keepdims=True)
     if name == "cross_entropy":
         loss, r_t = -log_t, -np.ones(len(target))
     elif name == "focal":
         loss, r_t = -rest ** 2 * log_t, 2 * p[row, target] * rest * log_t - rest ** 2
-    elif name == "asymmetric":
-        loss, r_t = -rest * log_t, p[row, target] * log_t - rest
     else:
         raise ValueError(f"unknown loss {name!r}; expected one of {LOSSES}")
-    r = np.zeros_like(p)
-    if name == "asymmetric":
-        others = np.maximum(1 - p, 1e-12)
-        fourth, log_others = p ** 4, np.log(others)
-        fourth[row, target] = 0
-        loss = loss - (fourth * log_others).sum(axis=1)
-        r = fourth * (p / others * (1 - p > 1e-12) - 4 * log_others)
-    r[row, target] = r_t
-    return loss, r - p * r.sum(axis=1, keepdims=True)
+    # Only the target's derivative is not zero.
+    gradient = p * -r_t[:, None]
+    gradient[row, target] += r_t
+    return loss, gradient
 
 
 def rate_share(schedule: str, epoch: int) -> float:
@@ -114,70 +120,71 @@ def rate_share(schedule: str, epoch: int) -> float:
 
 def partial_sums(rows: DataFrame, weights: np.ndarray, bias: np.ndarray, head_folds: Sequence[int],
                  active: Sequence[bool], losses: Sequence[str] | None = None) -> np.ndarray:
-    """Sums over all rows of gradients and metrics for every head, as one flat vector."""
+    """Sums over all rows of gradients and metrics for every head, as one flat vector.
+
+    Heads that are not ``active`` are only validated: their gradients and training metrics are zero.
+    """
     spark = rows.sparkSession
     ensure_workers_import(spark)
     k, c, d = weights.shape
     names = list(losses or ["cross_entropy"] * k)
     shared = spark.sparkContext.broadcast((weights, bias, list(head_folds), list(active)))
-    size = k * c * d + k * c + 6 * k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, b, folds, act = shared.value
-        acc = np.zeros(size)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = _features_matrix(batch.column("features"), d)
-            y = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-            fold = batch.column("fold").to_numpy(zero_copy_only=False)
-            augmented = (batch.column("augmented").to_numpy(zero_copy_only=False).astype(bool)
-                         if "augmented" in batch.schema.names else np.zeros(len(y), bool))
-            for h in range(k):
-                logp = _log_softmax(x @ w[h].T + b[h])
-                nll, gradient = loss_and_gradient(names[h], logp, y)
-                pred = np.argmax(logp, axis=1)
-                is_val = (fold == folds[h]) & ~augmented
-                tr = fold != folds[h]
-                base = k * c * d + k * c + 6 * h
-                if tr.any():
-                    if act[h]:
-                        g = gradient[tr]
-                        acc[h * c * d:(h + 1) * c * d] += (g.T @ x[tr]).ravel()
-                        acc[k * c * d + h * c:k * c * d + (h + 1) * c] += g.sum(axis=0)
-                    acc[base] += nll[tr].sum()
-                    acc[base + 1] += tr.sum()
-                    acc[base + 2] += (pred[tr] == y[tr]).sum()
-                if is_val.any():
-                    acc[base + 3] += nll[is_val].sum()
-                    acc[base + 4] += is_val.sum()
-                    acc[base + 5] += (pred[is_val] == y[is_val]).sum()
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], pa.list_(pa.float64()))],
-                                         names=["v"])
-
-    partials = rows.mapInArrow(run, "v array<double>")
+        sums_w, sums_b, metrics = np.zeros((k, c, d)), np.zeros((k, c)), np.zeros((k, 6))
+
+        def score(h: int, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[float]]:
+            logp = _log_softmax(x @ w[h].T + b[h])
+            loss, gradient = loss_and_gradient(names[h], logp, y)
+            return gradient, [loss.sum(), len(y), (np.argmax(logp, axis=1) == y).sum()]
+
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_PER_STEP):
+                batch = whole.slice(start, ROWS_PER_STEP)
+                x = _features_matrix(batch.column("features"), d)
+                y = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
+                fold = batch.column("fold").to_numpy(zero_copy_only=False)
+                augmented = (batch.column("augmented").to_numpy(zero_copy_only=False).astype(bool)
+                             if "augmented" in batch.schema.names else np.zeros(len(y), bool))
+                for h in range(k):
+                    trains = fold != folds[h]
+                    validates = ~trains & ~augmented
+                    if act[h] and trains.any():
+                        own = x[trains]
+                        gradient, found = score(h, own, y[trains])
+                        sums_w[h] += gradient.T @ own
+                        sums_b[h] += gradient.sum(axis=0)
+                        metrics[h, :3] += found
+                    if validates.any():
+                        metrics[h, 3:] += score(h, x[validates], y[validates])[1]
+        sums = np.concatenate([sums_w.ravel(), sums_b.ravel(), metrics.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["v"])
+
+    partials = rows.mapInArrow(run, "v binary")
     n_parts = rows.rdd.getNumPartitions()
     if n_parts > DIRECT_COLLECT_LIMIT:
         groups = int(math.ceil(math.sqrt(n_parts)))
         partials = (partials.groupBy((F.spark_partition_id() % groups).alias("_g"))
-                    .agg(_sum_arrays("v").alias("v")).select("v"))
-    total = np.zeros(size)
+                    .agg(_sum_vectors("v").alias("v")).select("v"))
+    total = np.zeros(k * c * d + k * c + 6 * k)
     for row in partials.collect():
-        total += np.asarray(row["v"])
+        total += np.frombuffer(row["v"])
     shared.unpersist()
     return total
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _sum_arrays(values: pd.Series) -> list:
-    return np.sum(np.stack(values.to_numpy()), axis=0).tolist()
+@F.pandas_udf(T.BinaryType())
+def _sum_vectors(values: pd.Series) -> bytes:
+    return sum(np.frombuffer(value) for value in values).tobytes()
 
 
 def prepare_rows(rows: DataFrame, purpose: str = "head_rows") -> DataFrame:
     """Writes the training rows to the shared folder and returns them cached.
 
     The written copy cuts lineage and survives lost executors; the cache keeps the
-    epochs fast.  Partitions are sized so each holds about ``ROWS_PER_PARTITION`` rows.
+    epochs fast.  Every core gets a partition if there are rows enough, and none holds many more
+    than ``ROWS_PER_PARTITION`` rows.
     """
     spark = rows.sparkSession
     path = run_dir(spark, purpose)
@@ -187,7 +194,8 @@ def prepare_rows(rows: DataFrame, purpose: str = "head_rows") -> DataFrame:
     rows.select(*cols).write.parquet(path)
     written = spark.read.parquet(path)
     n = written.count()
-    parts = max(1, int(math.ceil(n / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION),
+                min(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TASK)))
     return written.repartition(parts).cache()
 
 
@@ -225,13 +233,16 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
     pending: list[tuple] = []
     step = 0
     for t in range(config.max_epochs + 1):
-        sums = partial_sums(rows, w, b, head_folds, active, losses)
-        metrics = sums[k * c * d + k * c:].reshape(k, 6)
+        # Heads that have stopped take no further part.
+        live = np.flatnonzero(active)
+        sums = partial_sums(rows, w[live], b[live], [head_folds[h] for h in live], [t < config.max_epochs] * len(live),
+                            losses and [losses[h] for h in live])
+        at_w, at_b = len(live) * c * d, len(live) * c * (d + 1)
+        grad_w, grad_b, metrics = np.zeros_like(w), np.zeros_like(b), np.zeros((k, 6))
+        grad_w[live], grad_b[live] = sums[:at_w].reshape(-1, c, d), sums[at_w:at_b].reshape(-1, c)
+        metrics[live] = sums[at_b:].reshape(-1, 6)
         if t >= 1:
             for h in range(k):
-                if not active[h] and res.stop_epoch.get(h, None) is not None and \
-                        res.stop_epoch[h] < t - 1:
-                    continue
                 val_n = metrics[h, 4]
                 if val_n == 0:
                     continue
@@ -273,8 +284,7 @@ def fit_heads(rows: DataFrame, head_folds: Sequence[int], config: HeadConfig,
                 continue
             res.history.append((run_ids[h], head_folds[h], t, "train", metrics[h, 0] / n_tr,
                                 100.0 * metrics[h, 2] / n_tr, int(n_tr)))
-            gw = sums[h * c * d:(h + 1) * c * d].reshape(c, d) / n_tr
-            gb = sums[k * c * d + h * c:k * c * d + (h + 1) * c] / n_tr
+            gw, gb = grad_w[h] / n_tr, grad_b[h] / n_tr
             lr = config.lr * rate_share(schedules[h], t)
             w[h] *= 1.0 - lr * config.weight_decay
             m_w[h] = b1 * m_w[h] + (1 - b1) * gw

@@ -123,3 +123,33 @@ def test_tree_summed_partials_match_direct_sums(spark):
     assert many_parts.rdd.getNumPartitions() > tr.DIRECT_COLLECT_LIMIT
     many = tr.partial_sums(many_parts, w, b, [1, 2], [True, True])
     assert np.allclose(few, many, rtol=1e-9, atol=1e-9)
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    rows = spark.range(4_000).select(F.col("id").alias("sample_id"), F.lit(0).alias("target"), F.lit(1).alias("fold"),
+                                     F.array(F.lit(1.0)).alias("features"))
+    prepared = tr.prepare_rows(rows)
+    assert prepared.rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
+    prepared.unpersist()
+
+
+def test_stopped_heads_take_no_part_in_later_passes(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 2, 1 + i % 4 // 2, [1.0 - i % 2 * 2]) for i in range(40)],
+                                 "sample_id long, target int, fold int, features array<double>")
+    passes, sums = [], tr.partial_sums
+    monkeypatch.setattr(tr, "partial_sums", lambda *a: passes.append(len(a[3])) or sums(*a))
+    config = tr.HeadConfig(n_classes=2, dim=1, max_epochs=12, patience=2)
+    result = tr.fit_heads(rows, [1, 2], config, ["constant", "step"], schedules=["constant", "step"])
+    assert passes[0] == 2 and passes[-1] == 1
+    assert [h[2] for h in result.history if h[0] == "step" and h[3] == "val"] == list(range(result.stop_epoch[1] + 1))
+
+
+@pytest.mark.parametrize("name", ["cross_entropy", "focal", "asymmetric"])
+def test_loss_gradients_match_finite_differences(name):
+    rng = np.random.default_rng(3)
+    z, y, eps = rng.standard_normal((6, 5)), rng.integers(0, 5, 6), 1e-6
+    found = tr.loss_and_gradient(name, tr._log_softmax(z), y)[1]
+    for c in range(5):
+        step = eps * (np.arange(5) == c)
+        up, down = (tr.loss_and_gradient(name, tr._log_softmax(z + s), y)[0] for s in (step, -step))
+        assert np.allclose(found[:, c], (up - down) / (2 * eps), rtol=1e-4, atol=1e-6)
