@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import hash_share, held_out, prepare_workers, text_slices, utf8
+from pictor.llm.text import hash_share, held_out, text_slices, utf8
+from pictor.session import prepare_workers
 from pictor.tables import read_table
 
 UNDETERMINED = "und"

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import held_out, mix, prepare_workers, text_slices, words
-from pictor.session import run_dir
+from pictor.llm.text import held_out, mix, text_slices, words
+from pictor.session import prepare_workers, run_dir
 from pictor.tables import read_table
 
 WORD_RANGES = 64

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pictor.llm.text import NOT_ALPHANUMERIC, prepare_workers, text_slices, words
-from pictor.session import materialize
+from pictor.llm.text import NOT_ALPHANUMERIC, text_slices, words
+from pictor.session import materialize, prepare_workers
 from pictor.tables import read_table
 
 TOP = 10

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import prepare_workers
-from pictor.session import materialize
+from pictor.session import materialize, prepare_workers
 from pictor.tables import read_table
 
 _ADDED = ("size", "source_size", "target", "shards")

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictor.llm.keyfilter import possibly_in
-from pictor.llm.text import NOT_ALPHANUMERIC, mix, prepare_workers, shingles, text_slices, words
+from pictor.llm.text import NOT_ALPHANUMERIC, mix, shingles, text_slices, words
 from pictor.operators.components import connected_components
-from pictor.session import materialize
+from pictor.session import materialize, prepare_workers
 from pictor.tables import read_table
 
 SHINGLE_WORDS = 5

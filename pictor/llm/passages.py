@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from pictor.llm.keyfilter import possibly_in
 from pictor.llm.neardup import text_key
-from pictor.llm.text import NOT_ALPHANUMERIC, Words, prepare_workers, shingles, text_slices, words
-from pictor.session import materialize
+from pictor.llm.text import NOT_ALPHANUMERIC, Words, shingles, text_slices, words
+from pictor.session import materialize, prepare_workers
 from pictor.tables import read_table
 
 MIN_WORDS = 50

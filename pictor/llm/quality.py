@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import hash_share, held_out, prepare_workers
+from pictor.llm.text import hash_share, held_out
+from pictor.session import prepare_workers
 from pictor.tables import read_table
 
 # About this many labelled texts of each kind are used, none longer than MAX_TRAIN_CHARS.

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pictor.llm.text import prepare_workers, utf8
+from pictor.llm.text import utf8
 from pictor.operators.components import connected_components
-from pictor.session import materialize
+from pictor.session import materialize, prepare_workers
 from pictor.tables import read_table
 
 SHINGLE_WORDS = 4

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictor.llm.text import prepare_workers
+from pictor.session import prepare_workers
 from pictor.tables import read_table
 
 # The pre-splitting pattern that belongs to the rank files.

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.draws import uniform
-from pictor.session import ensure_workers_import, spread
+from pictor.session import ensure_workers_import, prepare_workers, spread
 from pictor.sources.images import rgb_array
 
 IMAGENET_MEAN = (0.485, 0.456, 0.406)
 IMAGENET_STD = (0.229, 0.224, 0.225)
-OUTPUT_ROWS = 16
+# Tensors handed back at a time, unless a single one is larger.
+OUTPUT_BYTES = 8 << 20
 
 
 # ---------------------------------------------------------------------------------
@@ -148,7 +149,7 @@ def preprocess_images(images: DataFrame, key: str = "file_path", size: int = 448
     """Square resize (aspect ratio ignored), scaling and per-channel normalisation,
     channels first.  Columns: ``key``, shape [3, size, size], tensor (R, G, B planes).
     """
-    ensure_workers_import(images.sparkSession)
+    prepare_workers(images.sparkSession)
     key_type = images.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type),
                            T.StructField("shape", T.ArrayType(T.IntegerType())),
@@ -166,7 +167,7 @@ def preprocess_images(images: DataFrame, key: str = "file_path", size: int = 448
                 shapes.append([3, size, size])
                 tensors.append(normalise_chw(resize_bilinear(img, size, size, np.float32),
                                              mean, std))
-                if len(keys) >= OUTPUT_ROWS:
+                if (len(keys) + 1) * tensors[0].nbytes > OUTPUT_BYTES:
                     yield _tensor_batch(keys, shapes, tensors, arrow_schema)
                     keys, shapes, tensors = [], [], []
             if keys:
@@ -252,7 +253,7 @@ def augment_images(images: DataFrame, key: str = "sample_id", copies: int = 2, s
                    preset: str = "basic") -> DataFrame:
     """``copies`` randomly augmented copies of each image: flip, rotation, brightness and
     contrast.  Columns: key, copy, flip, angle, alpha, beta, height, width, rgb."""
-    ensure_workers_import(images.sparkSession)
+    prepare_workers(images.sparkSession)
     drawn = augment_params(images.select(key, "height", "width", "n_channels", "data"),
                            key, copies, seed, preset)
     params = ["copy", "flip", "angle", "alpha", "beta"]
@@ -565,7 +566,7 @@ def edge_map(rgb: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 
 def edge_maps(images: DataFrame, key: str = "file_path", sigma: float = 1.0) -> DataFrame:
     """One-channel edge images (0 or 255 per pixel).  Columns: key, height, width, edges."""
-    ensure_workers_import(images.sparkSession)
+    prepare_workers(images.sparkSession)
     schema = T.StructType([images.schema[key], T.StructField("height", T.IntegerType()),
                            T.StructField("width", T.IntegerType()),
                            T.StructField("edges", T.BinaryType())])
@@ -697,7 +698,7 @@ def score_images(images: DataFrame, models: dict[int, Callable[[list[np.ndarray]
     instance).  Each Arrow batch is scored by every model, so the pixels are decoded
     once for all of them.  Columns: key, view_id, model_id, logits array<float>.
     """
-    ensure_workers_import(images.sparkSession)
+    prepare_workers(images.sparkSession)
     view = F.col(view_col) if view_col else F.lit(0)
     cols = ["height", "width", "n_channels", "data"] if pixels == "stored" else \
         ["height", "width", "rgb"]

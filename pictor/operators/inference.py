@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pictor.operators.images import IMAGENET_MEAN, IMAGENET_STD, apply_plan, policy_steps, resize_bilinear
-from pictor.session import ensure_workers_import, spread
+from pictor.session import prepare_workers, spread
 from pictor.sources.images import rgb_array
 
 # Pictures are resized to this side and averaged over a grid of cells.
@@ -97,7 +97,7 @@ def ensemble_images(images: DataFrame, backbone: CellBackbone, heads: Heads, pol
     its clean and its mean augmented probability; the clean columns use the clean view alone.
     Draws depend on the seed and the sample only.
     """
-    ensure_workers_import(images.sparkSession)
+    prepare_workers(images.sparkSession)
     plans = [[step.asDict() for step in row["steps"]] for row in policy_steps(policy).orderBy("choice").collect()]
     shared = images.sparkSession.sparkContext.broadcast((backbone, heads, plans))
 

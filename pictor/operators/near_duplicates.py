@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictor.session import ensure_workers_import, materialize, spread
+from pictor.session import materialize, prepare_workers, spread
 
 NEAR_FRACTION = 0.001
 TABLES = 12
@@ -81,7 +81,7 @@ def near_duplicates(files: DataFrame, fraction: float = NEAR_FRACTION, copies: b
     then for those that met another one.  Exact copies are looked up once and listed each; without
     ``copies``, the first file of each content stands for all of them.
     """
-    ensure_workers_import(files.sparkSession)
+    prepare_workers(files.sparkSession)
     described = files.select("file_path", *_SHAPE, F.sha2("data", 256).alias("content"), "data")
     keyed = materialize(spread(described).mapInArrow(
         _with_keys, "file_path string, height int, width int, n_channels int, content string, keys array<long>"))
