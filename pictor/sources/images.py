@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.paths import first_folder, uri_relative, uri_root
-from pictor.session import ensure_workers_import, spread
+from pictor.session import prepare_workers, spread
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
@@ -94,7 +94,7 @@ def with_rgb(described: DataFrame, keep: list[str]) -> DataFrame:
     The conversion is a numpy step inside one Arrow-batched Python stage; ``keep``
     names the other columns to carry through.
     """
-    ensure_workers_import(described.sparkSession)
+    prepare_workers(described.sparkSession)
     out_schema = T.StructType(
         [described.schema[c] for c in keep]
         + [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
