@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pictor.operators import images as im
 from pictor.sources.images import decodable, describe_files, rgb_bytes, scan_folder, with_rgb
@@ -230,3 +231,14 @@ def test_policy_ids_need_not_start_at_zero(spark):
     for r in rows:
         inverted = r["sub_policy"] == 7
         assert (bytes(r["rgb"]) == bytes([255]) * 36) == inverted
+
+
+def test_workers_take_few_large_images_at_a_time(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(12).select(
+        F.col("id").alias("file_path"), F.lit(600).alias("height"), F.lit(600).alias("width"),
+        F.lit(3).alias("n_channels"), F.expr("cast(repeat('a', 1080000) as binary)").alias("data"))
+    # All images are in one partition; the features tell how many came at a time.
+    found = im.extract_features(files.repartition(cores, F.lit(1)),
+                                lambda images: np.full((len(images), 1), len(images))).collect()
+    assert len(found) == 12 and max(row["features"][0] for row in found) <= 5
