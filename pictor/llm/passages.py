@@ -1,9 +1,10 @@
 """Finding and removing long passages that repeat across documents, edited ones included.
 
 Each text gives seeds: of every 16 consecutive eight-word shingles the one with the smallest
-hash.  A shared run of 23 words therefore shares a seed.  Each seed links its texts to the
-first two of them only (by text hash), so a passage in many documents costs two links for each, and one text
-that has just a part of it does not hide the others from each other.
+hash.  A shared run of 23 words therefore shares a seed, one of 50 words at least two.  Texts with two
+seeds in common are compared, but not every pair of many copies: each text of a seed first meets the
+first of them (by text hash).  Texts that share a passage around the seed with it stand for each other;
+any other text meets all texts of the seed, so one that has just a part of a passage hides nothing.
 For a linked pair, matching seeds are chained in order with a cost for gaps, through a
 Fenwick tree, and the chains are aligned word by word and extended at both ends.  A chain that
 joins passages across too much other text is split into the longest parts that are alike enough.
@@ -39,6 +40,7 @@ Mark = tuple[int, int, int]
 Run = tuple[int, int, int, int]
 SPAN = ("struct<start:bigint,end:bigint,first_start:bigint,first_end:bigint,"
         "words:bigint,identity:double>")
+SHARED = f"struct<spans:array<{SPAN}>,inside:array<bigint>>"
 
 
 def _window_minima(hashes: np.ndarray) -> np.ndarray:
@@ -262,24 +264,35 @@ def _identity(first: Mark, last: Mark) -> float:
     return (last[2] - first[2]) / max(last[0] - first[0], last[1] - first[1], 1)
 
 
+def seeds_inside(hashes: np.ndarray, spans: list[tuple[int, int, int, int, float]]) -> np.ndarray:
+    """The seeds of a text that occur only inside the given passages of it."""
+    inside = np.zeros(len(hashes), bool)
+    for start, end, *_ in spans:
+        inside[start:max(end - SEED_WORDS + 1, start)] = True
+    return np.setdiff1d(_window_minima(hashes), hashes[~inside]).view(np.int64)
+
+
 def shared_passages(texts: pa.Array, others: pa.Array) -> pa.Array:
-    """Passages of each text that the other one beside it has too, with character positions."""
-    result: list[list[dict]] = []
+    """Passages of each text that the other one beside it has too, with character positions, and the
+    seeds inside them."""
+    result: list[dict] = []
     for part in text_slices(texts):
-        pair = part, others.slice(len(result), len(part))
-        found: list[Words] = [words(x, NOT_ALPHANUMERIC) for x in pair]
+        # A text that is in many pairs is hashed once.
+        pair = [x.dictionary_encode() for x in (part, others.slice(len(result), len(part)))]
+        found: list[Words] = [words(x.dictionary, NOT_ALPHANUMERIC) for x in pair]
         seeded = [shingles(x, SEED_WORDS) for x in found]
-        for n in range(len(part)):
-            own = [w.hashes[w.offsets[n]:w.offsets[n + 1]] for w in found]
-            spans = align(*own, *(h[at[n]:at[n + 1]] for h, at in seeded))
-            places = [_characters(x[n].as_py(), w, n) for x, w in zip(pair, found)] if spans else []
-            result.append([{
+        for at in zip(*(x.indices.to_pylist() for x in pair)):
+            own = [w.hashes[w.offsets[n]:w.offsets[n + 1]] for w, n in zip(found, at)]
+            hashes = [h[first[n]:first[n + 1]] for (h, first), n in zip(seeded, at)]
+            spans = align(*own, *hashes)
+            places = [_characters(x.dictionary[n].as_py(), w, n) for x, w, n in zip(pair, found, at)] if spans else []
+            result.append({"inside": seeds_inside(hashes[0], spans) if spans else [], "spans": [{
                 "start": int(places[0][0][s]), "end": int(places[0][1][e - 1]),
                 "first_start": int(places[1][0][p]), "first_end": int(places[1][1][q - 1]),
-                "words": e - s, "identity": identity} for s, e, p, q, identity in spans])
-    return pa.array(result, pa.list_(pa.struct(
-        [(c, pa.int64()) for c in ("start", "end", "first_start", "first_end", "words")]
-        + [("identity", pa.float64())])))
+                "words": e - s, "identity": identity} for s, e, p, q, identity in spans]})
+    span = pa.struct([(c, pa.int64()) for c in ("start", "end", "first_start", "first_end", "words")]
+                     + [("identity", pa.float64())])
+    return pa.array(result, pa.struct([("spans", pa.list_(span)), ("inside", pa.list_(pa.int64()))]))
 
 
 def _characters(text: str, found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -291,35 +304,57 @@ def _characters(text: str, found: Words, n: int) -> tuple[np.ndarray, np.ndarray
     return number[found.starts[own] - base], number[found.ends[own] - base]
 
 
+def _compared(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Stored rows (id, first, spans, inside) of the pairs (id, first) that share a passage."""
+    needed = materialize(pairs.select("id").union(pairs.select("first")).distinct(), "passages")
+    texts = materialize(keyed.where(possibly_in(needed, "id")(F.col("id"))).join(needed, "id", "left_semi").groupBy(
+        "id").agg(F.first("text").alias("text")), "passages")
+    both = pairs.join(texts, "id").join(texts.select(
+        F.col("id").alias("first"), F.col("text").alias("first_text")), "first")
+    found = both.select("id", "first", F.arrow_udf(shared_passages, SHARED)("text", "first_text").alias("found"))
+    return materialize(found.select("id", "first", "found.*").where(F.size("spans") > 0), "passages")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Rows (text_key, first_key, start, end, first_start, first_end, words, identity).
 
     Each row is a passage of 50 words or more, at least 80% the same, that the text ``text_key``
-    shares with ``first_key``, a text that comes before it by hash.  Equal texts count as one
-    text.  Null, empty and short texts have no passages.
+    shares with ``first_key``, a text that comes before it by hash.  Two texts that both share a passage
+    with the first text of a seed need no row of their own.  Equal texts count as one text.  Null, empty
+    and short texts have no passages.
     """
     prepare_workers(docs.sparkSession)
     keyed = docs.select(text_key(F.col("text")).alias("id"), "text").where("id IS NOT NULL")
     seeded = materialize(keyed.select("id", F.arrow_udf(seeds, "array<bigint>")("text").alias("seeds"))
                          .where(F.size("seeds") > 0).groupBy("id").agg(F.first("seeds").alias("seeds")),
                          "passages").select("id", F.explode("seeds").alias("seed"))
-    ends = seeded.groupBy("seed").agg(F.min("id").alias("first"), F.max("id").alias("last")
-                                      ).where("first < last").select("seed", "first")
-    # Both joins and the grouping between them use the seeds as they were shuffled for the first one.
-    shared = seeded.join(ends, "seed")
-    second = shared.where("id > first").groupBy("seed").agg(F.min("id").alias("second"))
-    # A run of 50 words has two seeds at least.
-    pairs = materialize(shared.join(second, "seed").select(
-        "id", F.explode(F.array("first", "second")).alias("first")).where("first < id").groupBy("id", "first").count()
-        .where("count > 1").select("id", "first"), "passages")
-    needed = materialize(pairs.select("id").union(pairs.select("first")).distinct(), "passages")
-    texts = materialize(keyed.where(possibly_in(needed, "id")(F.col("id"))).join(needed, "id", "left_semi").groupBy(
-        "id").agg(F.first("text").alias("text")), "passages")
-    both = pairs.join(texts, "id").join(texts.select(
-        F.col("id").alias("first"), F.col("text").alias("first_text")), "first")
-    spans = F.arrow_udf(shared_passages, f"array<{SPAN}>")("text", "first_text")
-    return both.select("id", "first", spans.alias("spans")).select(
-        F.col("id").alias("text_key"), F.col("first").alias("first_key"), F.inline("spans"))
+    repeated = seeded.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+    # The seeds that each text has in common with others, the rarest first.
+    common = materialize(seeded.join(repeated, "seed").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "seed")))["seed"].alias("seeds")).where(F.size("seeds") > 1),
+        "passages")
+    others = common.select(F.col("id").alias("first"), F.col("seeds").alias("first_seeds"))
+    two_seeds = F.size(F.array_intersect("seeds", "first_seeds")) > 1
+    # Texts with two seeds in common also meet without the most frequent seed of each.
+    rare = common.select("id", F.explode(F.slice("seeds", 1, F.size("seeds") - 1)).alias("seed"))
+    held = materialize(rare.join(rare.groupBy("seed").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "seed"), "passages")
+    later = held.where("first < id")
+    pairs = materialize(later.select("id", "first").distinct().join(common, "id").join(others, "first").where(
+        two_seeds).select("id", "first"), "passages")
+    found = _compared(pairs, keyed)
+    # Texts that share no passage around a seed with its first text meet all texts of that seed.
+    apart = materialize(later.where("n > 2").select("id", "seed", "first").join(
+        found.select("id", "first", F.explode("inside").alias("seed")), ["id", "seed", "first"], "left_anti").select(
+        "id", "seed"), "passages")
+    met = held.join(apart.select("seed").distinct(), "seed", "left_semi").select("seed", F.col("id").alias("first"))
+    rest = materialize(apart.join(common, "id").join(met.join(others, "first"), "seed").where(
+        (F.col("id") != F.col("first")) & two_seeds).select(
+        F.greatest("id", "first").alias("id"), F.least("id", "first").alias("first")).distinct().join(
+        pairs, ["id", "first"], "left_anti"), "passages")
+    if not rest.isEmpty():
+        found = found.unionByName(_compared(rest, keyed))
+    return found.select(F.col("id").alias("text_key"), F.col("first").alias("first_key"), F.inline("spans"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -116,6 +116,20 @@ def test_a_text_with_part_of_a_passage_hides_no_other(documents):
     assert found == {frozenset((10 * group, 10 * group + 1)) for group in range(30)}
 
 
+def test_several_texts_with_parts_of_a_passage_hide_no_other(documents):
+    # In each of 12 groups, two texts share 60 words and four others have 45 of them.
+    rows = []
+    for group in range(12):
+        passage = prose(3_000 + group, 60).split()
+        rows += [(10 * group + i, " ".join([prose(4_000 + 10 * group + i, 40), *passage[part], prose(5_000 + 10 * group + i, 40)]))
+                 for i, part in enumerate([slice(60)] * 2 + [slice(45), slice(15, 60), slice(5, 50), slice(10, 55)])]
+    docs = documents(rows)
+    keys = {r[1]: r[0] for r in docs.select("doc_id", passages.text_key(F.col("text"))).collect()}
+    found = {frozenset((keys[r["text_key"]], keys[r["first_key"]])) for r in passages.repeated_passages(docs).collect()
+             if r["words"] >= 60}
+    assert found == {frozenset((10 * group, 10 * group + 1)) for group in range(12)}
+
+
 def test_no_short_word_counts_as_the_end_of_a_text():
     ones = [chr(i) for i in range(128) if not chr(i).isspace()]
     found = words(pa.array([*ones, *(a + b for a in ones for b in ones)]))
