@@ -130,6 +130,16 @@ def test_several_texts_with_parts_of_a_passage_hide_no_other(documents):
     assert found == {frozenset((10 * group, 10 * group + 1)) for group in range(12)}
 
 
+def test_a_repeat_is_cut_though_many_texts_have_parts_of_it(documents):
+    parts = [slice(60)] * 2 + [slice(n, n + 45) for n in (0, 15, 5, 10)]
+    rows, passages_of = [], [prose(6_000 + group, 60) for group in range(12)]
+    for group, passage in enumerate(passages_of):
+        rows += [(10 * group + i, " ".join([prose(7_000 + 10 * group + i, 40), *passage.split()[part],
+                                            prose(8_000 + 10 * group + i, 40)])) for i, part in enumerate(parts)]
+    left = [r["text"] for r in passages.without_repeats(documents(rows)).collect()]
+    assert [sum(passage in text for text in left) for passage in passages_of] == [1] * 12
+
+
 def test_no_short_word_counts_as_the_end_of_a_text():
     ones = [chr(i) for i in range(128) if not chr(i).isspace()]
     found = words(pa.array([*ones, *(a + b for a in ones for b in ones)]))
