@@ -107,6 +107,19 @@ def loss_and_gradient(name: str, logp: np.ndarray, target: np.ndarray) -> tuple[
     return loss, gradient
 
 
+def cross_entropy(z: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's cross-entropy and its gradient by the logits ``z``, which are overwritten by it."""
+    row = np.arange(len(target))
+    z -= z.max(axis=1, keepdims=True)
+    loss = -z[row, target]
+    np.exp(z, out=z)
+    total = z.sum(axis=1)
+    loss += np.log(total)
+    z /= total[:, None]
+    z[row, target] -= 1
+    return loss, z
+
+
 def rate_share(schedule: str, epoch: int) -> float:
     """The share of the starting learning rate in an epoch (from 0); an unknown name is an error."""
     if schedule == "constant":
@@ -135,9 +148,12 @@ def partial_sums(rows: DataFrame, weights: np.ndarray, bias: np.ndarray, head_fo
         sums_w, sums_b, metrics = np.zeros((k, c, d)), np.zeros((k, c)), np.zeros((k, 6))
 
         def score(h: int, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[float]]:
-            logp = _log_softmax(x @ w[h].T + b[h])
-            loss, gradient = loss_and_gradient(names[h], logp, y)
-            return gradient, [loss.sum(), len(y), (np.argmax(logp, axis=1) == y).sum()]
+            z = x @ w[h].T
+            z += b[h]
+            correct = (np.argmax(z, axis=1) == y).sum()
+            loss, gradient = (cross_entropy(z, y) if names[h] == "cross_entropy"
+                              else loss_and_gradient(names[h], _log_softmax(z), y))
+            return gradient, [loss.sum(), len(y), correct]
 
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_STEP):

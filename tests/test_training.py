@@ -46,6 +46,14 @@ def test_gradient_matches_finite_differences(spark):
     assert sums[12 + 4] == pytest.approx(total_loss(w[0]), rel=1e-9)
 
 
+def test_cross_entropy_of_logits_matches_that_of_probabilities():
+    rng = np.random.default_rng(6)
+    z, y = rng.standard_normal((40, 7)) * 300, rng.integers(0, 7, 40)
+    expected = tr.loss_and_gradient("cross_entropy", tr._log_softmax(z), y)
+    for found, wanted in zip(tr.cross_entropy(z.copy(), y), expected):
+        np.testing.assert_allclose(found, wanted, rtol=1e-12, atol=1e-12)
+
+
 @pytest.fixture(scope="module")
 def rows_sf01(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
