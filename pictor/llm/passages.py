@@ -3,8 +3,8 @@
 Each text gives seeds: of every 16 consecutive eight-word shingles the one with the smallest
 hash.  A shared run of 23 words therefore shares a seed, one of 50 words at least two.  Texts with two
 seeds in common are compared, but not every pair of many copies: each text of a seed first meets the
-first of them (by text hash).  Texts that share a passage around the seed with it stand for each other;
-any other text meets all texts of the seed, so one that has just a part of a passage hides nothing.
+first two of them (by text hash).  Texts that share a passage around the seed with the same one of these stand
+for each other; all others are compared, so a text that has just a part of a passage hides nothing.
 For a linked pair, matching seeds are chained in order with a cost for gaps, through a
 Fenwick tree, and the chains are aligned word by word and extended at both ends.  A chain that
 joins passages across too much other text is split into the longest parts that are alike enough.
@@ -320,7 +320,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Each row is a passage of 50 words or more, at least 80% the same, that the text ``text_key``
     shares with ``first_key``, a text that comes before it by hash.  Two texts that both share a passage
-    with the first text of a seed need no row of their own.  Equal texts count as one text.  Null, empty
+    around a seed with one of its first two texts need no row of their own.  Equal texts count as one text.  Null, empty
     and short texts have no passages.
     """
     prepare_workers(docs.sparkSession)
@@ -337,19 +337,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     two_seeds = F.size(F.array_intersect("seeds", "first_seeds")) > 1
     # Texts with two seeds in common also meet without the most frequent seed of each.
     rare = common.select("id", F.explode(F.slice("seeds", 1, F.size("seeds") - 1)).alias("seed"))
-    held = materialize(rare.join(rare.groupBy("seed").agg(
-        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "seed"), "passages")
-    later = held.where("first < id")
-    pairs = materialize(later.select("id", "first").distinct().join(common, "id").join(others, "first").where(
-        two_seeds).select("id", "first"), "passages")
+    shared = rare.join(rare.groupBy("seed").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "seed")
+    second = shared.where("first < id").groupBy("seed").agg(F.min("id").alias("second"))
+    held = materialize(shared.join(second, "seed"), "passages")
+    pairs = materialize(held.select("id", F.explode(F.array("first", "second")).alias("first")).where(
+        "first < id").distinct().join(common, "id").join(others, "first").where(two_seeds).select("id", "first"), "passages")
     found = _compared(pairs, keyed)
-    # Texts that share no passage around a seed with its first text meet all texts of that seed.
-    apart = materialize(later.where("n > 2").select("id", "seed", "first").join(
-        found.select("id", "first", F.explode("inside").alias("seed")), ["id", "seed", "first"], "left_anti").select(
-        "id", "seed"), "passages")
-    met = held.join(apart.select("seed").distinct(), "seed", "left_semi").select("seed", F.col("id").alias("first"))
-    rest = materialize(apart.join(common, "id").join(met.join(others, "first"), "seed").where(
-        (F.col("id") != F.col("first")) & two_seeds).select(
+    inside = found.select("id", "first", F.explode("inside").alias("seed"))
+    # Texts that share no passage around a seed with its first text meet all texts of that seed, except
+    # that two texts which share one with the second text stand for each other.
+    apart = held.where("second < id").select("id", "seed", "first").join(
+        inside, ["id", "seed", "first"], "left_anti").select("id", "seed", F.lit(True).alias("apart"))
+    like_second = inside.select("id", "seed", F.col("first").alias("second"), F.lit(True).alias("like"))
+    met = materialize(held.select("id", "seed", "second").join(apart, ["id", "seed"], "left").join(
+        like_second, ["id", "seed", "second"], "left").select(
+        "id", "seed", "apart", F.coalesce("like", F.lit(False)).alias("like")), "passages")
+    rest = materialize(met.where("apart").join(common, "id").join(met.select(
+        "seed", F.col("id").alias("first"), F.col("like").alias("first_like")).join(others, "first"), "seed").where(
+        (F.col("id") != F.col("first")) & ~(F.col("like") & F.col("first_like")) & two_seeds).select(
         F.greatest("id", "first").alias("id"), F.least("id", "first").alias("first")).distinct().join(
         pairs, ["id", "first"], "left_anti"), "passages")
     if not rest.isEmpty():
