@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictor.functions.draws import uniform
+from pictor.operators.ranking import bounded_broadcast
 from pictor.session import prepare_workers, spread
 from pictor.sources.images import rgb_array
 
@@ -417,7 +418,7 @@ def plan_policy_views(images: DataFrame, policy: DataFrame, key: str,
     drawn = exploded.withColumn("choice", F.when(v > 0, chosen.cast("int"))).withColumn(
         "draws", F.array(*[uniform(seed, k, v, f"apply{i}") for i in range(2)]
                          + [uniform(seed, k, v, f"sign{i}") for i in range(2)]))
-    return drawn.join(F.broadcast(steps), "choice", "left").drop("choice")
+    return drawn.join(bounded_broadcast(steps), "choice", "left").drop("choice")
 
 
 def apply_plan(img: np.ndarray, draws: Sequence[float], plan) -> tuple[np.ndarray, list[str]]:

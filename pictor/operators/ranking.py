@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Rows per bucket to aim for when buckets come from quantiles of an id column.
 ROWS_PER_BUCKET = 1_000_000
+# Largest table that is collected and broadcast; a larger one is joined with a shuffle instead.
+MAX_BROADCAST_BUCKETS = 200_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
@@ -41,6 +43,18 @@ def with_position(df: DataFrame, order: Sequence[Column | str], bucket: Column,
     ).drop("_bucket", "_offset")
 
 
+def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``small`` as a broadcast table when it has at most ``max_rows`` rows (default
+    ``MAX_BROADCAST_BUCKETS``), checked by collecting at most one row more; otherwise
+    the lazy table, joined with a shuffle."""
+    if max_rows is None:
+        max_rows = MAX_BROADCAST_BUCKETS
+    head = small.limit(max_rows + 1).collect()
+    if len(head) > max_rows:
+        return small
+    return F.broadcast(small.sparkSession.createDataFrame(head, small.schema))
+
+
 def hash_prefix_bucket(hex_key: Column, digits: int = 3) -> Column:
     """Bucket from the leading hex digits of a uniform hex hash (16^digits buckets)."""
     return F.substring(hex_key, 1, digits)
