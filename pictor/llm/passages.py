@@ -2,9 +2,11 @@
 
 Each text gives seeds: of every 16 consecutive eight-word shingles the one with the smallest
 hash.  A shared run of 23 words therefore shares a seed, one of 50 words at least two.  Texts with two
-seeds in common are compared, but not every pair of many copies: each text of a seed first meets the
-first two of them (by text hash).  Texts that share a passage around the seed with the same one of these stand
-for each other; all others are compared, so a text that has just a part of a passage hides nothing.
+seeds in common are compared with the first two texts of a seed (by text hash).  That may miss a passage
+of which these have just a part.  So texts that share no passage around a seed with its first text, and all others of
+that seed, are also looked up by stretches of 50 words and more: every run of 50 words, and edited stretches
+by their two ends.  Each stretch that lies in no passage yet meets the first text that has it, then the first of
+those left, and at last all earlier texts that have it.  A frequent piece of fewer words thus brings no pairs.
 For a linked pair, matching seeds are chained in order with a cost for gaps, through a
 Fenwick tree, and the chains are aligned word by word and extended at both ends.  A chain that
 joins passages across too much other text is split into the longest parts that are alike enough.
@@ -12,6 +14,8 @@ joins passages across too much other text is split into the longest parts that a
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pictor.llm.keyfilter import possibly_in
 from pictor.llm.neardup import text_key
-from pictor.llm.text import NOT_ALPHANUMERIC, Words, shingles, text_slices, words
+from pictor.llm.text import NOT_ALPHANUMERIC, Words, mix, shingles, text_slices, words
 from pictor.session import materialize, prepare_workers
 from pictor.tables import read_table
 
@@ -32,6 +36,10 @@ GAP_COST = 0.1
 # At an edit, both sides may skip this many words to a run of RESUME matching words.
 MAX_EDIT = 8
 RESUME = 4
+# The most words of an edited stretch that is looked up by its two ends.
+FRAME = 66
+# Texts of a stretch that others meet one after the other, before those left meet all.
+LEADERS = 2
 # Words compared at a time between two chained seeds.
 STRIP = 4_096
 # A place in both texts, and the words matched up to there.
@@ -63,10 +71,54 @@ def seeds(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([*result, np.zeros(0, np.int64)])))
 
 
+def _frames(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of stretches of a text's words, with the first word of each and the word after it.
+
+    A key stands for 50 equal words, or for ``FRAME`` words or fewer, at least 50, that start and end
+    alike with whatever lies between.
+    """
+    found = Words(hashes, hashes, hashes, np.array([0, len(hashes)]), hashes[:0])
+    whole, ends = shingles(found, MIN_WORDS)[0], shingles(found, RESUME)[0]
+    # Of every four consecutive ends, the one with the smallest hash.
+    windows = np.lib.stride_tricks.sliding_window_view(ends, RESUME)
+    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    low, high = (np.searchsorted(at, at + size - RESUME, side) for size, side in ((MIN_WORDS, "left"), (FRAME, "right")))
+    count = high - low
+    first = np.repeat(np.arange(len(at)), count)
+    last = np.arange(len(first)) - np.repeat(np.cumsum(count) - count, count) + low[first]
+    # The same words at both ends tell nothing about what lies between.
+    differ = ends[at[first]] != ends[at[last]]
+    start, end = at[first[differ]], at[last[differ]]
+    n = np.arange(len(whole))
+    return (np.append(whole, mix(ends[start] + mix(ends[end]))), np.append(n, start),
+            np.append(n + MIN_WORDS, end + RESUME))
+
+
+def open_frames(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The keys of each text's stretches that do not lie wholly within the given passages of it."""
+    result: list[np.ndarray] = []
+    for part in text_slices(texts):
+        found = words(part, NOT_ALPHANUMERIC)
+        for n, own in enumerate(spans.slice(len(result), len(part)).to_pylist()):
+            keys, starts, ends = _frames(found.hashes[found.offsets[n]:found.offsets[n + 1]])
+            if own:
+                first, last = _characters(part[n].as_py(), found, n)
+                covered = np.zeros(len(first) + 1, np.int64)
+                for span in own:
+                    covered[np.searchsorted(first, span["start"])] += 1
+                    covered[np.searchsorted(last, span["end"], "right")] -= 1
+                bare = np.append(0, np.cumsum(np.cumsum(covered[:-1]) == 0))
+                keys = keys[bare[ends] > bare[starts]]
+            result.append(np.unique(keys).view(np.int64))
+    lengths = np.append(0, np.cumsum([len(x) for x in result])).astype(np.int32)
+    return pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([*result, np.zeros(0, np.int64)])))
+
+
 def matching_seeds(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Places of shared seeds, in order of the first text.
 
-    The n-th occurrence of a seed meets the n-th one of the other text, or the last there is.
+    The n-th occurrence of a seed meets the n-th one of the other text.  Where that has fewer, they are
+    met over again as often as all of them fit, and the last ones by what remains.
     """
     places: dict[int, list[int]] = {}
     chosen = np.flatnonzero(np.isin(other, np.intersect1d(_window_minima(one), _window_minima(other))))
@@ -74,10 +126,14 @@ def matching_seeds(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
         places.setdefault(int(other[j]), []).append(j)
     seen: dict[int, int] = {}
     result = []
-    for i in np.flatnonzero(np.isin(one, other[chosen])).tolist():
+    found = np.flatnonzero(np.isin(one, other[chosen]))
+    number = Counter(one[found].tolist())
+    for i in found.tolist():
         value = int(one[i])
-        n = seen[value] = seen.get(value, -1) + 1
-        result.append((i, places[value][min(n, len(places[value]) - 1)]))
+        n, there = seen.get(value, 0), places[value]
+        seen[value] = n + 1
+        whole = max(number[value] // len(there), 1) * len(there)
+        result.append((i, there[n % len(there) if n < whole else n - number[value]]))
     return result
 
 
@@ -232,7 +288,7 @@ def align(a: np.ndarray, b: np.ndarray, a_shingles: np.ndarray, b_shingles: np.n
     result: list[tuple[int, int, int, int, float]] = []
     for chain in chains(equal_runs(matching_seeds(a_shingles, b_shingles), a, b)):
         (i, j, *_), (*_, x, y) = chain[0], chain[-1]
-        if any(s <= i and x < e for s, e, *_ in result):
+        if any(s <= i and x + SEED_WORDS <= e for s, e, *_ in result):
             continue
         gaps = [(a[p:r], b[q:s]) for (*_, p, q), (r, s, *_) in zip(chain, chain[1:])]
         inner = [_matched(*gap) for gap in gaps]
@@ -304,23 +360,35 @@ def _characters(text: str, found: Words, n: int) -> tuple[np.ndarray, np.ndarray
     return number[found.starts[own] - base], number[found.ends[own] - base]
 
 
-def _compared(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Stored rows (id, first, spans, inside) of the pairs (id, first) that share a passage."""
-    needed = materialize(pairs.select("id").union(pairs.select("first")).distinct(), "passages")
-    texts = materialize(keyed.where(possibly_in(needed, "id")(F.col("id"))).join(needed, "id", "left_semi").groupBy(
+def _texts(ids: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The stored text of each listed id."""
+    needed = materialize(ids.distinct(), "passages")
+    return materialize(keyed.where(possibly_in(needed, "id")(F.col("id"))).join(needed, "id", "left_semi").groupBy(
         "id").agg(F.first("text").alias("text")), "passages")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored rows (id, first, spans, inside) of the pairs (id, first) that share a passage."""
     both = pairs.join(texts, "id").join(texts.select(
         F.col("id").alias("first"), F.col("text").alias("first_text")), "first")
     found = both.select("id", "first", F.arrow_udf(shared_passages, SHARED)("text", "first_text").alias("found"))
     return materialize(found.select("id", "first", "found.*").where(F.size("spans") > 0), "passages")
 
 
+def _open(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Stored rows (id, frame) of the texts' stretches that do not lie within passages found already."""
+    spans = found.select("id", F.explode("spans").alias("span")).groupBy("id").agg(
+        F.collect_set(F.struct("span.start", "span.end")).alias("spans"))
+    return materialize(texts.join(spans, "id", "left").select("id", F.arrow_udf(open_frames, "array<bigint>")(
+        "text", "spans").alias("frames")), "passages").select("id", F.explode("frames").alias("frame"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Rows (text_key, first_key, start, end, first_start, first_end, words, identity).
 
     Each row is a passage of 50 words or more, at least 80% the same, that the text ``text_key``
-    shares with ``first_key``, a text that comes before it by hash.  Two texts that both share a passage
-    around a seed with one of its first two texts need no row of their own.  Equal texts count as one text.  Null, empty
+    shares with ``first_key``, a text that comes before it by hash.  A stretch that lies within passages shared with
+    some earlier texts needs no row for each other text that has it.  Equal texts count as one text.  Null, empty
     and short texts have no passages.
     """
     prepare_workers(docs.sparkSession)
@@ -342,23 +410,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     held = materialize(shared.join(second, "seed"), "passages")
     pairs = materialize(held.select("id", F.explode(F.array("first", "second")).alias("first")).where(
         "first < id").distinct().join(common, "id").join(others, "first").where(two_seeds).select("id", "first"), "passages")
-    found = _compared(pairs, keyed)
-    inside = found.select("id", "first", F.explode("inside").alias("seed"))
-    # Texts that share no passage around a seed with its first text meet all texts of that seed, except
-    # that two texts which share one with the second text stand for each other.
+    found = _compared(pairs, _texts(pairs.select("id").union(pairs.select("first")), keyed))
+    # Where a text shares no passage around a seed with its first text, all texts of that seed are looked
+    # up by whole stretches of 50 words and more, so that a frequent short piece brings no pairs.
     apart = held.where("second < id").select("id", "seed", "first").join(
-        inside, ["id", "seed", "first"], "left_anti").select("id", "seed", F.lit(True).alias("apart"))
-    like_second = inside.select("id", "seed", F.col("first").alias("second"), F.lit(True).alias("like"))
-    met = materialize(held.select("id", "seed", "second").join(apart, ["id", "seed"], "left").join(
-        like_second, ["id", "seed", "second"], "left").select(
-        "id", "seed", "apart", F.coalesce("like", F.lit(False)).alias("like")), "passages")
-    rest = materialize(met.where("apart").join(common, "id").join(met.select(
-        "seed", F.col("id").alias("first"), F.col("like").alias("first_like")).join(others, "first"), "seed").where(
-        (F.col("id") != F.col("first")) & ~(F.col("like") & F.col("first_like")) & two_seeds).select(
-        F.greatest("id", "first").alias("id"), F.least("id", "first").alias("first")).distinct().join(
-        pairs, ["id", "first"], "left_anti"), "passages")
-    if not rest.isEmpty():
-        found = found.unionByName(_compared(rest, keyed))
+        found.select("id", "first", F.explode("inside").alias("seed")), ["id", "seed", "first"], "left_anti")
+    texts = _texts(held.join(apart.select("seed").distinct(), "seed", "left_semi").select("id"), keyed)
+    framed = _open(texts, found.limit(0))
+    repeats = framed.groupBy("frame").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    met = materialize(framed.join(repeats.drop("n"), "frame"), "passages").select("id", "frame", "first")
+    # Stretches that are not yet within passages meet the first text that has them, then the first of
+    # those still left, and at last every earlier text.
+    left = met.where("first < id")
+    for _ in range(LEADERS):
+        more = materialize(left.where("first < id").select("id", "first").distinct().join(
+            pairs, ["id", "first"], "left_anti"), "passages")
+        pairs, found = pairs.union(more), found.unionByName(_compared(more, texts))
+        left = materialize(left.drop("first").join(_open(texts, found), ["id", "frame"], "left_semi"), "passages")
+        left = left.join(left.groupBy("frame").agg(F.min("id").alias("first")), "frame")
+    rest = materialize(left.select("id", "frame").join(met.select("frame", F.col("id").alias("first")), "frame").where(
+        "first < id").select("id", "first").distinct().join(pairs, ["id", "first"], "left_anti"), "passages")
+    found = found.unionByName(_compared(rest, texts))
     return found.select(F.col("id").alias("text_key"), F.col("first").alias("first_key"), F.inline("spans"))
 
 

@@ -140,6 +140,27 @@ def test_a_repeat_is_cut_though_many_texts_have_parts_of_it(documents):
     assert [sum(passage in text for text in left) for passage in passages_of] == [1] * 12
 
 
+def test_a_frequent_short_piece_brings_few_pairs(documents, monkeypatch):
+    # 80 texts start with the same 45 words, and two of them share 60 more.
+    start, passage = prose(9_000, 45), prose(9_001, 60)
+    rows = [(i, f"{start} {prose(9_100 + i, 40)} {passage if i in (20, 50) else ''} {prose(9_200 + i, 40)}") for i in range(80)]
+    compared, numbers = passages._compared, []
+
+    def counted(pairs, *others):
+        numbers.append(pairs.count())
+        return compared(pairs, *others)
+    monkeypatch.setattr(passages, "_compared", counted)
+    found = passages.repeated_passages(documents(rows)).collect()
+    assert [r["words"] for r in found] == [60] and sum(numbers) < 3 * len(rows)
+
+
+def test_repeats_within_a_text_are_met_one_after_the_other():
+    one, other = (np.full(n, 7, np.uint64) for n in (730, 73))
+    found = passages.align(one, other, *(x[:-7] for x in (one, other)))
+    covered = {i for start, end, *_ in found for i in range(start, end)}
+    assert covered == set(range(730)) and len(found) <= 20
+
+
 def test_no_short_word_counts_as_the_end_of_a_text():
     ones = [chr(i) for i in range(128) if not chr(i).isspace()]
     found = words(pa.array([*ones, *(a + b for a in ones for b in ones)]))
