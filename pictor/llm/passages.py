@@ -14,7 +14,7 @@ joins passages across too much other text is split into the longest parts that a
 
 from __future__ import annotations
 
-from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +40,16 @@ RESUME = 4
 FRAME = 66
 # Texts of a stretch that others meet one after the other, before those left meet all.
 LEADERS = 2
+# Size of the table that tells which shingles may be seeds.
+MARK_BITS = 20
 # Words compared at a time between two chained seeds.
 STRIP = 4_096
 # A place in both texts, and the words matched up to there.
 Mark = tuple[int, int, int]
 # The first and the last seed of a stretch of equal words, each by its place in both texts.
 Run = tuple[int, int, int, int]
+# Each seed of a text with all its places.
+Places = dict[int, list[int]]
 SPAN = ("struct<start:bigint,end:bigint,first_start:bigint,first_end:bigint,"
         "words:bigint,identity:double>")
 SHARED = f"struct<spans:array<{SPAN}>,inside:array<bigint>>"
@@ -58,17 +62,31 @@ def _window_minima(hashes: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _minima(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The window minima of each text's hashes, without direct repeats, and the texts they are of."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    smallest = _window_minima(hashes)
+    inside = np.flatnonzero(text[:len(smallest)] == text[WINDOW - 1:])
+    smallest, text = smallest[inside], text[inside]
+    new = np.append(True, (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1]))[:len(text)]
+    return smallest[new], text[new]
+
+
 def seeds(texts: pa.Array) -> pa.Array:
     """The distinct seeds of each text; none for texts of fewer than 50 words."""
-    result = []
+    result, numbers = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for part in text_slices(texts):
         found = words(part, NOT_ALPHANUMERIC)
-        hashes, offsets = shingles(found, SEED_WORDS)
-        for i, count in enumerate(np.diff(found.offsets)):
-            own = _window_minima(hashes[offsets[i]:offsets[i + 1]]) if count >= MIN_WORDS else hashes[:0]
-            result.append(np.unique(own).view(np.int64))
-    lengths = np.append(0, np.cumsum([len(x) for x in result])).astype(np.int32)
-    return pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([*result, np.zeros(0, np.int64)])))
+        smallest, text = _minima(*shingles(found, SEED_WORDS))
+        long = np.diff(found.offsets)[text] >= MIN_WORDS
+        smallest, text = smallest[long], text[long]
+        order = np.lexsort((smallest, text))
+        smallest, text = smallest[order], text[order]
+        new = np.append(True, (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1]))[:len(text)]
+        result.append(smallest[new].view(np.int64))
+        numbers.append(np.bincount(text[new], minlength=len(part)))
+    lengths = np.cumsum(np.concatenate(numbers)).astype(np.int32)
+    return pa.ListArray.from_arrays(lengths, pa.array(np.concatenate(result)))
 
 
 def _frames(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,27 +132,37 @@ def open_frames(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([*result, np.zeros(0, np.int64)])))
 
 
-def matching_seeds(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+def seed_places(hashes: np.ndarray, offsets: np.ndarray) -> list[Places]:
+    """All places of each text's seeds in its shingles."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    smallest, owner = _minima(hashes, offsets)
+    salt = mix(np.arange(1, len(offsets), dtype=np.uint64))
+    keys, wanted = hashes ^ salt[text], smallest ^ salt[owner]
+    # A small table rules out most of the others, so that few hashes are sorted.
+    low = np.uint64((1 << MARK_BITS) - 1)
+    marked = np.zeros(1 << MARK_BITS, bool)
+    marked[wanted & low] = True
+    chosen = np.flatnonzero(marked[keys & low])
+    chosen = chosen[np.isin(keys[chosen], wanted)]
+    result: list[Places] = [{} for _ in offsets[1:]]
+    own = text[chosen]
+    for n, value, i in zip(own.tolist(), hashes[chosen].tolist(), (chosen - offsets[own]).tolist()):
+        result[n].setdefault(value, []).append(i)
+    return result
+
+
+def matching_seeds(one: Places, other: Places) -> list[tuple[int, int]]:
     """Places of shared seeds, in order of the first text.
 
     The n-th occurrence of a seed meets the n-th one of the other text.  Where that has fewer, they are
     met over again as often as all of them fit, and the last ones by what remains.
     """
-    places: dict[int, list[int]] = {}
-    chosen = np.flatnonzero(np.isin(other, np.intersect1d(_window_minima(one), _window_minima(other))))
-    for j in chosen.tolist():
-        places.setdefault(int(other[j]), []).append(j)
-    seen: dict[int, int] = {}
     result = []
-    found = np.flatnonzero(np.isin(one, other[chosen]))
-    number = Counter(one[found].tolist())
-    for i in found.tolist():
-        value = int(one[i])
-        n, there = seen.get(value, 0), places[value]
-        seen[value] = n + 1
-        whole = max(number[value] // len(there), 1) * len(there)
-        result.append((i, there[n % len(there) if n < whole else n - number[value]]))
-    return result
+    for value in one.keys() & other.keys():
+        here, there = one[value], other[value]
+        whole = max(len(here) // len(there), 1) * len(there)
+        result += [(i, there[n % len(there) if n < whole else n - len(here)]) for n, i in enumerate(here)]
+    return sorted(result)
 
 
 def equal_runs(anchors: list[tuple[int, int]], a: np.ndarray, b: np.ndarray) -> list[Run]:
@@ -144,9 +172,8 @@ def equal_runs(anchors: list[tuple[int, int]], a: np.ndarray, b: np.ndarray) ->
     i, j = np.array(anchors).T
     step = np.diff(i)
     joined = (np.diff(j) == step) & (step <= WINDOW)
-    for k in range(SEED_WORDS, WINDOW):
-        at = np.flatnonzero(joined & (k < step))
-        joined[at] = a[i[at] + k] == b[j[at] + k]
+    at, k = np.flatnonzero(joined & (step > SEED_WORDS)), np.arange(SEED_WORDS, WINDOW)
+    joined[at] = ((a[i[at, None] + k] == b[j[at, None] + k]) | (k >= step[at, None])).all(axis=1)
     first, last = np.flatnonzero(np.append(True, ~joined)), np.flatnonzero(np.append(~joined, True))
     return list(zip(i[first].tolist(), j[first].tolist(), i[last].tolist(), j[last].tolist()))
 
@@ -191,8 +218,11 @@ def chains(runs: list[Run]) -> list[list[Run]]:
 def _same(a: np.ndarray, b: np.ndarray) -> int:
     """How many words two runs share from their start."""
     n = min(len(a), len(b))
-    differs = np.flatnonzero(a[:n] != b[:n])
-    return int(differs[0]) if len(differs) else n
+    if not n:
+        return 0
+    differs = a[:n] != b[:n]
+    first = int(differs.argmax())
+    return first if differs[first] else n
 
 
 def _extend(a: np.ndarray, b: np.ndarray) -> list[Mark]:
@@ -285,8 +315,14 @@ def alike_parts(marks: list[Mark]) -> list[tuple[Mark, Mark]]:
 def align(a: np.ndarray, b: np.ndarray, a_shingles: np.ndarray, b_shingles: np.ndarray
           ) -> list[tuple[int, int, int, int, float]]:
     """Passages (a start, a end, b start, b end, identity) of two texts' word hashes."""
+    return align_at(a, b, *(seed_places(x, np.array([0, len(x)]))[0] for x in (a_shingles, b_shingles)))
+
+
+def align_at(a: np.ndarray, b: np.ndarray, a_seeds: Places, b_seeds: Places
+             ) -> list[tuple[int, int, int, int, float]]:
+    """The passages of ``align`` for two texts whose seeds are placed already."""
     result: list[tuple[int, int, int, int, float]] = []
-    for chain in chains(equal_runs(matching_seeds(a_shingles, b_shingles), a, b)):
+    for chain in chains(equal_runs(matching_seeds(a_seeds, b_seeds), a, b)):
         (i, j, *_), (*_, x, y) = chain[0], chain[-1]
         if any(s <= i and x + SEED_WORDS <= e for s, e, *_ in result):
             continue
@@ -320,12 +356,10 @@ def _identity(first: Mark, last: Mark) -> float:
     return (last[2] - first[2]) / max(last[0] - first[0], last[1] - first[1], 1)
 
 
-def seeds_inside(hashes: np.ndarray, spans: list[tuple[int, int, int, int, float]]) -> np.ndarray:
+def seeds_inside(places: Places, spans: list[tuple[int, int, int, int, float]]) -> np.ndarray:
     """The seeds of a text that occur only inside the given passages of it."""
-    inside = np.zeros(len(hashes), bool)
-    for start, end, *_ in spans:
-        inside[start:max(end - SEED_WORDS + 1, start)] = True
-    return np.setdiff1d(_window_minima(hashes), hashes[~inside]).view(np.int64)
+    inside = {i for start, end, *_ in spans for i in range(start, end - SEED_WORDS + 1)}
+    return np.array(sorted(value for value, own in places.items() if inside.issuperset(own)), np.uint64).view(np.int64)
 
 
 def shared_passages(texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -333,16 +367,18 @@ def shared_passages(texts: pa.Array, others: pa.Array) -> pa.Array:
     seeds inside them."""
     result: list[dict] = []
     for part in text_slices(texts):
-        # A text that is in many pairs is hashed once.
+        # A text that is in many pairs is hashed, and its seeds and characters are placed, once.
         pair = [x.dictionary_encode() for x in (part, others.slice(len(result), len(part)))]
         found: list[Words] = [words(x.dictionary, NOT_ALPHANUMERIC) for x in pair]
-        seeded = [shingles(x, SEED_WORDS) for x in found]
+        seeded = [seed_places(*shingles(x, SEED_WORDS)) for x in found]
+        characters = [lru_cache(None)(lambda n, x=x, w=w: _characters(x.dictionary[n].as_py(), w, n))
+                      for x, w in zip(pair, found)]
         for at in zip(*(x.indices.to_pylist() for x in pair)):
             own = [w.hashes[w.offsets[n]:w.offsets[n + 1]] for w, n in zip(found, at)]
-            hashes = [h[first[n]:first[n + 1]] for (h, first), n in zip(seeded, at)]
-            spans = align(*own, *hashes)
-            places = [_characters(x.dictionary[n].as_py(), w, n) for x, w, n in zip(pair, found, at)] if spans else []
-            result.append({"inside": seeds_inside(hashes[0], spans) if spans else [], "spans": [{
+            seeds_of = [x[n] for x, n in zip(seeded, at)]
+            spans = align_at(*own, *seeds_of)
+            places = [locate(n) for locate, n in zip(characters, at)] if spans else []
+            result.append({"inside": seeds_inside(seeds_of[0], spans) if spans else [], "spans": [{
                 "start": int(places[0][0][s]), "end": int(places[0][1][e - 1]),
                 "first_start": int(places[1][0][p]), "first_end": int(places[1][1][q - 1]),
                 "words": e - s, "identity": identity} for s, e, p, q, identity in spans]})
@@ -372,15 +408,19 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = pairs.join(texts, "id").join(texts.select(
         F.col("id").alias("first"), F.col("text").alias("first_text")), "first")
     found = both.select("id", "first", F.arrow_udf(shared_passages, SHARED)("text", "first_text").alias("found"))
-    return materialize(found.select("id", "first", "found.*").where(F.size("spans") > 0), "passages")
+    # Filtered after storing: a filter on the result would compare every pair a second time.
+    return materialize(found.select("id", "first", "found.*"), "passages").where(F.size("spans") > 0)
 
 
-def _open(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Stored rows (id, frame) of the texts' stretches that do not lie within passages found already."""
+def _still_open(frames: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Stored rows (id, frame) of the listed stretches that do not lie within passages found already."""
+    listed = frames.groupBy("id").agg(F.collect_list("frame").alias("listed"))
     spans = found.select("id", F.explode("spans").alias("span")).groupBy("id").agg(
         F.collect_set(F.struct("span.start", "span.end")).alias("spans"))
-    return materialize(texts.join(spans, "id", "left").select("id", F.arrow_udf(open_frames, "array<bigint>")(
-        "text", "spans").alias("frames")), "passages").select("id", F.explode("frames").alias("frame"))
+    bare = F.arrow_udf(open_frames, "array<bigint>")("text", "spans")
+    return materialize(texts.join(listed, "id").join(spans, "id", "left").select(
+        "id", F.array_intersect(bare, "listed").alias("frames")), "passages").select(
+        "id", F.explode("frames").alias("frame"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -394,7 +434,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     prepare_workers(docs.sparkSession)
     keyed = docs.select(text_key(F.col("text")).alias("id"), "text").where("id IS NOT NULL")
     seeded = materialize(keyed.select("id", F.arrow_udf(seeds, "array<bigint>")("text").alias("seeds"))
-                         .where(F.size("seeds") > 0).groupBy("id").agg(F.first("seeds").alias("seeds")),
+                         .groupBy("id").agg(F.first("seeds").alias("seeds")),
                          "passages").select("id", F.explode("seeds").alias("seed"))
     repeated = seeded.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
     # The seeds that each text has in common with others, the rarest first.
@@ -416,7 +456,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     apart = held.where("second < id").select("id", "seed", "first").join(
         found.select("id", "first", F.explode("inside").alias("seed")), ["id", "seed", "first"], "left_anti")
     texts = _texts(held.join(apart.select("seed").distinct(), "seed", "left_semi").select("id"), keyed)
-    framed = _open(texts, found.limit(0))
+    framed = materialize(texts.select("id", F.arrow_udf(open_frames, "array<bigint>")(
+        "text", F.lit(None).cast("array<struct<start:bigint,end:bigint>>")).alias("frames")), "passages").select(
+        "id", F.explode("frames").alias("frame"))
     repeats = framed.groupBy("frame").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     met = materialize(framed.join(repeats.drop("n"), "frame"), "passages").select("id", "frame", "first")
     # Stretches that are not yet within passages meet the first text that has them, then the first of
@@ -426,7 +468,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         more = materialize(left.where("first < id").select("id", "first").distinct().join(
             pairs, ["id", "first"], "left_anti"), "passages")
         pairs, found = pairs.union(more), found.unionByName(_compared(more, texts))
-        left = materialize(left.drop("first").join(_open(texts, found), ["id", "frame"], "left_semi"), "passages")
+        left = _still_open(left, texts, found)
         left = left.join(left.groupBy("frame").agg(F.min("id").alias("first")), "frame")
     rest = materialize(left.select("id", "frame").join(met.select("frame", F.col("id").alias("first")), "frame").where(
         "first < id").select("id", "first").distinct().join(pairs, ["id", "first"], "left_anti"), "passages")

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes hashed at a time; longer runs happen only inside a single longer word.
-_CHUNK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 14
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -95,23 +95,31 @@ class Words(NamedTuple):
     text_starts: np.ndarray
 
 
+def _looked_up(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The entry of a table of 256 bytes for each byte; much faster than indexing."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Hashes the texts' words, with A-Z in lower case; byte ranges count from the first text."""
     data, offsets = utf8(texts)
-    inside = ~separators[data]
+    inside = _looked_up(data, ~separators)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.append(False, inside[:-1])))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False))) + 1
-    hashes = np.empty(len(starts), np.uint64)
+    hashes, lower = np.empty(len(starts), np.uint64), _looked_up(data, _LOWER)
     first = 0
     while first < len(starts):
         last = int(np.searchsorted(ends, starts[first] + _CHUNK_BYTES, "right"))
         last = max(last, first + 1)
         base = starts[first]
-        part = _LOWER[data[base:ends[last - 1]]].astype(np.uint64) + np.uint64(1)
+        part = lower[base:ends[last - 1]].astype(np.uint64)
+        part += np.uint64(1)
         power, inverse = _power_tables(len(part))
-        sums = np.append(np.uint64(0), np.cumsum(part * power[:len(part)], dtype=np.uint64))
+        part *= power[:len(part)]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part, out=sums[1:])
         at, to = starts[first:last] - base, ends[first:last] - base
         hashes[first:last] = mix((sums[to] - sums[at]) * inverse[at])
         first = last
@@ -130,9 +138,11 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(offsets[-1]) - offsets[text] + found.offsets[text]
     short = np.flatnonzero((count < size) & (count > 0))
     padded = np.append(found.hashes, np.zeros(size, np.uint64))
-    result = np.zeros(len(at), np.uint64)
+    runs = np.zeros(len(found.hashes), np.uint64)
     for j in range(size):
-        result = (result + padded[at + j]) * _BASE
+        runs += padded[j:j + len(runs)]
+        runs *= _BASE
+    result = runs[at]
     for i in short:
         part = np.append(found.hashes[found.offsets[i]:found.offsets[i + 1]],
                          np.zeros(size - count[i], np.uint64))

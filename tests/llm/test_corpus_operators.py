@@ -154,6 +154,19 @@ def test_a_frequent_short_piece_brings_few_pairs(documents, monkeypatch):
     assert [r["words"] for r in found] == [60] and sum(numbers) < 3 * len(rows)
 
 
+def test_each_pair_of_texts_is_compared_once(spark, documents, monkeypatch):
+    passage = prose(9_300, 80)
+    rows = [(i, f"{prose(9_301 + i, 40)} {passage} {prose(9_401 + i, 40)}") for i in range(2)]
+    shared, compared = passages.shared_passages, spark.sparkContext.accumulator(0)
+
+    def counted(texts: pa.Array, others: pa.Array) -> pa.Array:
+        compared.add(len(texts))
+        return shared(texts, others)
+    monkeypatch.setattr(passages, "shared_passages", counted)
+    found = passages.repeated_passages(documents(rows)).collect()
+    assert [r["words"] for r in found] == [80] and compared.value == 1
+
+
 def test_repeats_within_a_text_are_met_one_after_the_other():
     one, other = (np.full(n, 7, np.uint64) for n in (730, 73))
     found = passages.align(one, other, *(x[:-7] for x in (one, other)))
